@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.functions.text import empty_to_null
-from tabspark.jobs.movies import CHART_ALIASES, CLEANING_ALIASES, YEAR_AND_RATING
+from tabspark.jobs.movies import CHART_ALIASES, CLEANING_ALIASES, KEYWORD, YEAR_AND_RATING
 from tabspark.operators.cleaning import coerce_types
 from tabspark.plans.workspace import fresh_folder, materialize
 from tabspark.sources.csv_text import csv_records, folded_position, header_fields, infer_column_types, role_match
-from tabspark.sources.file_tree import choose_csv, list_csv_files, literal_path, write_file_tree
+from tabspark.sources.file_tree import choose_csv, list_files, name_holds, original_path, read_files, write_file_tree
 from tabspark.sources.outputs import Outputs
 from tabspark.sources.tables import read_table
 
@@ -18,28 +18,13 @@ from tabspark.sources.tables import read_table
 def csv_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the files into a folder tree, list its CSV files and measure the likeliest film catalogue."""
     root = fresh_folder(spark, "movie_files")
-    if not write_file_tree(read_table(spark, data_dir, "movie_files"), "file_path", "file_text", root):
-        raise FileNotFoundError("The folder tree holds no CSV file")
-    return discover_catalogue(spark, root)
+    write_file_tree(read_table(spark, data_dir, "movie_files"), "file_path", "file_text", root)
+    return _take_stock(list_files(spark, root).withColumn("file_path", original_path(F.col("location"))), root)
 
 
-def discover_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    """List the CSV files below a folder. The first with 'movie' in its name is selected and measured."""
-    candidates = list_csv_files(spark, root, keyword="movie")
-    location = choose_csv(candidates)
-    content = spark.read.text(literal_path(location), wholetext=True).withColumn("file_id", F.lit(0))
-    n_columns, n_records = (
-        csv_records(content, "file_id", "value")
-        .selectExpr("coalesce(max(size(fields)) FILTER (WHERE record_no = 0), 0)", "count_if(record_no > 0)")
-        .first()
-    )
-    return candidates.withColumn("selected", F.col("location") == location).selectExpr(
-        "file_path",
-        "has_keyword",
-        "selected",
-        f"if(selected, {n_columns}, NULL) AS n_columns",
-        f"if(selected, {n_records}L, NULL) AS n_records",
-    )
+def csv_discovery_in_folder(spark: SparkSession, root: str) -> DataFrame:
+    """List the CSV files of an existing folder tree and measure the likeliest film catalogue."""
+    return _take_stock(list_files(spark, root).withColumn("file_path", F.col("location")), root)
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +70,21 @@ def movie_files_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movie_files").where(F.col("file_path").endswith(".csv"))
+
+
+def _take_stock(files: DataFrame, root: str) -> DataFrame:
+    """Mark the first CSV file with 'movie' in its name, or else the first, and count its columns and records."""
+    candidates = files.where(F.col("file_path").endswith(".csv"))
+    selected = F.col("location") == choose_csv(candidates, "file_path", KEYWORD)
+    n_columns, n_records = (
+        csv_records(read_files(candidates.where(selected), root), "location", "text")
+        .selectExpr("coalesce(max(size(fields)) FILTER (WHERE record_no = 0), 0)", "count_if(record_no > 0)")
+        .first()
+    )
+    return candidates.select(
+        "file_path",
+        name_holds(F.col("file_path"), KEYWORD).alias("has_keyword"),
+        selected.alias("selected"),
+        F.when(selected, n_columns).alias("n_columns"),
+        F.when(selected, n_records).cast("bigint").alias("n_records"),
+    )

@@ -33,6 +33,8 @@ from tabspark.sources.outputs import Outputs
 from tabspark.sources.tables import read_table, require_columns
 
 ID = "movie_id"
+# Among several CSV files, one with this word in its name is taken for the catalogue.
+KEYWORD = "movie"
 NUMBER_COLUMNS = ["release_year", "runtime", "rating", "revenue", "budget"]
 TEXT_COLUMNS = ["title", "genre", "director", *NUMBER_COLUMNS]
 YEAR_AND_RATING = {"release_year": "int", "rating": "double"}
@@ -151,7 +153,7 @@ def movie_chart_tables(spark: SparkSession, root: str, output_dir: str | None =
 
     A chart whose column the catalogue lacks is skipped and reported.
     """
-    path = find_csv_table(spark, root, keyword="movie")
+    path = find_csv_table(spark, root, KEYWORD)
     catalogue = _read_catalogue(spark, path)
     roles = resolve_roles(catalogue.columns, CHART_ALIASES)
     films = _chart_columns(catalogue, roles)

@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours in many dimensions, by an inverted file (Jégou et al. 2011).
+"""Approximate nearest neighbours in many dimensions, by an inverted file (Jegou et al. 2011).
 
 Space is divided into cells around k-means centres, and each point searches only its closest cells.
 How many it takes is measured, not guessed: the true neighbours of a few points are found by a full
@@ -86,7 +86,7 @@ def _closest(points: np.ndarray, others: np.ndarray, n: int) -> np.ndarray:
 
 
 def _fit_centres(points: DataFrame, n_points: int) -> np.ndarray:
-    """About 2√n sampled points, moved by a few k-means passes; none is left with an empty cell."""
+    """About 2 sqrt(n) sampled points, moved by a few k-means passes; none is left with an empty cell."""
     _, means = sample_points(points, n_points, min(2 * math.isqrt(n_points), MAX_CELLS))
     for _ in range(CENTRE_PASSES):
         sums = aggregate_batches(points, partial(_cell_sums, centres=means))

@@ -101,7 +101,7 @@ def vector_cells(df: DataFrame, id_col: str, vector: str) -> DataFrame:
 
 
 def gram(df: DataFrame, vector: str) -> DataFrame:
-    """All cells of XᵀX for the matrix X whose rows are the vectors. Missing elements count as 0.
+    """All cells of X transposed times X, where the vectors are the rows of X. Missing elements count as 0.
 
     Each task multiplies its own rows, so only one small square per task is shuffled.
     """

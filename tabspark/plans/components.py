@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named by one of its nodes. While the graph is large, every node merges into the
     neighbour with the lowest hash, which shrinks any graph, long chains included, by a constant
-    factor per step (randomised contraction, Bögeholz et al. 2020).
+    factor per step (randomised contraction, Boegeholz et al. 2020).
     """
     edges = materialize(edges.select("a", "b").mapInArrow(_thinned, "a bigint, b bigint"))
     merges = []

@@ -36,9 +36,11 @@ def read_csv(
     Columns are text unless ``schema`` gives their types or ``infer_types`` asks for a first pass
     that finds them.
     """
-    return spark.read.options(**RFC_4180).csv(
-        path, schema=schema, header=True, multiLine=True, inferSchema=infer_types
-    )
+    reader = spark.read.options(**RFC_4180, header=True)
+    if schema is None and not infer_types and "\\" in path:
+        # In multi-line mode Spark cannot find the header of a path with escaped glob characters.
+        schema = reader.csv(path).schema
+    return reader.csv(path, schema=schema, multiLine=True, inferSchema=infer_types)
 
 
 def read_headerless_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:

@@ -105,7 +105,7 @@ def parse_labeled_lines(lines: DataFrame, line_col: str, features: Sequence[str]
         F.when(line.isNull() | (F.trim(line) == ""), "empty")
         .when(F.size("_fields") != len(features) + 1, "field_count")
         .when(~line.rlike(rf"\A{PLAIN_DECIMAL}(?:,{PLAIN_DECIMAL})*+\z"), "not_numeric")
-        .when(~F.abs(F.get("_fields", len(features)).try_cast("double")).isin(0, 1), "bad_label")
+        .when(~F.get("_fields", len(features)).try_cast("double").isin(0, 1), "bad_label")
         .otherwise("ok")
     )
     types = {**dict.fromkeys(features, "double"), label: "int"}

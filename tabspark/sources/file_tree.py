@@ -1,89 +1,113 @@
-"""Folder trees: unpacking a table of files into one, and searching one for CSV files."""
+"""Folder trees, written, searched and read by the executors through Arrow's file systems.
+
+Spark's own file sources keep the whole listing in the application and pass over empty files and names
+that start with an underscore, so they cannot take stock of a tree.
+"""
 
 from __future__ import annotations
 
 import posixpath
 import re
 from collections.abc import Iterator
+from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.functions.sql_text import named
 from tabspark.functions.text import ascii_lower
-from tabspark.plans.workspace import spread
+from tabspark.plans.bounded import local_frame
+from tabspark.plans.workspace import materialize, spread
+
+# What could lead out of a tree: the names '.' and '..' and stray slashes. Also the escape sign itself.
+UNSAFE_IN_PATH = re.compile(r"(?<![^/])(?:\.(?=\.?(?:/|\Z))|/)|/\Z|[%\x00]")
 
 
-def write_file_tree(files: DataFrame, path_col: str, text_col: str, root: str) -> int:
-    """Have the executors write one file per row below ``root``; returns the number of files.
+def write_file_tree(files: DataFrame, path_col: str, text_col: str, root: str) -> None:
+    """Write one file per row below ``root``. Writing a file again gives the same file, so retries are safe.
 
-    Names are percent-encoded where they could leave the tree, or where Hadoop would hide or
-    misread them. Writing a file again gives the same file, so failed tasks can be retried.
+    Unsafe characters in a path are percent-encoded; ``original_path`` undoes that.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = FileSystem.from_uri(root if root.startswith("/") else quote(root, safe=":/@"))
+        filesystem, base = _open_root(root)
         for batch in batches:
             for path, text in zip(batch[path_col].to_pylist(), batch[text_col].to_pylist()):
-                target = posixpath.join(base, _encoded(path))
+                target = posixpath.join(base, UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found[0]):02X}", path))
                 filesystem.create_dir(posixpath.dirname(target))
                 with filesystem.open_output_stream(target, compression=None) as stream:
                     stream.write(text.encode())
-            yield pa.record_batch({"n_files": [batch.num_rows]})
+            yield batch.select([path_col])
 
     dealt = spread(files.select(named(path_col), named(text_col)), named(path_col))
-    return dealt.mapInArrow(write, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0
+    dealt.mapInArrow(write, dealt.schema[:1]).write.format("noop").mode("append").save()
+
+
+def original_path(location: Column) -> Column:
+    """The path from which ``write_file_tree`` made this location."""
+    return F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files at any depth below ``root``, without reading them.
+    """The ``location`` of every file below ``root``, relative to it. Each depth is listed in parallel."""
 
-    ``location`` is the full path, and ``file_path`` the decoded path from the root.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    listed = reader.load(literal_path(root)).select(F.col("path").alias("location"))
-    root_path = posixpath.normpath(re.sub(r"\A[\w+.-]+:(//[^/]*)?", "", root)).strip("./")
-    below = F.regexp_extract("location", rf"(?s)/\Q{root_path}\E/(.*)" if root_path else r"(?s)(.*)", 1)
-    decoded = F.try_url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
-    return listed.withColumn("file_path", F.coalesce(decoded, below))
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = _open_root(root)
+        for folder in (folder for batch in batches for folder in batch["location"].to_pylist()):
+            entries = filesystem.get_file_info(FileSelector(posixpath.join(base, folder), allow_not_found=True))
+            if entries:
+                locations = [posixpath.join(folder, entry.base_name) for entry in entries]
+                are_folders = [entry.type == FileType.Directory for entry in entries]
+                yield pa.record_batch({"location": locations, "is_folder": are_folders})
+
+    schema = "location string, is_folder boolean"
+    levels = [local_frame(spark, [("", True)], schema)]
+    while not (folders := levels[-1].where("is_folder")).isEmpty():
+        levels.append(materialize(spread(folders, "location").mapInArrow(list_folders, schema)))
+    return reduce(DataFrame.union, levels).where("NOT is_folder").select("location")
 
 
-def list_csv_files(spark: SparkSession, root: str, keyword: str) -> DataFrame:
-    """The '.csv' files below ``root``, with whether their base name holds ``keyword`` in any case."""
-    base_name = ascii_lower(F.substring_index("file_path", "/", -1))
-    csv_files = list_files(spark, root).where(F.col("file_path").endswith(".csv"))
-    return csv_files.withColumn("has_keyword", base_name.contains(keyword.lower()))
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """The whole ``text`` of each file whose ``location`` below ``root`` is listed."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = _open_root(root)
+        for location in (location for batch in batches for location in batch["location"].to_pylist()):
+            with filesystem.open_input_stream(posixpath.join(base, location), compression=None) as stream:
+                yield pa.record_batch({"location": [location], "text": [stream.read().decode()]})
 
-def choose_csv(candidates: DataFrame) -> str:
-    """The location of the first candidate by path, preferring those with the keyword."""
-    best = candidates.orderBy(F.desc("has_keyword"), "file_path").first()
+    return files.select("location").mapInArrow(read, "location string, text string")
+
+
+def name_holds(path: Column, keyword: str) -> Column:
+    """Whether the last name in a path holds the keyword, in any ASCII case."""
+    return ascii_lower(F.substring_index(path, "/", -1)).contains(keyword.lower())
+
+
+def choose_csv(candidates: DataFrame, path_col: str, keyword: str) -> str:
+    """The ``location`` of the first candidate by path, preferring those whose name holds the keyword."""
+    best = candidates.orderBy(name_holds(named(path_col), keyword).desc(), named(path_col)).first()
     if best is None:
         raise FileNotFoundError("The folder tree holds no CSV file")
     return best["location"]
 
 
 def find_csv_table(spark: SparkSession, root: str, keyword: str) -> str:
-    """The CSV table below ``root`` that best fits ``keyword``, as a path to read.
+    """The CSV table below ``root`` that best fits the keyword, as a path for Spark to read.
 
-    A table is a single file, or a folder of part files, which then goes by the folder's name.
+    A table is a single file, or a folder of part files, which then goes by the folder's name. Hidden
+    names are passed over, as Spark's reader would.
     """
-    part_file = r"(\A|/)part-[0-9]+[^/]*\z"
-    tables = list_csv_files(spark, root, keyword).select(
-        *[F.regexp_replace(name, part_file, "").alias(name) for name in ("location", "file_path")]
-    )
-    has_keyword = ascii_lower(F.substring_index("file_path", "/", -1)).contains(keyword.lower())
-    return literal_path(choose_csv(tables.withColumn("has_keyword", has_keyword)))
-
-
-def literal_path(path: str) -> str:
-    """Escape a path so that Spark's readers do not take it for a glob."""
+    location = F.col("location")
+    visible = list_files(spark, root).where(location.endswith(".csv") & ~location.rlike(r"(\A|/)[._]"))
+    tables = visible.withColumn("location", F.regexp_replace(location, r"(\A|/)part-[0-9]+[^/]*\z", ""))
+    path = posixpath.join(root, choose_csv(tables, "location", keyword))
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _encoded(path: str) -> str:
-    """Encode special characters, stray slashes, and dots or underscores that start a name."""
-    return re.sub(r"(?<![^/])[._/]|/\Z", lambda found: f"%{ord(found[0]):02X}", quote(path, safe="/ "))
+def _open_root(root: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path for an absolute path or a URI in Hadoop's spelling."""
+    return FileSystem.from_uri(root if root.startswith("/") else quote(re.sub(r"\As3a:", "s3:", root), safe=":/@"))
