@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,23 +40,25 @@ def coarse_ward_cuts(df: DataFrame, id_col: str, ks: Sequence[int]) -> DataFrame
     cells = materialize(rows.groupBy("cell").agg(F.min("id").alias("id"), F.count("*").alias("size"), mean))
 
     table = collect_bounded(cells, MAX_CELLS, "grid cells").sort_by("id")
-    merges = collect_bounded(merge_clusters(cells.drop("cell")), MAX_CELLS, "merges").sort_by("height")
-    ids, sizes, means = to_vector(table["id"]), to_vector(table["size"]), to_matrix(table["point"])
-    cuts = np.zeros((0, len(ks)), int)
-    if len(ids):
-        kept = merges.slice(0, max(0, len(ids) - max(ks))).sort_by("right_id")
-        root = np.arange(len(ids))
-        for left, right in zip(*(np.searchsorted(ids, to_vector(kept[end])) for end in ("left_id", "right_id"))):
-            root[right] = root[left]
-        levels = _polished_levels(_numbered(root), sizes, means)
-        cuts = np.column_stack([_numbered(levels[min(k, len(levels))]) for k in ks])
-
-    labels = zip(table["cell"].to_pylist(), cuts.tolist())
+    merges = collect_bounded(merge_clusters(cells.drop("cell")), MAX_CELLS, "merges")
+    labels = zip(table["cell"].to_pylist(), _cell_cuts(table, merges, ks)) if table.num_rows else []
     lookup = F.broadcast(local_frame(df.sparkSession, labels, "cell array<double>, clusters array<int>"))
     pairs = f"inline(arrays_zip(array({', '.join(map(str, ks))}), clusters)) AS (k, cluster)"
     return rows.join(lookup, "cell").selectExpr(f"id AS {quoted(id_col)}", pairs)
 
 
+def _cell_cuts(cells: pa.Table, merges: pa.Table, ks: Sequence[int]) -> list[list[int]]:
+    """For each cell, in id order, its cluster at each k."""
+    ids = to_vector(cells["id"])
+    kept = merges.sort_by("height").slice(0, max(0, len(ids) - max(ks))).sort_by("right_id")
+    lefts, rights = (np.searchsorted(ids, to_vector(kept[end])) for end in ("left_id", "right_id"))
+    root = np.arange(len(ids))
+    for left, right in zip(lefts, rights):
+        root[right] = root[left]
+    levels = _polished_levels(_numbered(root), to_vector(cells["size"]), to_matrix(cells["point"]))
+    return np.column_stack([_numbered(levels[min(k, len(levels))]) for k in ks]).tolist()
+
+
 def _cell_sql(cell_width: float, width: int) -> str:
     if not cell_width:
         return "point"
@@ -64,8 +67,8 @@ def _cell_sql(cell_width: float, width: int) -> str:
 
 def _finest_width(points: DataFrame, width: int) -> float:
     counts = [f"approx_count_distinct(xxhash64({_cell_sql(each, width)}), 0.08)" for each in CELL_WIDTHS]
-    fitting = [each for each, n_cells in zip(CELL_WIDTHS, points.selectExpr(*counts).first()) if n_cells <= WANTED_CELLS]
-    return fitting[0] if fitting else CELL_WIDTHS[-1]
+    occupied = zip(CELL_WIDTHS, points.selectExpr(*counts).first())
+    return next((each for each, n_cells in occupied if n_cells <= WANTED_CELLS), CELL_WIDTHS[-1])
 
 
 def _numbered(labels: np.ndarray) -> np.ndarray:

@@ -51,10 +51,10 @@ class KMeans(Learner):
             runs = self._settle(blocks, self._starts(blocks, [k for k in ks for _ in range(self.n_starts)]))
             best = {len(centres): (centres, inertia) for centres, inertia in sorted(runs, key=lambda run: -run[1])}
             members = blocks.aggregate(partial(_members, runs=[run[0] for run in best.values()]), _merge_members)
-        models = {}
+        models, names = {}, feature_names(df)
         for (centres, inertia), (sizes, first_ids) in zip(best.values(), members):
             order = first_ids.argsort()
-            models[len(centres)] = KMeansModel(feature_names(df), centres[order].tolist(), sizes[order].tolist(), inertia)
+            models[len(centres)] = KMeansModel(names, centres[order].tolist(), sizes[order].tolist(), inertia)
         return dict(sorted(models.items()))
 
     def _fit(self, df: DataFrame) -> KMeansModel:

@@ -29,7 +29,9 @@ def all_finite(names: Sequence[str]) -> Column:
 
 def finite_or_null(value: Column) -> Column:
     """Turn NaN and the infinities into null, which aggregates skip."""
-    return F.when(is_finite(value), value)
+    # The remainder is the value itself if finite, else NaN. Naming the value only once keeps Spark from
+    # working out a costly one twice.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def strict_number(text: Column) -> Column:
@@ -41,12 +43,13 @@ def parse_number(text: Column, *, drop_commas: bool = False) -> Column:
     """The finite number that the trimmed text spells, else null. ``drop_commas`` accepts '1,200'."""
     if drop_commas:
         text = F.replace(text, F.lit(","))
-    return strict_number(strip_space(text))
+    # Trimming is slow, so it is left for the few texts that do not parse as they are.
+    return F.coalesce(strict_number(text), strict_number(strip_space(text)))
 
 
 def whole_int(value: Column) -> Column:
     """A number as a 32-bit integer, or null if that would change it."""
-    return F.when(value == F.rint(value), value.try_cast("int"))
+    return F.when(value % 1 == 0, value.try_cast("int"))
 
 
 def looks_numeric(text: Column) -> Column:

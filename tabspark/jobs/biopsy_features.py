@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.clustering.silhouette import estimate_silhouettes
+from tabspark.clustering.silhouette_estimate import estimate_silhouettes
 from tabspark.explain.shapley import background_rows, sampled_shapley, share_rows
 from tabspark.jobs.datasets import BIOPSIES
 from tabspark.ml.pca import PCA
@@ -19,8 +17,9 @@ from tabspark.operators.correlation import correlated_pairs
 from tabspark.operators.curves import approx_roc_auc, curve_areas, precision_recall_points, roc_points, threshold_counts
 from tabspark.operators.quantiles import QUARTILES, approx_column_quantiles
 from tabspark.operators.selection import univariate_scores
-from tabspark.plans.bounded import figures_of, local_frame, with_figures
+from tabspark.plans.bounded import figures_of, local_frame, nan_to_none, with_figures
 from tabspark.plans.joins import lookup_join
+from tabspark.plans.workspace import on_all_cores
 
 ID, FEATURES, LABEL = BIOPSIES.id_col, BIOPSIES.features, BIOPSIES.label
 
@@ -43,7 +42,9 @@ def high_correlation_pairs(spark: SparkSession, data_dir: str, *, threshold: flo
 def univariate_feature_scores(spark: SparkSession, data_dir: str, *, k_best: int = 2) -> DataFrame:
     """Screen the unscaled features by variance and by ANOVA F, without training a model."""
     scores = univariate_scores(BIOPSIES.labeled(spark, data_dir), FEATURES, LABEL, k_best=k_best)
-    return scores.selectExpr("feature", "variance AS raw_variance", "variance_keep", "f_score", "f_norm", "place", "kbest_keep")
+    return scores.selectExpr(
+        "feature", "variance AS raw_variance", "variance_keep", "f_score", "f_norm", "place", "kbest_keep"
+    )
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,20 +69,22 @@ def approx_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's quartiles to within a thousandth of its ranks, from one pass."""
-    estimates = approx_column_quantiles(BIOPSIES.read(spark, data_dir), FEATURES, list(QUARTILES.values()))
+    biopsies = on_all_cores(BIOPSIES.read(spark, data_dir), ID)
+    estimates = approx_column_quantiles(biopsies, FEATURES, list(QUARTILES.values()))
     return estimates.toDF("feature", "quartile", "n_values", "estimate")
 
 
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Nearly all of each biopsy's nearest neighbours on the standardized features, itself first."""
-    return approximate_neighbors(BIOPSIES.standardized(BIOPSIES.measured(spark, data_dir)), ID, k)
+    biopsies = BIOPSIES.standardized(BIOPSIES.measured(spark, data_dir))
+    return approximate_neighbors(on_all_cores(biopsies, ID), ID, k)
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean silhouette of each diagnosis and of both together, estimated in linear time."""
     estimates = estimate_silhouettes(BIOPSIES.standardized(BIOPSIES.labeled(spark, data_dir)), ID, [LABEL])
     rows = [
-        (diagnosis, size, *(None if math.isnan(mean) else mean for mean in (silhouette, estimates.overall()[0])))
+        (diagnosis, size, nan_to_none(silhouette), nan_to_none(estimates.overall()[0]))
         for diagnosis, size, (silhouette,) in zip(*estimates)
     ]
     return local_frame(spark, rows, f"{LABEL} int, n_rows bigint, silhouette double, overall_silhouette double")
@@ -95,4 +98,5 @@ def approx_shapley_values(spark: SparkSession, data_dir: str, *, score: Scorer =
 
 
 def _features_as_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return long_form(BIOPSIES.read(spark, data_dir), FEATURES, keep=[LABEL], name="feature", value="score")
+    biopsies = on_all_cores(BIOPSIES.read(spark, data_dir), ID)
+    return long_form(biopsies, FEATURES, keep=[LABEL], name="feature", value="score")

@@ -8,7 +8,6 @@ from statistics import fmean, pstdev
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabspark.functions.vectors import assemble, element_columns, named_elements
 from tabspark.jobs.datasets import DISTRICTS
@@ -16,7 +15,7 @@ from tabspark.ml.linear import LinearRegression, fold_errors, fold_moments
 from tabspark.ml.scaling import Assembler, PolynomialTerms, StandardScaler
 from tabspark.ml.stage import fit_pipeline, load_model
 from tabspark.operators.charts import density_curve, histogram, scatter_grid, shared_limits
-from tabspark.operators.columns import attach_columns, stack_results
+from tabspark.operators.columns import attach_columns, numeric_columns, stack_results
 from tabspark.operators.correlation import correlation_matrix
 from tabspark.operators.metrics import regression_metrics, with_residuals
 from tabspark.operators.sampling import with_folds, with_test_flag
@@ -38,6 +37,12 @@ def district_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(DISTRICTS.read(spark, data_dir), MEASURES)
 
 
+def district_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every pair of numeric columns, each over the rows where both are finite."""
+    measures = DISTRICTS.read(spark, data_dir).drop(ID)
+    return correlation_matrix(measures, numeric_columns(measures))
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark exactly a fifth of all districts as test rows, repeatably."""
     return with_test_flag(DISTRICTS.read(spark, data_dir).select(ID), ID, DISTRICTS.test_share)

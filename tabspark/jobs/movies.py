@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 
 from tabspark.functions.numbers import floor_bucket
 from tabspark.functions.sql_text import named
-from tabspark.functions.text import first_token, tokens
+from tabspark.functions.text import first_token
 from tabspark.operators.charts import box_stats, histogram
-from tabspark.operators.cleaning import coerce_types, convert_numeric_text, drop_missing, numeric_text_report
+from tabspark.operators.cleaning import (
+    coerce_types,
+    convert_numeric_text,
+    drop_missing,
+    explode_list,
+    numeric_text_report,
+)
 from tabspark.operators.columns import resolve_roles, stack_results
 from tabspark.operators.correlation import correlation_matrix
 from tabspark.operators.ordering import head, number_sorted, top_rows
 from tabspark.operators.summaries import (
     group_distribution,
     group_stats,
-    keep_top_categories,
     period_trend,
     text_profile,
     top_categories,
@@ -77,7 +82,8 @@ def numeric_column_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each pair of numeric columns, over the rows where both are numbers."""
-    numbers = coerce_types(read_table(spark, data_dir, "movies"), dict.fromkeys(NUMBER_COLUMNS, "double"), drop_commas=True)
+    films = read_table(spark, data_dir, "movies")
+    numbers = coerce_types(films, dict.fromkeys(NUMBER_COLUMNS, "double"), drop_commas=True)
     return correlation_matrix(numbers, NUMBER_COLUMNS)
 
 
@@ -117,8 +123,9 @@ def movie_summary(spark: SparkSession, csv_path: str, output_dir: str | None = N
     with Outputs(spark, "movie_summary", output_dir) as out:
         out.report(columns=catalogue.columns, first_rows=head(catalogue, ID))
     films = coerce_types(catalogue, YEAR_AND_RATING)
+    best = top_rows(films, "rating", ID, 5)
     metrics = {
-        "top_rated": top_rows(films, "rating", ID, 5).selectExpr("string(place) AS item", ID, "title", "rating AS amount"),
+        "top_rated": best.selectExpr("string(place) AS item", ID, "title", "rating AS amount"),
         "genre_mean": _items(group_stats(films, "genre", "rating"), "genre", "mean"),
         "year_count": _items(value_counts(films, "release_year"), "release_year", "n_rows"),
         "top_genre": _items(top_categories(films, "genre", 1), "genre", "n_rows"),
@@ -145,7 +152,8 @@ def movie_cleaning(spark: SparkSession, csv_path: str, output_dir: str | None =
         out.csv("cleaned_movies", cleaned.drop(*absent))
         out.csv("rating_by_decade", period_trend(cleaned, "decade", rating).selectExpr("decade", "mean AS mean_rating"))
         out.csv("genre_counts", value_counts(cleaned, "first_genre").orderBy(F.desc("n_rows"), "first_genre"))
-    return cleaned.select(ID, *map(named, [title, year, rating]), *derived).toDF(ID, "title", *YEAR_AND_RATING, *derived)
+    main_columns = cleaned.select(ID, named(title), named(year), named(rating), *derived)
+    return main_columns.toDF(ID, "title", "release_year", "rating", *derived)
 
 
 def movie_chart_tables(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
@@ -192,12 +200,11 @@ def _items(table: DataFrame, item: str, amount: str) -> DataFrame:
 
 
 def _per_genre(films: DataFrame) -> DataFrame:
-    return films.withColumn("genre", F.explode(tokens(F.col("genre"))))
+    return explode_list(films, "genre")
 
 
 def _genre_boxes(films: DataFrame) -> DataFrame:
-    observations = _per_genre(drop_missing(films.select("genre", "rating"), ["genre", "rating"]))
-    boxes = box_stats(keep_top_categories(observations, "genre", 6), "genre", "rating")
+    boxes = box_stats(_per_genre(films), "genre", "rating", n_groups=6)
     return boxes.withColumnRenamed("n_values", "n_ratings")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabspark.functions.numbers import cut_bins
 from tabspark.ml.encoding import Imputer, sparse_design, vocabulary_table
-from tabspark.operators.cleaning import coerce_types
+from tabspark.operators.cleaning import coerce_types, fill_missing
 from tabspark.operators.columns import stack_results
 from tabspark.operators.ordering import head
 from tabspark.operators.sampling import sample_rows, with_test_flag
@@ -30,11 +30,8 @@ AGE_EDGES = [0, 12, 20, 40, 60, 120]
 
 def with_family_and_age_group(passengers: DataFrame) -> DataFrame:
     """Add ``family_size``, which counts the passenger and treats unknown relatives as none, and ``age_group``."""
-    return passengers.withColumns(
-        {
-            "family_size": F.expr("coalesce(bigint(sibsp), 0) + coalesce(bigint(parch), 0) + 1"),
-            "age_group": cut_bins(F.col("age"), AGE_EDGES, AGE_GROUPS),
-        }
+    return fill_missing(passengers, {"sibsp": 0, "parch": 0}).withColumns(
+        {"family_size": F.expr("1L + sibsp + parch"), "age_group": cut_bins(F.col("age"), AGE_EDGES, AGE_GROUPS)}
     )
 
 

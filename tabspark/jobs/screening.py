@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from tabspark.ml.logistic import LogisticRegression
 from tabspark.ml.scaling import StandardScaler
-from tabspark.ml.stage import fit_pipeline
-from tabspark.operators.metrics import binary_metrics, confusion_counts
-from tabspark.operators.sampling import train_test_split
-from tabspark.plans.bounded import figures_of
-from tabspark.plans.workspace import materialize
+from tabspark.ml.tuning import draw_settings, parameter_grid, search_scores
+from tabspark.operators.cleaning import coerce_types
+from tabspark.operators.metrics import binary_metrics, confusion_counts, log_loss
+from tabspark.operators.sampling import train_test_split, with_folds
+from tabspark.operators.summaries import describe
+from tabspark.plans.bounded import figures_of, local_frame
+from tabspark.plans.workspace import materialize, on_all_cores
+from tabspark.sources.csv_files import read_headerless_csv
 from tabspark.sources.csv_text import parse_labeled_lines
 from tabspark.sources.outputs import Outputs
 from tabspark.sources.tables import read_table
@@ -20,6 +24,8 @@ ID = "line_id"
 FEATURES = ["pregnancies", "glucose", "blood_pressure", "skin_thickness", "insulin", "bmi", "pedigree", "age"]
 LABEL = "outcome"
 TEST_SHARE = 0.2
+N_FOLDS = 3
+PENALTIES = [10.0**power for power in range(-3, 5)]
 
 
 def screening_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,7 +41,7 @@ def diabetes_classification(spark: SparkSession, data_dir: str, output_dir: str
     """Fit a logistic model of diabetes on the valid lines and evaluate it on a held-out fifth."""
     lines = _parsed_lines(spark, data_dir)
     train, test = train_test_split(_valid(lines), ID, TEST_SHARE)
-    model = fit_pipeline(train, StandardScaler(FEATURES), LogisticRegression(ID, LABEL))
+    model = _estimator().fit(train)
     scored = materialize(model.transform(test).select(ID, LABEL, "probability", "prediction"))
     n_valid, n_invalid = lines.selectExpr("count_if(status = 'ok')", "count_if(status != 'ok')").first()
     n_train = model.stages[-1].n_train
@@ -46,8 +52,33 @@ def diabetes_classification(spark: SparkSession, data_dir: str, output_dir: str
     return scored
 
 
+def diabetes_random_search(spark: SparkSession, data_dir: str, *, n_draws: int = 4) -> DataFrame:
+    """Cross-validate a random draw of logistic penalties by log loss, then refit and test the best."""
+    train, test = train_test_split(_valid(_parsed_lines(spark, data_dir)), ID, TEST_SHARE)
+    folded = materialize(with_folds(train, ID, N_FOLDS, stratify=LABEL))
+    grid = parameter_grid(l2=PENALTIES)
+    drawn = [grid[position] for position in draw_settings(grid, n_draws)]
+    losses = search_scores(_estimator, drawn, folded, N_FOLDS, log_loss(LABEL))
+    best = drawn[losses.index(min(losses))]
+    test_loss = _estimator(**best).fit(train).transform(test).agg(log_loss(LABEL)).first()[0]
+    rows = [(each["l2"], loss, each is best, test_loss if each is best else None) for each, loss in zip(drawn, losses)]
+    return local_frame(spark, rows, "l2 double, cv_log_loss double, is_best boolean, test_log_loss double")
+
+
+def screening_csv_describe(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Describe each field of headerless screening files as they are; what is not a number is skipped."""
+    fields = [*FEATURES, LABEL]
+    numbers = coerce_types(read_headerless_csv(spark, csv_path, fields), dict.fromkeys(fields, "double"))
+    return describe(materialize(numbers), fields)
+
+
+def _estimator(l2: float = 1.0) -> Pipeline:
+    return Pipeline(stages=[StandardScaler(FEATURES), LogisticRegression(ID, LABEL, l2)])
+
+
 def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(parse_labeled_lines(read_table(spark, data_dir, "screening_lines"), "raw_line", FEATURES, LABEL))
+    lines = on_all_cores(read_table(spark, data_dir, "screening_lines"), ID)
+    return materialize(parse_labeled_lines(lines, "raw_line", FEATURES, LABEL))
 
 
 def _valid(lines: DataFrame) -> DataFrame:

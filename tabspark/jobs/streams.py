@@ -23,6 +23,7 @@ from tabspark.streaming.stored_tables import maintain_aggregate, read_batches, w
 
 MOVIE_SCHEMA = ", ".join(["movie_id bigint", *(f"{name} string" for name in TEXT_COLUMNS), "listed_at timestamp"])
 BIOPSY_SCHEMA = ", ".join(["biopsy_id bigint", *(f"{name} double" for name in BIOPSIES.features), "diagnosis int"])
+CONFUSION_SCHEMA = "actual int, prediction int, n_rows bigint, probability_sum double"
 FILES_PER_BATCH = 1_000
 MICROS_PER_DAY = 86_400_000_000
 
@@ -79,7 +80,7 @@ def stream_forest_scoring(
         concurrently(spark, [partial(write_batch, f"{folder}/{name}", rows, batch_no) for name, rows in tables.items()])
 
     catch_up(read_arrivals(spark, landing_dir, BIOPSY_SCHEMA, files_per_batch), store, f"{folder}/progress", "append")
-    counted = read_batches(spark, f"{folder}/confusion", "actual int, prediction int, n_rows bigint, probability_sum double")
+    counted = read_batches(spark, f"{folder}/confusion", CONFUSION_SCHEMA)
     return counted.groupBy("actual", "prediction").agg(
         F.sum("n_rows").alias("n_rows"), F.expr("sum(probability_sum) / sum(n_rows) AS mean_probability")
     )

@@ -55,7 +55,7 @@ class Stacking(Learner):
         per_base = concurrently(folded.sparkSession, fits)
         return [BaseProbabilities(list(self.bases), list(models)) for models in zip(*per_base)]
 
-    def _fit_combiner(self, folded: DataFrame, per_fold: Sequence[BaseProbabilities]) -> tuple[DataFrame, LogisticModel]:
+    def _fit_combiner(self, folded: DataFrame, per_fold: list[BaseProbabilities]) -> tuple[DataFrame, LogisticModel]:
         scored = materialize(score_out_of_fold(per_fold, folded, range(self.n_folds)))
         return scored, LogisticRegression(self.id_col, self.label_col).fit(scored)
 

@@ -18,7 +18,7 @@ from tabspark.functions.sql_text import quoted
 from tabspark.functions.vectors import FEATURES
 from tabspark.ml.trees.nodes import Trees, read_trees, write_trees
 from tabspark.plans.batches import map_vectors
-from tabspark.plans.bounded import collect_bounded, local_frame
+from tabspark.plans.bounded import collect_mapping, local_frame
 
 # A scoring rule maps a matrix with one row per case to one score per case.
 Scorer = Callable[[np.ndarray], np.ndarray]
@@ -85,13 +85,12 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
 def training_rows(df: DataFrame, id_col: str, label_col: str, *, binary: bool) -> tuple[DataFrame, dict[int, int]]:
     """A classifier's input as ``(id, label, fold, features)``, and its row count per class."""
     rows = df.selectExpr(f"{quoted(id_col)} AS id", f"int({quoted(label_col)}) AS label", FOLD, FEATURES)
-    counted = collect_bounded(rows.groupBy("label").count(), MAX_CLASSES, "classes").sort_by("label")
-    class_sizes = dict(zip(*counted.to_pydict().values()))
+    class_sizes = collect_mapping(rows.groupBy("label").count(), MAX_CLASSES, "classes")
     if not class_sizes:
         raise ValueError("There are no rows to fit")
     if None in class_sizes or (binary and not set(class_sizes) <= {0, 1}):
         raise ValueError(f"Unusable labels in {label_col!r}: {list(class_sizes)}")
-    return rows, {0: 0, 1: 0} | class_sizes if binary else class_sizes
+    return rows, {label: class_sizes.get(label, 0) for label in ((0, 1) if binary else sorted(class_sizes))}
 
 
 def fit_pipeline(df: DataFrame, *stages: Estimator | Transformer) -> PipelineModel:

@@ -16,7 +16,9 @@ from tabspark.plans.bounded import collect_bounded
 MAX_NODES = 20_000_000
 # Routing works on this many (tree, row) pairs at a time, which keeps it within the CPU cache.
 PAIRS_PER_SLICE = 32_768
+# Every few steps, pairs that have arrived are set aside, unless this share of them is still moving.
 STEPS_PER_CHECK = 3
+STILL_MOVING = 0.75
 
 
 class Trees(NamedTuple):
@@ -37,33 +39,33 @@ class Trees(NamedTuple):
 
 def descend(trees: Trees, matrix: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The leaf that each listed row of ``matrix`` reaches from the matching entry of ``nodes``."""
-    cells = matrix.ravel()
-    left = trees.left.astype(np.intp, copy=False)
-    leaves = nodes.astype(np.intp)
+    _, feature, threshold, left, *_ = _widened(trees)
+    cells, leaves = matrix.ravel(), np.empty(len(nodes), dtype=np.intp)
     for start in range(0, len(leaves), PAIRS_PER_SLICE):
-        pairs = np.arange(start, min(start + PAIRS_PER_SLICE, len(leaves)))
-        node, first_cell = leaves[pairs], rows[pairs] * matrix.shape[1]
-        while len(pairs):
+        part = slice(start, start + PAIRS_PER_SLICE)
+        node, first_cell, pairs = nodes[part], rows[part] * matrix.shape[1], None
+        while len(node):
+            # All indexes are valid, and mode="wrap" spares NumPy its slower bounds check.
             for _ in range(STEPS_PER_CHECK):
-                goes_right = cells.take(first_cell + trees.feature.take(node)) > trees.threshold.take(node)
-                node = left.take(node) + goes_right
-            leaves[pairs] = node
-            moving = np.flatnonzero(left.take(node) != node)
-            pairs, node, first_cell = pairs.take(moving), node.take(moving), first_cell.take(moving)
+                value = cells.take(first_cell + feature.take(node, mode="wrap"), mode="wrap")
+                node = left.take(node, mode="wrap") + (value > threshold.take(node, mode="wrap"))
+            leaves[part if pairs is None else pairs] = node
+            moving = np.flatnonzero(left.take(node, mode="wrap") != node)
+            if len(moving) < STILL_MOVING * len(node):
+                pairs = start + moving if pairs is None else pairs.take(moving)
+                node, first_cell = node.take(moving), first_cell.take(moving)
     return leaves
 
 
-def leaves_of(trees: Trees, matrix: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
-    """Every row's leaf in every tree, one tree per row of the result. ``start`` resumes a descent."""
-    shape = (len(trees.roots), len(matrix))
-    nodes = np.repeat(trees.roots, shape[1]) if start is None else start.ravel()
-    return descend(trees, matrix, nodes, np.tile(np.arange(shape[1]), shape[0])).reshape(shape)
+def leaves_of(trees: Trees, matrix: np.ndarray) -> np.ndarray:
+    """Every row's leaf in every tree, one tree per row of the result."""
+    nodes, rows = np.repeat(trees.roots, len(matrix)), np.tile(np.arange(len(matrix)), len(trees.roots))
+    return descend(trees, matrix, nodes, rows).reshape(len(trees.roots), len(matrix))
 
 
 def summed_values(trees: Trees, matrix: np.ndarray) -> np.ndarray:
     """For each row, the sum over the trees of its leaf's values."""
-    trees = trees._replace(left=trees.left.astype(np.intp, copy=False))
-    matrix = np.ascontiguousarray(matrix)
+    trees, matrix = _widened(trees), np.ascontiguousarray(matrix)
     totals = np.zeros((len(matrix), trees.value.shape[1]))
     trees_per_slice = max(1, PAIRS_PER_SLICE // max(1, len(matrix)))
     for start in range(0, len(trees.roots), trees_per_slice):
@@ -102,3 +104,8 @@ def read_trees(spark: SparkSession, path: str) -> Trees:
     roots = np.flatnonzero(root_of >= 0)
     arrays = {name: to_vector(nodes[name]) for name in ("feature", "threshold", "left", "gain")}
     return Trees(roots[np.argsort(root_of[roots])], value=to_matrix(nodes["value"]), **arrays)
+
+
+def _widened(trees: Trees) -> Trees:
+    """The trees with NumPy's own index type, which saves a conversion at every step."""
+    return trees._replace(feature=np.asarray(trees.feature, np.intp), left=np.asarray(trees.left, np.intp))

@@ -26,8 +26,13 @@ def score_out_of_fold(models: Sequence[Transformer], df: DataFrame, held_out: Se
     return reduce(DataFrame.unionByName, scored)
 
 
+def fold_scores(scored: DataFrame, metric: Column) -> DataFrame:
+    """Each fold's ``n_rows`` and its ``score``, the aggregate ``metric``, with the scores' mean and deviation."""
+    scores = scored.groupBy(FOLD).agg(F.count("*").alias("n_rows"), metric.alias("score"))
+    return scores.selectExpr("*", "avg(score) OVER () AS mean_score", "stddev_pop(score) OVER () AS std_score")
+
+
 def cross_validate(estimator: Estimator, df: DataFrame, n_folds: int, metric: Column) -> DataFrame:
-    """Each fold's ``score``: the aggregate ``metric`` over its out-of-fold predictions."""
+    """The ``fold_scores`` of an estimator that is refitted without each fold in turn."""
     folds = range(n_folds)
-    scored = score_out_of_fold(fit_per_fold(estimator, df, folds), df, folds)
-    return scored.groupBy(FOLD).agg(metric.alias("score"))
+    return fold_scores(score_out_of_fold(fit_per_fold(estimator, df, folds), df, folds), metric)

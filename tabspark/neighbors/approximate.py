@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.neighbors.exact import NEIGHBORS, merged_neighbors, nearest_neighbors, neighbor_arrays, search_tiles
-from tabspark.neighbors.points import compact_groups, distance_factors, sample_points
+from tabspark.neighbors.points import compact_groups, distance_factors, sample_table
 from tabspark.neighbors.tile_index import closest_first
 from tabspark.plans.batches import aggregate_batches, map_vectors, to_matrix, to_vector
 from tabspark.plans.block_grid import visit_blocks
@@ -30,7 +30,7 @@ CENTRE_PASSES = 3
 CALIBRATION_POINTS = 512
 MIN_POINTS_PER_TASK = 2_048
 MAX_POINTS_PER_TASK = 250_000
-DISTANCES_PER_SLICE = 1_000_000
+DISTANCES_PER_SLICE = 262_144
 
 
 def approximate_neighbors(df: DataFrame, id_col: str, k: int, recall: float = 0.96) -> DataFrame:
@@ -81,13 +81,16 @@ def _closest(points: np.ndarray, others: np.ndarray, n: int) -> np.ndarray:
     left, right = distance_factors(points, others)
     n = min(n, len(others))
     step = max(1, DISTANCES_PER_SLICE // len(others))
-    squares = (left[start : start + step] @ right for start in range(0, len(points), step))
-    return np.vstack([part.argmin(1)[:, None] if n == 1 else part.argpartition(n - 1)[:, :n].copy() for part in squares])
+    closest = np.empty((len(points), n), dtype=np.intp)
+    for start in range(0, len(points), step):
+        squares = left[start : start + step] @ right
+        closest[start : start + step] = squares.argmin(1)[:, None] if n == 1 else squares.argpartition(n - 1)[:, :n]
+    return closest
 
 
 def _fit_centres(points: DataFrame, n_points: int) -> np.ndarray:
     """About 2 sqrt(n) sampled points, moved by a few k-means passes; none is left with an empty cell."""
-    _, means = sample_points(points, n_points, min(2 * math.isqrt(n_points), MAX_CELLS))
+    means = to_matrix(sample_table(points, n_points, min(2 * math.isqrt(n_points), MAX_CELLS))["point"])
     for _ in range(CENTRE_PASSES):
         sums = aggregate_batches(points, partial(_cell_sums, centres=means))
         filled = sums[:, -1] > 0
@@ -103,7 +106,7 @@ def _cell_sums(batch: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
 
 def _needed_probes(points: DataFrame, n_points: int, centres: np.ndarray, k: int, recall: float) -> int:
     """How many of their closest cells the sampled points must search to reach the recall."""
-    _, sample = sample_points(points, n_points, CALIBRATION_POINTS, seed=1)
+    sample = to_matrix(sample_table(points, n_points, CALIBRATION_POINTS, seed=1)["point"])
 
     def best(candidates: np.ndarray) -> np.ndarray:
         order = np.square(candidates - sample[:, None]).sum(axis=2).argsort(axis=1)[:, : k + 1]

@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.functions.numbers import all_finite
+from tabspark.functions.numbers import all_finite, finite_or_null
 from tabspark.functions.sql_text import double_sql, named, quoted
 from tabspark.operators.quantiles import QUARTILES, quantile, with_value_ranks
+from tabspark.operators.summaries import keep_top_categories
 from tabspark.plans.batches import aggregate_batches, to_vector
-from tabspark.plans.bounded import collect_bounded, local_frame, with_figures
+from tabspark.plans.bounded import collect_mapping, local_frame, with_figures
 from tabspark.plans.joins import lookup_join
 from tabspark.plans.workspace import materialize
 
@@ -35,7 +36,7 @@ def histogram(df: DataFrame, value: str, n_bins: int) -> DataFrame:
     if low is not None:
         edges = _equal_edges(low, high, n_bins, padding=Fraction(1, 2) if low == high else Fraction(0))
         counted = values.groupBy(_bin_number(value, edges).alias("bin_no")).count()
-        counts = dict(zip(*collect_bounded(counted, n_bins, "bins").to_pydict().values()))
+        counts = collect_mapping(counted, n_bins, "bins")
         rows = [(number, edges[number], edges[number + 1], counts.get(number, 0)) for number in range(n_bins)]
     return local_frame(df.sparkSession, rows, "bin_no int, bin_low double, bin_high double, n_rows bigint")
 
@@ -80,15 +81,19 @@ def density_curve(df: DataFrame, value: str, n_points: int = 200, n_bins: int =
         density = aggregate_batches(values, kernel_sums) / (n * bandwidth * math.sqrt(math.tau))
         density[density < SMALLEST_DENSITY] = 0.0
         rows = zip(range(n_points), grid, density, density * n * (high - low) / n_bins)
-    return local_frame(df.sparkSession, rows, f"point_no int, {quoted(value)} double, density double, scaled_count double")
+    schema = f"point_no int, {quoted(value)} double, density double, scaled_count double"
+    return local_frame(df.sparkSession, rows, schema)
 
 
-def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Per non-null key: count, exact quartiles, whiskers and the number of outliers beyond them."""
-    observed = df.where(named(key).isNotNull() & all_finite([value]))
-    counts = materialize(
-        observed.groupBy(named(key), named(value).cast("double").alias("value")).agg(F.count("*").alias("n_rows"))
-    )
+def box_stats(df: DataFrame, key: str, value: str, n_groups: int | None = None) -> DataFrame:
+    """Per non-null key: count, exact quartiles, whiskers and the number of outliers beyond them.
+
+    With ``n_groups``, only that many keys with the most values get a box.
+    """
+    pairs = df.groupBy(named(key), finite_or_null(named(value).cast("double")).alias("value"))
+    counts = materialize(pairs.agg(F.count("*").alias("n_rows"))).dropna()
+    if n_groups is not None:
+        counts = materialize(keep_top_categories(counts, key, n_groups, copies="n_rows"))
     quartiles = [quantile("value", p).alias(name) for name, p in QUARTILES.items()]
     boxes = with_value_ranks(counts, "value", [key]).groupBy(named(key)).agg(*quartiles)
     fenced = boxes.withColumns({"low_fence": _fence("q1", "q3"), "high_fence": _fence("q3", "q1")})

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tabspark.functions.numbers import finite_or_null, looks_numeric, parse_number, whole_int
 from tabspark.functions.sql_text import named
-from tabspark.functions.text import empty_to_null
+from tabspark.functions.text import empty_to_null, tokens
 from tabspark.operators.columns import long_form, stack_results
-from tabspark.plans.bounded import collect_bounded, local_frame
+from tabspark.plans.bounded import collect_bounded, collect_mapping, local_frame
 
 # A text column counts as numeric if over 70% of its first 200 values look like numbers.
 PROBE_VALUES = 200
@@ -56,6 +56,11 @@ def coerce_types(df: DataFrame, types: Mapping[str, str], *, drop_commas: bool =
     return df.withColumns({name: converted(name, kind) for name, kind in types.items()})
 
 
+def explode_list(df: DataFrame, column: str) -> DataFrame:
+    """One row per trimmed item of a delimited list, the other columns repeated. A null list gives none."""
+    return df.withColumn(column, F.explode(tokens(empty_to_null(named(column)))))
+
+
 def numeric_shares(df: DataFrame, id_col: str, columns: Sequence[str]) -> dict[str, float | None]:
     """Per text column, the share of its first values by id that look numeric; None without values."""
     probes = {
@@ -65,8 +70,8 @@ def numeric_shares(df: DataFrame, id_col: str, columns: Sequence[str]) -> dict[s
     if not probes:
         return {}
     share = F.avg(looks_numeric(F.col("value")).cast("double")).alias("share")
-    found = collect_bounded(stack_results(probes, "name").groupBy("name").agg(share), len(columns), "columns")
-    return dict.fromkeys(columns) | dict(zip(found["name"].to_pylist(), found["share"].to_pylist()))
+    shares = stack_results(probes, "name").groupBy("name").agg(share)
+    return dict.fromkeys(columns) | collect_mapping(shares, len(columns), "columns")
 
 
 def convert_numeric_text(df: DataFrame, id_col: str) -> tuple[DataFrame, list[str]]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tabspark.functions.vectors import vector_of
 from tabspark.plans.batches import aggregate_batches, to_matrix
-from tabspark.plans.bounded import local_frame
+from tabspark.plans.bounded import local_frame, nan_to_none
 
 # Pair moments are six square matrices. Cell (a, b) of each describes column a on the rows shared
 # with column b: count, mean, summed squared deviation, summed co-deviation with b, minimum, maximum.
@@ -23,7 +23,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair. The correlation is null if either column is constant on the pair's rows."""
     counts, correlations = _correlations(df, columns)
     rows = [
-        (columns[a], columns[b], counts[a, b], None if np.isnan(correlations[a, b]) else correlations[a, b])
+        (columns[a], columns[b], counts[a, b], nan_to_none(correlations[a, b]))
         for a, b in product(range(len(columns)), repeat=2)
     ]
     return local_frame(df.sparkSession, rows, "column_a string, column_b string, n_rows bigint, correlation double")

@@ -55,7 +55,8 @@ def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
 def reshape(cells: DataFrame, n_columns: int, new_n_columns: int) -> DataFrame:
     """Change the number of columns, keeping the order in which cells are read row by row."""
     position = f"(CAST(i AS decimal(19, 0)) * {n_columns}BD + j)"
-    return cells.selectExpr(f"{position} div {new_n_columns}BD AS i", f"bigint({position} % {new_n_columns}BD) AS j", "v")
+    width = f"{new_n_columns}BD"
+    return cells.selectExpr(f"{position} div {width} AS i", f"bigint({position} % {width}) AS j", "v")
 
 
 def square_side(entries: DataFrame) -> int:

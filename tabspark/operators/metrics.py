@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,12 @@ def accuracy(label: str, prediction: str = "prediction") -> Column:
     return F.avg((named(label) == named(prediction)).cast("double"))
 
 
+def log_loss(label: str, probability: str = "probability") -> Column:
+    """Aggregate: the mean negative logarithm of the probability given to each row's own 0/1 label."""
+    own = F.when(named(label) == 1, named(probability)).otherwise(1 - named(probability))
+    return -F.avg(F.log(F.greatest(own, F.lit(sys.float_info.epsilon))))
+
+
 def binary_metrics(df: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
     """Outcome counts, accuracy and class 1's precision, recall and F1, each 0 when undefined."""
     outcomes = df.select(*by, named(label).alias("actual"), named(prediction).alias("predicted"))
@@ -84,8 +91,8 @@ def class_report(df: DataFrame, label: str, prediction: str = "prediction") -> D
         "macro": [f"coalesce(avg({name}), 0D)" for name in scores],
         "weighted": [f"coalesce(sum({name} * support) / sum(support), 0D)" for name in scores],
     }
-    items = ", ".join(f"struct('{item}', {', '.join(sql)}, coalesce(sum(support), 0L))" for item, sql in overall.items())
-    summary = classes.selectExpr(f"array({items}) AS items").selectExpr("inline(items)")
+    items = [f"struct('{item}', {', '.join(sql)}, coalesce(sum(support), 0L))" for item, sql in overall.items()]
+    summary = classes.selectExpr(f"array({', '.join(items)}) AS items").selectExpr("inline(items)")
     return classes.selectExpr("string(class) AS item", *scores, "support").union(summary).orderBy("item")
 
 

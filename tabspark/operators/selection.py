@@ -60,4 +60,6 @@ def combined_ranking(scores: DataFrame, importances: DataFrame) -> DataFrame:
     combined = with_max_normalized(both, "importance", "importance_norm").withColumn(
         "combined_score", F.expr("(f_norm + importance_norm) / 2")
     )
-    return with_place(combined, [F.desc_nulls_last("combined_score"), "feature"])
+    measures = ["variance", "variance_keep", "f_score", "kbest_keep", "importance", "f_norm", "importance_norm"]
+    summary = combined.select("feature", *measures, "combined_score")
+    return with_place(summary, [F.desc_nulls_last("combined_score"), "feature"])

@@ -35,13 +35,14 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def group_stats(df: DataFrame, key: str, value: str) -> DataFrame:
     """Per non-null key: ``n_values``, their ``total`` (0 without any) and their ``mean``."""
-    present = present_value(df, value)
-    grouped = df.where(named(key).isNotNull()).groupBy(named(key))
-    return grouped.agg(
-        F.count(present).alias("n_values"),
-        F.coalesce(F.sum(present), F.lit(0)).alias("total"),
-        F.avg(present).alias("mean"),
+    stats = df.select(named(key), present_value(df, value).alias("_value")).groupBy(named(key)).agg(
+        F.count(named(key)).alias("_n_keyed"),
+        F.expr("count(_value) AS n_values"),
+        F.expr("coalesce(sum(_value), 0) AS total"),
+        F.expr("avg(_value) AS mean"),
     )
+    # A filter on the key itself would be pushed down, where a derived key is worked out a second time.
+    return stats.where("_n_keyed > 0").drop("_n_keyed")
 
 
 def period_trend(df: DataFrame, period: str, value: str) -> DataFrame:
@@ -68,19 +69,20 @@ def group_distribution(df: DataFrame, key: str, value: str, id_col: str) -> Data
     )
 
 
-def value_counts(df: DataFrame, key: str) -> DataFrame:
-    """The number of rows, ``n_rows``, for each non-null value."""
-    return df.where(named(key).isNotNull()).groupBy(named(key)).agg(F.count("*").alias("n_rows"))
+def value_counts(df: DataFrame, key: str, copies: str | None = None) -> DataFrame:
+    """The number of rows, ``n_rows``, for each non-null value. A row may stand for several ``copies``."""
+    n_rows = F.sum(F.when(named(key).isNotNull(), named(copies) if copies else F.lit(1)))
+    return df.groupBy(named(key)).agg(n_rows.alias("n_rows")).where("n_rows > 0")
 
 
-def top_categories(df: DataFrame, key: str, k: int) -> DataFrame:
+def top_categories(df: DataFrame, key: str, k: int, copies: str | None = None) -> DataFrame:
     """The ``k`` most frequent values with their counts, ties to the smaller value."""
-    return value_counts(df, key).orderBy(F.desc("n_rows"), named(key)).limit(k)
+    return value_counts(df, key, copies).orderBy(F.desc("n_rows"), named(key)).limit(k)
 
 
-def keep_top_categories(df: DataFrame, key: str, k: int) -> DataFrame:
+def keep_top_categories(df: DataFrame, key: str, k: int, copies: str | None = None) -> DataFrame:
     """The rows whose value is among the ``k`` most frequent. Only those ``k`` are broadcast."""
-    return df.join(F.broadcast(top_categories(df, key, k).select(named(key))), key, "left_semi")
+    return df.join(F.broadcast(top_categories(df, key, k, copies).select(named(key))), key, "left_semi")
 
 
 def text_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:

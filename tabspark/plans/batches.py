@@ -73,6 +73,13 @@ def add(left: Any, right: Any) -> Any:
     return left + right
 
 
+def merge_stages(n_summaries: int) -> Iterator[int]:
+    """The task counts of the stages that bring this many summaries down to ``FAN_IN``."""
+    while n_summaries > FAN_IN:
+        n_summaries = math.ceil(n_summaries / FAN_IN)
+        yield n_summaries
+
+
 def aggregate_batches(
     df: DataFrame,
     summarize: Callable[[pa.RecordBatch], Any],
@@ -98,12 +105,11 @@ def aggregate_batches(
         return merged(summary for batch in batches for summary in unpacked(batch["summary"]))
 
     summaries = df.mapInArrow(of_rows, "summary binary")
-    remaining = n_partitions or FAN_IN * max(2, df.sparkSession.sparkContext.defaultParallelism // 4)
-    while remaining > FAN_IN:
-        remaining = math.ceil(remaining / FAN_IN)
+    assumed = FAN_IN * max(2, df.sparkSession.sparkContext.defaultParallelism // 4)
+    for n_tasks in merge_stages(n_partitions or assumed):
         summaries = (
             summaries.withColumn("source", F.spark_partition_id())
-            .repartitionById(remaining, "source")
+            .repartitionById(n_tasks, "source")
             .sortWithinPartitions("source")
             .mapInArrow(of_summaries, "summary binary")
         )

@@ -1,16 +1,13 @@
-"""Sums in which every row of one table contributes to every row of another, as in a matrix product."""
+"""Work in which one table's rows meet bounded blocks of another's, as in a block matrix product."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.functions.sql_text import quoted
-
 # Given the rows that a task holds, returns the function that answers each batch of visiting rows.
 Host = Callable[[pa.Table], Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]]
 
@@ -20,22 +17,22 @@ def visit_blocks(residents: DataFrame, visitors: DataFrame, n_blocks: int, host:
 
     Only the residents are held in memory, so a block may have any number of visitors.
     """
-
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.selectExpr("int(block) AS block", f"struct({', '.join(map(quoted, df.columns))}) AS {name}")
+    resident_columns, visitor_columns = residents.columns, visitors.columns
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, answer = [], None
         for batch in batches:
-            arriving, visiting = (pc.drop_null(batch[name]) for name in ("resident", "visitor"))
-            if len(arriving):
-                held.append(pa.RecordBatch.from_struct_array(arriving))
-            if len(visiting) and held:
+            n_residents = batch["_visits"].false_count
+            if n_residents:
+                held.append(batch[:n_residents].select(resident_columns))
+            if n_residents < batch.num_rows and held:
                 answer = answer or host(pa.Table.from_batches(held).combine_chunks())
-                yield from answer(pa.RecordBatch.from_struct_array(visiting))
+                yield from answer(batch[n_residents:].select(visitor_columns))
 
-    both = side(residents, "resident").unionByName(side(visitors, "visitor"), allowMissingColumns=True)
-    residents_first = both.repartitionById(n_blocks, "block").sortWithinPartitions(F.isnull("resident"))
+    both = residents.withColumn("_visits", F.lit(False)).unionByName(
+        visitors.withColumn("_visits", F.lit(True)), allowMissingColumns=True
+    )
+    residents_first = both.repartitionById(n_blocks, F.col("block").cast("int")).sortWithinPartitions("_visits")
     return residents_first.mapInArrow(visit, schema)
 
 
@@ -46,13 +43,18 @@ def visit_all_blocks(
 
     Rows are copied once per block of the other side; pairs of rows never leave a task.
     """
-    resident_cells = f"explode(sequence(block * {n_visitor_blocks}, (block + 1) * {n_visitor_blocks} - 1))"
-    n_cells = n_resident_blocks * n_visitor_blocks
-    visitor_cells = f"explode(sequence(int(block), {n_cells - 1}, {n_visitor_blocks}))"
-    return visit_blocks(
-        residents.withColumn("block", F.expr(resident_cells)),
-        visitors.withColumn("block", F.expr(visitor_cells)),
-        n_cells,
-        host,
-        schema,
-    )
+    width, n_cells = n_visitor_blocks, n_resident_blocks * n_visitor_blocks
+    residents = _copied_to(residents, f"sequence(block * {width}, (block + 1) * {width} - 1)")
+    visitors = _copied_to(visitors, f"sequence(int(block), {n_cells - 1}, {width})")
+    return visit_blocks(residents, visitors, n_cells, host, schema)
+
+
+def visit_earlier_blocks(df: DataFrame, n_blocks: int, host: Host, schema: str) -> DataFrame:
+    """Half of ``visit_all_blocks``, for symmetric work: each block visits itself and those before it."""
+    residents = _copied_to(df, f"transform(sequence(block, {n_blocks - 1}), b -> b * (b + 1) div 2 + block)")
+    visitors = _copied_to(df, "sequence(block * (block + 1) div 2, block * (block + 3) div 2)")
+    return visit_blocks(residents, visitors, n_blocks * (n_blocks + 1) // 2, host, schema)
+
+
+def _copied_to(df: DataFrame, blocks_sql: str) -> DataFrame:
+    return df.withColumn("block", F.expr(f"explode({blocks_sql})"))

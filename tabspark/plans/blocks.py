@@ -11,9 +11,10 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabspark.functions.sql_text import named
-from tabspark.plans.batches import FAN_IN, add, aggregate_batches, packed, unpacked
+from tabspark.plans.batches import FAN_IN, add, aggregate_batches, merge_stages, packed, unpacked
 from tabspark.plans.workspace import materialize, task_count
 
 Block = dict[str, np.ndarray]
@@ -22,6 +23,7 @@ ROWS_PER_BLOCK = 32_768
 MAX_ROWS_PER_TASK = 1_000_000
 # Up to this many histogram cells per task are fetched directly, which saves a shuffle.
 MAX_FETCHED_CELLS = 1_500_000
+NUMBERED = "number int, value binary"
 
 
 class Blocks:
@@ -89,23 +91,26 @@ class Blocks:
                 histogram = reduce(np.add, (count(block, request) for block in blocks))
                 yield _numbered(number, _compressed(histogram))
 
-        def decisions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (pair for batch in batches for pair in zip(batch["number"].to_pylist(), unpacked(batch["value"])))
-            for number, group in groupby(parts, key=itemgetter(0)):
-                yield _numbered(number, decide(requests[number], _summed(part for _, part in group)))
-
-        schema = "number int, value binary"
-        partials = self._frame.mapInArrow(partial_sums, schema)
+        partials = self._frame.mapInArrow(partial_sums, NUMBERED)
         if self.n_partitions <= FAN_IN and n_cells <= MAX_FETCHED_CELLS:
-            fetched = partials.toArrow()
-            parts: list[list[tuple]] = [[] for _ in requests]
-            for number, part in zip(fetched["number"].to_pylist(), unpacked(fetched["value"])):
-                parts[number].append(part)
-            return [decide(request, _summed(own)) for request, own in zip(requests, parts)]
+            parts = sorted(_numbered_values(partials.toArrow().to_batches()), key=itemgetter(0))
+            return [decide(requests[number], histogram) for number, histogram in _totals(parts)]
+
+        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, histogram in _totals(_numbered_values(batches)):
+                yield _numbered(number, _compressed(histogram))
 
+        def decisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, histogram in _totals(_numbered_values(batches)):
+                yield _numbered(number, decide(requests[number], histogram))
+
+        # Without these stages, a single task would add up one request's parts from all partitions.
+        for n_tasks in merge_stages(self.n_partitions):
+            gathered = partials.withColumn("source", F.spark_partition_id()).repartitionById(n_tasks, "source")
+            partials = gathered.sortWithinPartitions("number", "source").mapInArrow(combine, NUMBERED)
         n_tasks = min(len(requests), self._frame.sparkSession.sparkContext.defaultParallelism)
         by_request = partials.repartitionById(n_tasks, "number").sortWithinPartitions("number")
-        return list(unpacked(by_request.mapInArrow(decisions, schema).toArrow().sort_by("number")["value"]))
+        return list(unpacked(by_request.mapInArrow(decisions, NUMBERED).toArrow().sort_by("number")["value"]))
 
 
 def _blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -138,10 +143,15 @@ def _compressed(histogram: np.ndarray) -> tuple:
     return histogram.shape, cells.astype(np.uint32), flat[cells]
 
 
-def _summed(parts: Iterable[tuple]) -> np.ndarray:
-    total = None
-    for shape, cells, values in parts:
-        if total is None:
-            total = np.zeros(shape)
-        total.reshape(-1)[cells] += values
-    return total
+def _numbered_values(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
+    return (pair for batch in batches for pair in zip(batch["number"].to_pylist(), unpacked(batch["value"])))
+
+
+def _totals(parts: Iterable[tuple[int, tuple]]) -> Iterator[tuple[int, np.ndarray]]:
+    """Add up each run of compressed histograms that have the same number."""
+    for number, run in groupby(parts, key=itemgetter(0)):
+        total = None
+        for _, (shape, cells, values) in run:
+            total = np.zeros(shape) if total is None else total
+            total.reshape(-1)[cells] += values
+        yield number, total

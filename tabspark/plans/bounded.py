@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -26,6 +27,17 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
+def collect_mapping(pairs: DataFrame, max_rows: int, what: str) -> dict[Any, Any]:
+    """A table of two columns as a dictionary, under the same bound as ``collect_bounded``."""
+    keys, values = collect_bounded(pairs, max_rows, what).columns
+    return dict(zip(keys.to_pylist(), values.to_pylist()))
+
+
+def nan_to_none(value: float) -> float | None:
+    """NumPy's way to say "undefined" turned into Spark's."""
+    return None if math.isnan(value) else float(value)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A DataFrame of a few rows, held in the plan so that reading it starts no Python worker."""
     struct = StructType.fromDDL(schema)

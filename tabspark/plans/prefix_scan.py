@@ -56,7 +56,7 @@ def running_sums(
 
     piece = Window.partitionBy("_range", "_group")
     so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = ranged.select(
+    scanned = ranged.repartitionById(len(cuts) + 1, "_range").select(
         "*",
         *[F.sum(f"_{name}").over(so_far).alias(name) for name in sums],
         *[F.sum(f"_{name}").over(piece).alias(f"{name}_total") for name in sums],
@@ -95,13 +95,11 @@ def _range_number(keyed: DataFrame, cuts: Sequence[str]) -> Column:
     """How many cuts lie at or below the row's key, found by bisection."""
     bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keyed.schema["_key"].dataType))
     strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
-    return F.aggregate(
-        F.lit(strides).cast("array<int>"),
-        F.lit(0),
-        lambda below, stride: F.when(F.get(bounds, below + stride - 1) <= F.col("_key"), below + stride).otherwise(
-            below
-        ),
-    )
+
+    def advance(below: Column, stride: Column) -> Column:
+        return F.when(F.get(bounds, below + stride - 1) <= F.col("_key"), below + stride).otherwise(below)
+
+    return F.aggregate(F.lit(strides).cast("array<int>"), F.lit(0), advance)
 
 
 def _other_pieces(ranged: DataFrame, names: Sequence[str]) -> DataFrame:

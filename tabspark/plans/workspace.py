@@ -58,6 +58,12 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
 
 
+def on_all_cores(scan: DataFrame, *keys: Column | str) -> DataFrame:
+    """``spread`` a file scan only if it is so small that cores may idle, as with a single row group."""
+    is_small = scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, *keys) if is_small else scan
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions side by side, in the caller's job group; results come in order."""
     shared_folder(spark)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Spark's own defaults escape quotes with a backslash, trim values and drop microseconds.
 RFC_4180 = {
@@ -21,10 +21,10 @@ RFC_4180 = {
 MAX_RECORDS_PER_FILE = 1_000_000
 
 
-def write_csv(df: DataFrame, path: str, separator: str = ",") -> None:
-    """Write a folder of CSV files, each with a header, in place of an earlier export."""
+def write_csv(df: DataFrame, path: str, separator: str = ",", mode: str = "errorifexists") -> None:
+    """Write a folder of CSV files, each with a header."""
     df.write.options(**RFC_4180, maxRecordsPerFile=MAX_RECORDS_PER_FILE, timeZone="UTC").csv(
-        path, mode="overwrite", header=True, sep=separator, lineSep="\n"
+        path, mode=mode, header=True, sep=separator, lineSep="\n"
     )
 
 
@@ -43,6 +43,15 @@ def read_csv(
     return reader.csv(path, schema=schema, multiLine=True, inferSchema=infer_types)
 
 
-def read_headerless_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Read one-line records without a header, inferring the types of the named columns."""
-    return spark.read.options(**RFC_4180).csv(path, header=False, inferSchema=True).toDF(*names)
+def read_headerless_csv(
+    spark: SparkSession, path: str, names: Sequence[str], *, infer_types: bool = False
+) -> DataFrame:
+    """Read one-line records without a header into the named columns.
+
+    As text, short records are padded with nulls and long ones cut. Inferring types needs a first
+    record with one field per name.
+    """
+    reader = spark.read.options(**RFC_4180, header=False)
+    if infer_types:
+        return reader.csv(path, inferSchema=True).toDF(*names)
+    return reader.csv(path, schema=StructType([StructField(name, StringType()) for name in names]))

@@ -53,7 +53,7 @@ class Outputs:
 
     def csv(self, name: str, df: DataFrame, separator: str = ",") -> None:
         """Publish a table as delimited text with a header."""
-        self._writes.append(lambda: write_csv(df, self.path(name), separator))
+        self._writes.append(lambda: write_csv(df, self.path(name), separator, mode="overwrite"))
 
     def table(self, name: str, df: DataFrame) -> None:
         """Publish a table as Parquet."""

@@ -7,6 +7,7 @@ what it changes, not the size of the table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,5 +49,5 @@ def maintain_aggregate(aggregate: DataFrame, keys: Sequence[str], output_dir: st
     There is no watermark: however late a row arrives, it updates its own key.
     """
     path = f"{output_dir}/table"
-    catch_up(aggregate, lambda changed, batch_no: write_batch(path, changed, batch_no), f"{output_dir}/progress", "update")
+    catch_up(aggregate, partial(write_batch, path), f"{output_dir}/progress", "update")
     return read_latest(aggregate.sparkSession, path, aggregate.schema, keys)

@@ -33,7 +33,8 @@ def test_approximate_quartiles(spark, any_dir):
     for feature, quartile, n, estimate in estimates.itertuples(index=False):
         values = biopsies[feature][np.isfinite(biopsies[feature])]
         assert n == len(values)
-        assert (values < estimate).sum() - (0.001 * n + 1) <= n * quartile / 4 <= (values <= estimate).sum() + 0.001 * n + 1
+        slack = 0.001 * n + 1
+        assert (values < estimate).sum() - slack <= n * quartile / 4 <= (values <= estimate).sum() + slack
 
 
 def test_approximate_neighbors(spark, any_dir):

@@ -20,7 +20,11 @@ def catalogue(tmp_path):
 
 
 def test_cleaning_finds_columns_by_alias_and_publishes_summaries(spark, catalogue, tmp_path):
-    expected = [(1, "Dust, Again", 1994, 8.0, 1990, "Drama"), (2, "1917", 1999, 6.0, 1990, "Drama"), (4, "Later", *[None] * 4)]
+    expected = [
+        (1, "Dust, Again", 1994, 8.0, 1990, "Drama"),
+        (2, "1917", 1999, 6.0, 1990, "Drama"),
+        (4, "Later", *[None] * 4),
+    ]
     assert_rows(movies.movie_cleaning(spark, str(catalogue), str(tmp_path)), expected)
     assert list(written_csv(tmp_path / "cleaned_movies")["box office"]) == ["1,000", "2000", "$4"]
     assert written_csv(tmp_path / "rating_by_decade").to_numpy().tolist() == [[1990, 7]]
@@ -39,7 +43,11 @@ def test_charts_skip_and_report_what_the_catalogue_lacks(spark, catalogue, tmp_p
     report = written_report(tmp_path / "out")
     assert (report["catalogue"], report["skipped_charts"]) == (str(catalogue), ["top_directors"])
     assert report["numeric_columns"] == ["Year", "avg_vote", "box office"]
-    assert charts.query("chart == 'top_genres'").iloc[:, 1:].to_numpy().tolist() == [["Comedy", 1], ["Drama", 2], ["Horror", 1]]
+    assert charts.query("chart == 'top_genres'").iloc[:, 1:].to_numpy().tolist() == [
+        ["Comedy", 1],
+        ["Drama", 2],
+        ["Horror", 1],
+    ]
     assert len(written_csv(tmp_path / "out" / "genre_boxes")) == 3
     assert written_csv(tmp_path / "out" / "correlations").correlation[5] == pytest.approx(-1)
 

@@ -120,6 +120,8 @@ def test_ridge_grid_search(spark, data):
     best = int(np.argmin(scores))
     tested = rmse(residuals(data.train, data.test, alpha=jobs.RIDGE_PENALTIES[best]))
     expected = [
-        (at, alpha, scores[at], at == best, tested if at == best else None) for at, alpha in enumerate(jobs.RIDGE_PENALTIES)
+        (
+            at, alpha, scores[at], at == best, tested if at == best else None
+        ) for at, alpha in enumerate(jobs.RIDGE_PENALTIES)
     ]
     assert_rows(jobs.ridge_grid_search(spark, data.dir), expected)

@@ -52,7 +52,9 @@ def test_type_inference(spark, any_dir):
             fields = [record[position].strip(" ") for record in records if len(record) == len(header)]
             values = [field for field in fields if field not in ("", "NaN")]
             kind = "double" if all(number(value) is not None for value in values) else "string"
-            if values and all(re.fullmatch("[+-]?[0-9]+", value) and -(2**63) <= int(value) < 2**63 for value in values):
+            if values and all(
+                re.fullmatch("[+-]?[0-9]+", value) and -(2**63) <= int(value) < 2**63 for value in values
+            ):
                 kind = "bigint"
             expected.append((file_id, position, name, kind, len(values), len(fields) - len(values)))
     assert_rows(jobs.csv_type_inference(spark, any_dir), expected)
@@ -63,7 +65,9 @@ def test_role_resolution(spark, any_dir):
     for file_id, _, header, _ in parsed_files(any_dir):
         for role, aliases in CHART_ALIASES.items():
             exact = [(alias, "exact") for alias in aliases if alias in header]
-            folded = [(field, "folded") for alias in aliases for field in header[::-1] if field.lower() == alias.lower()]
+            folded = [
+                (field, "folded") for alias in aliases for field in header[::-1] if field.lower() == alias.lower()
+            ]
             expected.append((file_id, role, *[*exact, *folded, (None, "absent")][0]))
     assert_rows(jobs.column_role_resolution(spark, any_dir), expected)
 

@@ -17,7 +17,9 @@ FEATURES = BIOPSIES.features
 def data(any_dir):
     leaves = pq.read_table(f"{any_dir}/forest_leaves.parquet").to_pylist()
     unused = sorted(set(FEATURES) - {bound["feature"] for leaf in leaves for bound in leaf["bounds"]})
-    return SimpleNamespace(dir=any_dir, leaves=leaves, unused=unused, score=partial(brute.leaf_probabilities, leaves, FEATURES))
+    return SimpleNamespace(
+        dir=any_dir, leaves=leaves, unused=unused, score=partial(brute.leaf_probabilities, leaves, FEATURES)
+    )
 
 
 def test_shapley_values_and_their_summary(spark, data):
@@ -56,4 +58,5 @@ def test_permutation_importance(spark, data):
     assert result.mean_drop.is_monotonic_decreasing and not result.mean_drop[data.unused].any()
     for feature in FEATURES:
         shuffled = np.mean([accuracy(rows.assign(**{feature: rng.permutation(rows[feature])})) for _ in range(5)])
-        assert result.mean_drop[feature] == pytest.approx(result.baseline_accuracy[feature] - shuffled, abs=0.3 / len(rows) ** 0.5)
+        drop = result.baseline_accuracy[feature] - shuffled
+        assert result.mean_drop[feature] == pytest.approx(drop, abs=0.3 / len(rows) ** 0.5)

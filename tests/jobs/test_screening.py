@@ -1,8 +1,9 @@
+import numpy as np
 import pytest
 
 from tabspark.jobs import screening as jobs
 from tests import brute_force as brute
-from tests.support import assert_rows, load_table, to_pandas, written_csv, written_report
+from tests.support import assert_rows, close_to, load_table, to_pandas, written_csv, written_report
 
 
 def test_ingested_lines_give_the_optimal_model(spark, any_dir, tmp_path):
@@ -20,3 +21,22 @@ def test_ingested_lines_give_the_optimal_model(spark, any_dir, tmp_path):
     assert (report["n_invalid"], report["n_train"], report["n_test"]) == (len(rejected), (~is_test).sum(), len(p))
     assert report["accuracy"] == pytest.approx(((p > 0.5) == valid.outcome[is_test]).mean())
     assert written_csv(tmp_path / "confusion_matrix").n_rows.sum() == len(p)
+
+
+def test_random_search_tests_only_its_best_penalty(spark, odd_dir):
+    valid = to_pandas(jobs.screening_ingest(spark, odd_dir).where("status = 'ok'"))
+    is_test = brute.is_test(valid.line_id, 5)
+    train, folds = valid[~is_test], brute.folds(valid.outcome[~is_test], 3)
+
+    def loss(fitted, held_out, l2):
+        x, new = (brute.standardized(rows[jobs.FEATURES], fitted[jobs.FEATURES]) for rows in (fitted, held_out))
+        p = brute.logistic_probabilities(x, fitted.outcome, new, l2)
+        return -np.log(np.where(held_out.outcome, p, 1 - p)).mean()
+
+    result = to_pandas(jobs.diabetes_random_search(spark, odd_dir, n_draws=3))
+    expected = [np.mean([loss(train[folds != n], train[folds == n], l2) for n in range(3)]) for l2 in result.l2]
+    best = result.iloc[np.argmin(expected)]
+    assert result.l2.nunique() == 3 and set(result.l2) <= set(jobs.PENALTIES)
+    assert result.cv_log_loss.to_numpy() == close_to(expected)
+    assert result.is_best.sum() == result.test_log_loss.count() == 1 and best.is_best
+    assert best.test_log_loss == pytest.approx(loss(train, valid[is_test], best.l2))

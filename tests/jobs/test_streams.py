@@ -30,7 +30,11 @@ def fail_after_storing(monkeypatch, failing_batch):
 
 
 @pytest.mark.parametrize(
-    "name, source", [("stream_genre_counts", "movies"), ("stream_daily_ratings", "movies"), ("stream_forest_scoring", "biopsies")]
+    "name, source", [
+        ("stream_genre_counts", "movies"),
+        ("stream_daily_ratings", "movies"),
+        ("stream_forest_scoring", "biopsies"),
+    ]
 )
 def test_batches_stops_and_restarts_do_not_change_the_result(spark, odd_dir, tmp_path, monkeypatch, name, source):
     options = {"leaves_path": f"{odd_dir}/forest_leaves.parquet"} if source == "biopsies" else {}

@@ -4,7 +4,8 @@ import pytest
 from tabspark.clustering.coarse_ward import coarse_ward_cuts
 from tabspark.clustering.dbscan import DensityClustering
 from tabspark.clustering.kmeans import KMeans
-from tabspark.clustering.silhouette import estimate_silhouettes, mean_silhouettes, row_silhouettes
+from tabspark.clustering.silhouette import mean_silhouettes, row_silhouettes, silhouette_summary
+from tabspark.clustering.silhouette_estimate import estimate_silhouettes
 from tabspark.clustering.tsne import TSNE
 from tabspark.clustering.ward import cut_tree, ward_tree
 from tests import brute_force as brute
@@ -46,12 +47,15 @@ class TestSilhouette:
         df = feature_frame(spark, [[0.3, 7.1]] * 4 + [[9.7, 0.2]] * 2, label=[0, 0, 1, 1, 2, 2])
         assert list(to_pandas(row_silhouettes(df, "id", ["label"])).silhouette) == [0, 0, 0, 0, 1, 1]
 
-    def test_blocks_add_up_to_all_pairs(self, spark, tiny_tasks):
+    def test_blocks_add_up_to_all_pairs(self, spark, tiny_tasks, monkeypatch):
+        monkeypatch.setattr("tabspark.clustering.silhouette.MAX_SUMS_PER_STEP", 5_000)
         points, labels = blobs(400, 3)
         groupings = {"clouds": labels, "many": np.arange(400) % 90 - 5}
         result = to_pandas(row_silhouettes(feature_frame(spark, points, **groupings), "id", list(groupings)))
         for name, grouping in groupings.items():
-            assert result.silhouette[result.grouping == name].to_numpy() == close_to(brute.silhouettes(points, grouping))
+            assert result.silhouette[result.grouping == name].to_numpy() == close_to(
+                brute.silhouettes(points, grouping)
+            )
 
     def test_estimate_holds_on_heavy_tails(self, spark):
         labels = (np.arange(7_000) % 10 == 0).astype(int)
@@ -60,6 +64,13 @@ class TestSilhouette:
         estimates = estimate_silhouettes(feature_frame(spark, points, label=labels), "id", ["label"])
         assert estimates.by_stratum[:, 0] == pytest.approx([exact[labels == each].mean() for each in (0, 1)], abs=0.008)
 
+    def test_a_summary_says_when_it_is_estimated(self, spark, monkeypatch):
+        monkeypatch.setattr("tabspark.clustering.silhouette.MAX_ROWS_FOR_EXACT_SUMMARY", 100)
+        points, labels = blobs(4_000, 3)
+        exact = pytest.approx(brute.silhouettes(points, labels).mean(), abs=0.005)
+        summary = silhouette_summary(feature_frame(spark, points, label=labels), "id", "label")
+        assert summary == {"silhouette": exact, "method": "estimated"}
+
 
 class TestDbscan:
     def test_only_rows_with_enough_neighbors_are_core(self, spark):
@@ -104,7 +115,9 @@ class TestEmbedding:
     def test_neighborhoods_survive_being_cut_into_tiles(self, spark, monkeypatch):
         monkeypatch.setattr("tabspark.clustering.tsne.MAX_POINTS_PER_TILE", 150)
         points, labels = blobs(1_000, 4, spread=8)
-        embedded = to_pandas(TSNE().embed(feature_frame(spark, points), "id", ("x0", "x1")))[["tsne1", "tsne2"]].to_numpy()
+        embedded = to_pandas(
+            TSNE().embed(feature_frame(spark, points), "id", ("x0", "x1"))
+        )[["tsne1", "tsne2"]].to_numpy()
         true, kept = (brute.nearest(each, 11)[0][:, 1:] for each in (points, embedded))
         assert (labels[kept] == labels[:, None]).mean() > 0.99
         assert (kept[:, :, None] == true[:, None]).any(axis=2).mean() > 0.55

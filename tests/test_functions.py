@@ -15,14 +15,19 @@ from tests import brute_force as brute
 
 
 def evaluate(spark, function, values, kind="string"):
-    return [row[0] for row in local_frame(spark, [[value] for value in values], f"x {kind}").select(function(F.col("x"))).collect()]
+    df = local_frame(spark, [[value] for value in values], f"x {kind}")
+    return [row[0] for row in df.select(function(F.col("x"))).collect()]
 
 
 @pytest.mark.parametrize(
     "function, kind, cases",
     [
         (parse_number, "string", {"\u00a07.50\n": 7.5, "+.5e1": 5.0, "7.": 7.0, "-0": 0.0}),
-        (parse_number, "string", dict.fromkeys([None, "", ".", "NaN", "inf", "1e999", "1d", "0x1", "7/10", "1,200", "1 2"])),
+        (
+            parse_number,
+            "string",
+            dict.fromkeys([None, "", ".", "NaN", "inf", "1e999", "1d", "0x1", "7/10", "1,200", "1 2"]),
+        ),
         (lambda x: parse_number(x, drop_commas=True), "string", {"1,200": 1200.0, "$9": None}),
         (whole_int, "double", {1994.0: 1994, 1994.5: None, 2.0**31: None, -(2.0**31): -(2**31), nan: None}),
         (lambda x: floor_bucket(x, 10), "int", {1999: 1990, 2000: 2000, -1: -10, -(2**31): -2147483650, None: None}),

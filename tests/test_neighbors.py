@@ -10,7 +10,9 @@ from tests.support import assert_rows, feature_frame, to_pandas
 
 RNG = np.random.default_rng(0)
 # A lattice full of tied distances, a third of all rows on one point, and a far outlier.
-POINTS = RNG.permutation(np.vstack([RNG.integers(7, size=(300, 3)), np.full((150, 3), 3), [[900, -900, 0]]])).astype(float)
+POINTS = RNG.permutation(
+    np.vstack([RNG.integers(7, size=(300, 3)), np.full((150, 3), 3), [[900, -900, 0]]])
+).astype(float)
 
 
 @pytest.mark.parametrize("k", [2, 6, 60])

@@ -36,13 +36,15 @@ def test_records_in_a_cell_are_parsed_as_written(spark, records):
 
 def test_headerless_csv_takes_supplied_names_and_infers_types(spark, tmp_path):
     (tmp_path / "data.csv").write_text("1,2.5,x\n2,,y\n")
-    df = read_headerless_csv(spark, str(tmp_path), ["n", "size (cm)", "name"])
+    df = read_headerless_csv(spark, str(tmp_path), ["n", "size (cm)", "name"], infer_types=True)
     assert df.dtypes == [("n", "int"), ("size (cm)", "double"), ("name", "string")]
     assert_rows(df, [(1, 2.5, "x"), (2, None, "y")])
+    assert_rows(read_headerless_csv(spark, str(tmp_path), ["n", "size"]), [("1", "2.5"), ("2", None)])
 
 
 def test_unpacked_files_stay_inside_their_tree(spark, tmp_path):
-    files = [(path, f"text of {path}") for path in ["../up", "/absolute", "a/./b", "a//b", "a/b", "c/..", "_x/.y", "1+1%2E/"]]
+    paths = ["../up", "/absolute", "a/./b", "a//b", "a/b", "c/..", "_x/.y", "1+1%2E/"]
+    files = [(path, f"text of {path}") for path in paths]
     root = str(tmp_path / "the tree")
     write_file_tree(local_frame(spark, files, "path string, text string"), "path", "text", f"file:{root}")
     assert [entry.name for entry in tmp_path.iterdir()] == ["the tree"]
@@ -57,7 +59,9 @@ def test_a_folder_of_part_files_is_found_by_its_own_name(spark, tmp_path):
 
 
 def test_labeled_table_validates_its_columns(spark):
-    df = local_frame(spark, [(1, 1.0, 0, "a"), (2, float("nan"), 1, "b"), (3, 1.0, 2, "c")], "id int, x double, y int, t string")
+    df = local_frame(
+        spark, [(1, 1.0, 0, "a"), (2, float("nan"), 1, "b"), (3, 1.0, 2, "c")], "id int, x double, y int, t string"
+    )
     assert_rows(labeled_table(df, "id", ["x"], "y", classes=[0, 1]), [(1, 1.0, 0)])
     with pytest.raises(ValueError, match="lacks the column.* z"):
         labeled_table(df, "id", ["z"], "y")

@@ -8,8 +8,9 @@ from tabspark.ml.stage import NO_FOLD, load_model
 from tabspark.ml.trees.adaboost import AdaBoost
 from tabspark.ml.trees.boosting import GradientBoosting, fit_together
 from tabspark.ml.trees.forest import RandomForest
+from tabspark.ml.trees.forest_search import forest_search_scores
 from tabspark.ml.trees.leaf_table import LeafEnsemble, leaf_table
-from tabspark.ml.tuning import forest_search_scores, parameter_grid, search_scores
+from tabspark.ml.tuning import parameter_grid, search_scores
 from tabspark.operators.metrics import accuracy
 from tabspark.plans.bounded import TooLargeError
 from tests import brute_force as brute
@@ -39,7 +40,9 @@ def boosting_losses(x, y, settings):
         def gain(rows, side, p=p):
             parts = [rows & side, rows & ~side]
             allowed = min(part.sum() for part in parts) >= settings.min_leaf
-            return allowed * (sum(step(part) * (y - p)[part].sum() for part in parts) - step(rows) * (y - p)[rows].sum())
+            return allowed * (
+                sum(step(part) * (y - p)[part].sum() for part in parts) - step(rows) * (y - p)[rows].sum()
+            )
 
         leaves = [np.ones(len(y), dtype=bool)]
         for _ in range(settings.max_depth or settings.max_leaves - 1):
@@ -129,4 +132,6 @@ class TestAdaBoost:
         assert [list(stump.values()) for stump in model.stumps] == [["x1", 3.0, 1, 0, 0.0, 1.0]]
 
     def test_nothing_is_fitted_when_no_stump_beats_chance(self, spark):
-        assert not AdaBoost("id", "y").fit(feature_frame(spark, [[0, 0], [0, 1], [1, 0], [1, 1]], y=[0, 1, 1, 0])).stumps
+        assert not AdaBoost("id", "y").fit(
+            feature_frame(spark, [[0, 0], [0, 1], [1, 0], [1, 1]], y=[0, 1, 1, 0])
+        ).stumps
