@@ -13,7 +13,7 @@ from tabspark.functions.vectors import assemble, element_columns, named_elements
 from tabspark.jobs.datasets import DISTRICTS
 from tabspark.ml.linear import LinearRegression, fold_errors, fold_moments
 from tabspark.ml.scaling import Assembler, PolynomialTerms, StandardScaler
-from tabspark.ml.stage import fit_pipeline, load_model
+from tabspark.ml.stage import fit_pipeline
 from tabspark.operators.charts import density_curve, histogram, scatter_grid, shared_limits
 from tabspark.operators.columns import attach_columns, numeric_columns, stack_results
 from tabspark.operators.correlation import correlation_matrix
@@ -22,6 +22,7 @@ from tabspark.operators.sampling import with_folds, with_test_flag
 from tabspark.operators.summaries import describe
 from tabspark.plans.bounded import figures_of, local_frame, with_figures
 from tabspark.plans.workspace import concurrently
+from tabspark.sources.models import load_model
 from tabspark.sources.outputs import Outputs
 
 ID, FEATURES, TARGET = DISTRICTS.id_col, DISTRICTS.features, DISTRICTS.label

@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import dataclasses
-import json
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.errors import AnalysisException
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.functions.sql_text import quoted
 from tabspark.functions.vectors import FEATURES
 from tabspark.ml.trees.nodes import Trees, read_trees, write_trees
 from tabspark.plans.batches import map_vectors
-from tabspark.plans.bounded import collect_mapping, local_frame
+from tabspark.plans.bounded import collect_mapping
+from tabspark.sources.models import load_model, save_model, write_metadata
 
 # A scoring rule maps a matrix with one row per case to one score per case.
 Scorer = Callable[[np.ndarray], np.ndarray]
@@ -98,38 +97,22 @@ def fit_pipeline(df: DataFrame, *stages: Estimator | Transformer) -> PipelineMod
     return Pipeline(stages=list(stages)).fit(df)
 
 
-def load_model(spark: SparkSession, path: str) -> Transformer:
-    """Load a saved stage or pipeline; raises ``FileNotFoundError`` if there is none."""
-    try:
-        return DefaultParamsReader.loadParamsInstance(path, spark)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"There is no complete saved model at {path}") from None
-        raise
-
-
 class _StageWriter(MLWriter):
     def __init__(self, stage: FittedStage) -> None:
         super().__init__()
         self._stage = stage
 
     def saveImpl(self, path: str) -> None:
-        stage = self._stage
-        fields = {field.name: getattr(stage, field.name) for field in dataclasses.fields(stage)}
-        metadata = {
-            "class": f"{type(stage).__module__}.{type(stage).__name__}",
-            "uid": stage.uid,
-            "fields": {name: self._stored(value, path, name) for name, value in fields.items()},
-        }
-        # Written last, so that a save that was cut short cannot be loaded.
-        local_frame(self.sparkSession, [[json.dumps(metadata)]], "value string").write.text(f"{path}/metadata")
+        names = [field.name for field in dataclasses.fields(self._stage)]
+        fields = {name: self._stored(getattr(self._stage, name), path, name) for name in names}
+        write_metadata(self.sparkSession, self._stage, path, {"fields": fields})
 
     def _stored(self, value: object, path: str, folder: str) -> object:
         if isinstance(value, Trees):
             write_trees(self.sparkSession, value, f"{path}/{folder}")
             return {"$trees": folder}
         if isinstance(value, MLWritable):
-            value.write().session(self.sparkSession).save(f"{path}/{folder}")
+            save_model(self.sparkSession, value, f"{path}/{folder}")
             return {"$stage": folder}
         if isinstance(value, list):
             return [self._stored(item, path, f"{folder}_{number}") for number, item in enumerate(value)]

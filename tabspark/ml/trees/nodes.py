@@ -39,7 +39,7 @@ class Trees(NamedTuple):
 
 def descend(trees: Trees, matrix: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The leaf that each listed row of ``matrix`` reaches from the matching entry of ``nodes``."""
-    _, feature, threshold, left, *_ = _widened(trees)
+    _, feature, threshold, left, *_ = widened(trees)
     cells, leaves = matrix.ravel(), np.empty(len(nodes), dtype=np.intp)
     for start in range(0, len(leaves), PAIRS_PER_SLICE):
         part = slice(start, start + PAIRS_PER_SLICE)
@@ -65,7 +65,7 @@ def leaves_of(trees: Trees, matrix: np.ndarray) -> np.ndarray:
 
 def summed_values(trees: Trees, matrix: np.ndarray) -> np.ndarray:
     """For each row, the sum over the trees of its leaf's values."""
-    trees, matrix = _widened(trees), np.ascontiguousarray(matrix)
+    trees, matrix = widened(trees), np.ascontiguousarray(matrix)
     totals = np.zeros((len(matrix), trees.value.shape[1]))
     trees_per_slice = max(1, PAIRS_PER_SLICE // max(1, len(matrix)))
     for start in range(0, len(trees.roots), trees_per_slice):
@@ -106,6 +106,6 @@ def read_trees(spark: SparkSession, path: str) -> Trees:
     return Trees(roots[np.argsort(root_of[roots])], value=to_matrix(nodes["value"]), **arrays)
 
 
-def _widened(trees: Trees) -> Trees:
+def widened(trees: Trees) -> Trees:
     """The trees with NumPy's own index type, which saves a conversion at every step."""
     return trees._replace(feature=np.asarray(trees.feature, np.intp), left=np.asarray(trees.left, np.intp))

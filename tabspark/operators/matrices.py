@@ -21,6 +21,8 @@ from tabspark.plans.joins import salted_join
 from tabspark.plans.workspace import materialize, task_count
 
 CELLS_PER_TASK = 10_000_000
+# A column and a row yield the product of their lengths, so they are cut into pieces well before other keys.
+ENTRIES_PER_PIECE = 2_000
 
 
 def sum_entries(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +50,7 @@ def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
     """The matrix product. A crowded column of ``left`` or row of ``right`` is split between tasks."""
     columns = materialize(left.selectExpr("i", "j AS k", "v AS a"))
     rows = materialize(right.selectExpr("i AS k", "j", "v AS b"))
-    products = salted_join(columns, rows, ["k"])
+    products = salted_join(columns, rows, ["k"], rows_per_salt=ENTRIES_PER_PIECE)
     return sum_entries(products.selectExpr("i", "j", "CAST(a AS decimal(19, 0)) * CAST(b AS decimal(19, 0)) AS v"))
 
 

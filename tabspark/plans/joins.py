@@ -37,7 +37,7 @@ def salted_join(
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
     heavy = materialize(_heavy_keys(left, right, keys, rows_per_salt or ROWS_PER_SALT, cut_right=how == "inner"))
     if heavy.isEmpty():
-        return left.join(right, list(keys), how)
+        return spread(left, *map(named, keys)).join(spread(right, *map(named, keys)), list(keys), how)
 
     salted_keys = [*keys, "_left_salt", "_right_salt"]
 

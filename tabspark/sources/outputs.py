@@ -6,12 +6,13 @@ import json
 import logging
 from collections.abc import Callable, Iterable
 
-from pyspark.ml.util import MLWritable
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from tabspark.plans.bounded import collect_bounded, local_frame
 from tabspark.plans.workspace import concurrently, fresh_folder
 from tabspark.sources.csv_files import write_csv
+from tabspark.sources.models import save_model
 
 logger = logging.getLogger(__name__)
 
@@ -63,9 +64,9 @@ class Outputs:
         """Publish a report-sized table as aligned text with four decimals."""
         self._writes.append(lambda: self._write_text(name, _aligned_lines(df)))
 
-    def model(self, name: str, model: MLWritable) -> None:
+    def model(self, name: str, model: Transformer) -> None:
         """Publish a fitted stage or pipeline."""
-        self._writes.append(lambda: model.write().session(self._spark).overwrite().save(self.path(name)))
+        self._writes.append(lambda: save_model(self._spark, model, self.path(name), overwrite=True))
 
     def report(self, **figures: object) -> None:
         """Log figures, or report-sized DataFrames, and add them to the ``report`` output."""

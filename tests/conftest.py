@@ -53,6 +53,7 @@ def tiny_tasks(monkeypatch):
         "plans.blocks.MAX_ROWS_PER_TASK": 100,
         "plans.blocks.MAX_FETCHED_CELLS": 0,
         "plans.components.MAX_EDGES_PER_TASK": 60,
+        "operators.matrices.ENTRIES_PER_PIECE": 8,
         "operators.ordering.COPIES_PER_RUN": 7,
         "neighbors.tiling.MAX_POINTS_PER_TILE": 40,
         "clustering.silhouette.MAX_ROWS_PER_BLOCK": 120,

@@ -7,7 +7,7 @@ import pytest
 from tabspark.jobs import districts as jobs
 from tabspark.jobs.datasets import DISTRICTS
 from tabspark.jobs.districts import FEATURES, FIVE_FEATURES, TARGET
-from tabspark.ml.stage import load_model
+from tabspark.sources.models import load_model
 from tests import brute_force as brute
 from tests.support import assert_rows, close_to, complete_rows, load_table, to_pandas, written_csv, written_report
 

@@ -6,7 +6,7 @@ import pytest
 from tabspark.jobs import flower_clusters as jobs
 from tabspark.jobs import flower_neighbors
 from tabspark.jobs.datasets import FLOWERS
-from tabspark.ml.stage import load_model
+from tabspark.sources.models import load_model
 from tests import brute_force as brute
 from tests.support import assert_rows, close_to, complete_rows, to_pandas, written_csv, written_report
 

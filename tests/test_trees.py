@@ -4,7 +4,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from tabspark.ml.stage import NO_FOLD, load_model
+from tabspark.ml.stage import NO_FOLD
 from tabspark.ml.trees.adaboost import AdaBoost
 from tabspark.ml.trees.boosting import GradientBoosting, fit_together
 from tabspark.ml.trees.forest import RandomForest
@@ -13,6 +13,7 @@ from tabspark.ml.trees.leaf_table import LeafEnsemble, leaf_table
 from tabspark.ml.tuning import parameter_grid, search_scores
 from tabspark.operators.metrics import accuracy
 from tabspark.plans.bounded import TooLargeError
+from tabspark.sources.models import load_model
 from tests import brute_force as brute
 from tests.support import close_to, feature_frame, to_pandas
 
