@@ -36,6 +36,7 @@ POSITION_BITS = 32
 MESSAGES = "block int, kind string, sender int, content binary"
 
 START_DEVIATION = 1e-4
+SHORTEST_STINT = 7
 EARLY_MOMENTUM, LATE_MOMENTUM = 0.5, 0.8
 
 
@@ -80,18 +81,25 @@ class TSNE:
         """Run all steps; returns the tiles' final states."""
         graphs, moving = tiles.where("kind = 'graph'"), tiles.where("kind != 'graph'")
         grid = Grid.around(1.0)
-        for first in range(0, self.n_steps, self.steps_per_exchange):
+        for steps in self._stints():
             summarize = partial(_density_and_extent, grid=grid)
             density, extent = aggregate_batches(moving.where("kind = 'state'"), summarize, _merge_density, n_tiles)
-            steps = [
-                (self.exaggeration, EARLY_MOMENTUM) if step < self.n_exaggerated_steps else (1.0, LATE_MOMENTUM)
-                for step in range(first, min(first + self.steps_per_exchange, self.n_steps))
-            ]
             stint = _Stint(steps, self.learning_rate, n_points, grid, density, Grid.around(extent))
             by_tile = graphs.union(moving).repartitionById(n_tiles, "block")
             moving, grid = materialize(by_tile.mapInArrow(partial(_move_tile, stint=stint), MESSAGES)), stint.grid
         return moving.where("kind = 'state'")
 
+    def _stints(self) -> Iterator[list[tuple[float, float]]]:
+        """The steps between exchanges. The last stints are short, so that the tiles' borders knit together."""
+        steps = [
+            (self.exaggeration, EARLY_MOMENTUM) if step < self.n_exaggerated_steps else (1.0, LATE_MOMENTUM)
+            for step in range(self.n_steps)
+        ]
+        while steps:
+            length = min(self.steps_per_exchange, max(SHORTEST_STINT, len(steps) // 2))
+            yield steps[:length]
+            steps = steps[length:]
+
 
 class _Stint(NamedTuple):
     """The (exaggeration, momentum) steps between two exchanges, and where all points stood before."""

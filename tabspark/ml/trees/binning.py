@@ -31,6 +31,7 @@ def bin_edges(rows: DataFrame, n_rows: int, n_bins: int, seed: int) -> np.ndarra
         sample = to_matrix(pa.Table.from_batches(batches)[FEATURES])
         yield pa.record_batch({"edges": to_arrays(np.stack([_edges(column, n_bins) for column in sample.T]))})
 
+    # The sample's size is set by the bins, not by the table, so one task can sort it.
     sampled = rows.where(drawn_with_chance(F.col("id"), SAMPLED_ROWS_PER_BIN * n_bins / n_rows, seed))
     edges = sampled.select(FEATURES).repartition(1).mapInArrow(edges_of_sample, "edges array<double>")
     return to_matrix(edges.toArrow()["edges"])

@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while edges.count() > MAX_EDGES_PER_TASK:
         merges.append(materialize(_lowest_neighbors(edges, seed=len(merges))))
-        renamed = _renamed(materialize(_renamed(edges, "a", merges[-1])), "b", merges[-1])
+        half_renamed = materialize(_renamed(edges, "a", merges[-1]).distinct())
+        renamed = _renamed(half_renamed, "b", merges[-1])
         edges = materialize(renamed.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     labels = edges.coalesce(1).mapInArrow(_labelled, "a bigint, b bigint").toDF("node", "component")

@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and not _on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tabspark-"))
     return context.getCheckpointDir()
@@ -51,11 +51,14 @@ def task_count(spark: SparkSession, n_rows: int, *, min_rows: int, max_rows: int
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal the rows out to all cores before work that is heavy for its input size.
 
-    Spark sizes tasks by bytes, so it would leave such work on too few of them.
+    Spark sizes tasks by bytes, so it would leave such work on too few of them. A cluster may still be
+    growing, so there the configured number of shuffle partitions counts too.
     """
     spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
+    n_tasks = spark.sparkContext.defaultParallelism
+    if not _on_one_machine(spark):
+        n_tasks = max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n_tasks, *keys)
 
 
 def on_all_cores(scan: DataFrame, *keys: Column | str) -> DataFrame:
@@ -70,3 +73,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

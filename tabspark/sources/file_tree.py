@@ -13,7 +13,7 @@ from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,5 +109,7 @@ def find_csv_table(spark: SparkSession, root: str, keyword: str) -> str:
 
 
 def _open_root(root: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and path for an absolute path or a URI in Hadoop's spelling."""
-    return FileSystem.from_uri(root if root.startswith("/") else quote(re.sub(r"\As3a:", "s3:", root), safe=":/@"))
+    """The Arrow file system and path for a URI in Hadoop's spelling. A plain path is taken as a mounted one."""
+    if not re.match(r"[a-z][a-z0-9+.-]*:/", root):
+        return LocalFileSystem(), root
+    return FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", root), safe=":/@"))
