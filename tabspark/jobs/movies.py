@@ -105,7 +105,7 @@ def movie_sorted_export(spark: SparkSession, data_dir: str, output_dir: str | No
     order = [*ascending(F.col("release_year")), *descending(F.col("rating")), F.col(ID)]
     numbered = materialize(number_sorted(films, order))
     with Outputs(spark, "movie_sorted_export", output_dir) as out:
-        out.csv("sorted_movies", numbered.orderBy("place"))
+        out.csv("sorted_movies", numbered)
     return numbered
 
 

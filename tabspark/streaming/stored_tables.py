@@ -44,10 +44,13 @@ def read_latest(spark: SparkSession, path: str, schema: StructType, keys: Sequen
 
 
 def maintain_aggregate(aggregate: DataFrame, keys: Sequence[str], output_dir: str) -> DataFrame:
-    """Bring a stored streaming aggregate up to date, upserting changed keys, and return it.
+    """Bring a stored streaming aggregate up to date and return it.
 
-    There is no watermark: however late a row arrives, it updates its own key.
+    Each batch upserts the keys that it changed into ``changes``. A run that has caught up also
+    publishes ``current``, a plain table with one row per key. There is no watermark: however late a
+    row arrives, it updates its own key.
     """
-    path = f"{output_dir}/table"
-    catch_up(aggregate, partial(write_batch, path), f"{output_dir}/progress", "update")
-    return read_latest(aggregate.sparkSession, path, aggregate.schema, keys)
+    spark, changes, current = aggregate.sparkSession, f"{output_dir}/changes", f"{output_dir}/current"
+    catch_up(aggregate, partial(write_batch, changes), f"{output_dir}/progress", "update")
+    read_latest(spark, changes, aggregate.schema, keys).write.parquet(current, mode="overwrite")
+    return spark.read.schema(aggregate.schema).parquet(current)
