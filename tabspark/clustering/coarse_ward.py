@@ -34,9 +34,10 @@ def coarse_ward_cuts(df: DataFrame, id_col: str, ks: Sequence[int]) -> DataFrame
 
     The cuts are nested: each follows from the next finer one by the merge that raises the cost least.
     """
-    points, width = as_points(df, id_col), len(feature_names(df))
-    rows = points.withColumn("cell", F.expr(_cell_sql(_finest_width(points, width), width)))
-    mean = F.expr(f"array({', '.join(f'avg(point[{axis}])' for axis in range(width))}) AS point")
+    points, n_features = as_points(df, id_col), len(feature_names(df))
+    cell_width = double_sql(_finest_width(points, n_features))
+    rows = points.withColumn("cell", F.expr(_cell_sql(cell_width, n_features)))
+    mean = F.expr(f"array({', '.join(f'avg(point[{axis}])' for axis in range(n_features))}) AS point")
     cells = materialize(rows.groupBy("cell").agg(F.min("id").alias("id"), F.count("*").alias("size"), mean))
 
     table = collect_bounded(cells, MAX_CELLS, "grid cells").sort_by("id")
@@ -59,16 +60,21 @@ def _cell_cuts(cells: pa.Table, merges: pa.Table, ks: Sequence[int]) -> list[lis
     return np.column_stack([_numbered(levels[min(k, len(levels))]) for k in ks]).tolist()
 
 
-def _cell_sql(cell_width: float, width: int) -> str:
-    if not cell_width:
-        return "point"
-    return f"array({', '.join(f'rint(point[{axis}] / {double_sql(cell_width)}) + 0D' for axis in range(width))})"
+def _cell_sql(cell_width: str, n_features: int) -> str:
+    """SQL for a point's grid cell, given SQL for the cells' width. Adding 0 turns -0.0 into 0.0."""
+    steps = ", ".join(f"rint(point[{axis}] / {cell_width}) + 0D" for axis in range(n_features))
+    return f"if({cell_width} = 0, point, array({steps}))"
 
 
-def _finest_width(points: DataFrame, width: int) -> float:
-    counts = [f"approx_count_distinct(xxhash64({_cell_sql(each, width)}), 0.08)" for each in CELL_WIDTHS]
-    occupied = zip(CELL_WIDTHS, points.selectExpr(*counts).first())
-    return next((each for each, n_cells in occupied if n_cells <= WANTED_CELLS), CELL_WIDTHS[-1])
+def _finest_width(points: DataFrame, n_features: int) -> float:
+    """The smallest of ``CELL_WIDTHS`` whose occupied cells, counted by a sketch, are few enough."""
+    return (
+        points.select("point", F.explode(F.lit(CELL_WIDTHS)).alias("cell_width"))
+        .groupBy("cell_width")
+        .agg(F.expr(f"approx_count_distinct(xxhash64({_cell_sql('cell_width', n_features)})) AS n_cells"))
+        .selectExpr(f"coalesce(min(cell_width) FILTER (WHERE n_cells <= {WANTED_CELLS}), max(cell_width), 0D)")
+        .first()[0]
+    )
 
 
 def _numbered(labels: np.ndarray) -> np.ndarray:
@@ -95,17 +101,22 @@ def _levels(finest: np.ndarray, sizes: np.ndarray, means: np.ndarray) -> dict[in
 
 
 def _polished_levels(finest: np.ndarray, sizes: np.ndarray, means: np.ndarray) -> dict[int, np.ndarray]:
-    """Move cells to the group that serves them best over all cuts, which offsets the grid's coarseness."""
-    levels = _levels(finest, sizes, means)
+    """Move cells to the group that serves them best over all cuts, which offsets the grid's coarseness.
+
+    Moves can trade one cut against another, so the hierarchy whose worst cut lags least is kept.
+    """
+    hierarchies, costs = [], []
     for _ in range(MAX_POLISHING_STEPS):
+        hierarchies.append(_levels(finest, sizes, means))
+        costs.append([])
         _, delegates = np.unique(finest, return_index=True)
         relative_costs = np.zeros((len(sizes), len(delegates)))
-        for labels in levels.values():
+        for labels in hierarchies[-1].values():
             squares = squared_distances(means, _group_means(labels, sizes, means)[1])
-            cost = sizes @ squares[np.arange(len(sizes)), labels]
-            relative_costs += squares[:, labels[delegates]] / (cost or 1.0)
+            costs[-1].append(sizes @ squares[np.arange(len(sizes)), labels] or 1.0)
+            relative_costs += squares[:, labels[delegates]] / costs[-1][-1]
         moved = relative_costs.argmin(axis=1)
         if np.array_equal(moved, finest) or len(np.unique(moved)) < len(delegates):
             break
-        finest, levels = moved, _levels(moved, sizes, means)
-    return levels
+        finest = moved
+    return hierarchies[(costs / np.min(costs, axis=0)).max(axis=1).argmin()]

@@ -143,6 +143,7 @@ def _first_arrivals(left: list[tuple], right: list[tuple]) -> list[tuple]:
 
 
 def _cluster_sums(block: Block, runs: Sequence[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """Per run: each cluster's summed points, its size, and the inertia."""
     results = []
     for centres in runs:
         cluster, squares = _assign(block["points"], centres)

@@ -9,21 +9,23 @@ from statistics import fmean, pstdev
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tabspark.functions.numbers import all_finite
 from tabspark.functions.vectors import assemble, element_columns, named_elements
 from tabspark.jobs.datasets import DISTRICTS
 from tabspark.ml.linear import LinearRegression, fold_errors, fold_moments
 from tabspark.ml.scaling import Assembler, PolynomialTerms, StandardScaler
 from tabspark.ml.stage import fit_pipeline
 from tabspark.operators.charts import density_curve, histogram, scatter_grid, shared_limits
-from tabspark.operators.columns import attach_columns, numeric_columns, stack_results
+from tabspark.operators.columns import numeric_columns, stack_results
 from tabspark.operators.correlation import correlation_matrix
 from tabspark.operators.metrics import regression_metrics, with_residuals
-from tabspark.operators.sampling import with_folds, with_test_flag
+from tabspark.operators.sampling import held_out_condition, with_folds, with_test_flag
 from tabspark.operators.summaries import describe
 from tabspark.plans.bounded import figures_of, local_frame, with_figures
-from tabspark.plans.workspace import concurrently
+from tabspark.plans.workspace import concurrently, materialize
 from tabspark.sources.models import load_model
 from tabspark.sources.outputs import Outputs
+from tabspark.sources.tables import require_columns
 
 ID, FEATURES, TARGET = DISTRICTS.id_col, DISTRICTS.features, DISTRICTS.label
 MEASURES = [*FEATURES, TARGET]
@@ -65,25 +67,25 @@ def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def income_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the test districts' house values from median income alone. Reports the error."""
     train, test = DISTRICTS.split(spark, data_dir)
-    scored = _predictions(_income_model(train), test)
+    scored = _predictions(_income_model(train), test, "med_inc")
     with Outputs(spark, "income_regression", output_dir) as out:
         out.report(**figures_of(regression_metrics(scored).select("mse", "r2")))
-    return scored.select(ID, "med_inc", "actual", "predicted")
+    return scored
 
 
 def house_value_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Named coefficients and test errors of a one-feature and a five-feature linear model."""
     train, test = DISTRICTS.split(spark, data_dir)
     single, multi = concurrently(spark, [partial(_income_model, train), partial(_scaled_model, train, FIVE_FEATURES)])
-    rows = []
+    rows, scored = [], {}
     for name, model in {"single": single, "multi": multi}.items():
-        errors = regression_metrics(_predictions(model, test)).select("mse", "r2").first()
+        scored[name] = _predictions(model, test)
+        errors = regression_metrics(scored[name]).select("mse", "r2").first()
         rows += [(name, *term, *errors) for term in model.stages[-1].terms()]
 
-    scored = _predictions(multi, test).select(ID, "actual", "predicted")
-    low, high = shared_limits(scored, ["actual", "predicted"])
+    low, high = shared_limits(scored["multi"], ["actual", "predicted"])
     with Outputs(spark, "house_value_model_comparison", output_dir) as out:
-        out.csv("actual_vs_predicted", with_figures(scored, axis_low=low, axis_high=high))
+        out.csv("actual_vs_predicted", with_figures(scored["multi"], axis_low=low, axis_high=high))
     return local_frame(spark, rows, "model string, term string, coefficient double, mse double, r2 double")
 
 
@@ -102,18 +104,18 @@ def house_value_study(spark: SparkSession, data_dir: str, output_dir: str | None
             lambda: fit_pipeline(train, scaling, PolynomialTerms(degree=2), LinearRegression(TARGET)),
         ],
     )
-    residuals, fold_rmse = with_residuals(_predictions(linear, test)), fold_errors(folds)
+    models = {"linear": linear, "ridge": ridge, "polynomial": polynomial}
+    scored = {name: _predictions(model, test) for name, model in models.items()}
+    residuals, fold_rmse = with_residuals(scored["linear"]), fold_errors(folds)
     with Outputs(spark, "house_value_study", output_dir) as out:
         out.report(fold_rmse=fold_rmse, mean_fold_rmse=fmean(fold_rmse.values()))
-        out.text("summary_statistics", summary)
+        out.text("summary_statistics", summary.orderBy("column_name"))
         out.csv("correlations", correlations)
-        out.csv("actual_vs_predicted", residuals.select(ID, "actual", "predicted"))
+        out.csv("actual_vs_predicted", scored["linear"])
         out.csv("residual_histogram", histogram(residuals, "residual", N_BINS))
         out.csv("residual_density", density_curve(residuals, "residual", n_bins=N_BINS))
         out.model("model", linear)
 
-    models = {"linear": linear, "ridge": ridge, "polynomial": polynomial}
-    scored = {name: _predictions(model, test).select("actual", "predicted") for name, model in models.items()}
     n_train = sum(fold.n_rows for fold in folds.values())
     errors = regression_metrics(stack_results(scored, "model"), by=["model"])
     return errors.selectExpr("model", f"{n_train}L AS n_train", "n_rows AS n_test", "rmse", "mae", "r2")
@@ -142,13 +144,15 @@ def saved_model_scoring(
 
     Without ``model_path``, the linear model is fitted and saved among the outputs first.
     """
-    train, _ = DISTRICTS.split(spark, data_dir)
+    districts = DISTRICTS.read(spark, data_dir)
+    require_columns(districts, MEASURES)
+    complete = all_finite(MEASURES)
+    in_training = complete & ~held_out_condition(districts.where(complete), ID, DISTRICTS.test_share)
     if model_path is None:
         with Outputs(spark, "saved_model_scoring", output_dir) as out:
-            out.model("model", _scaled_model(train, FEATURES))
+            out.model("model", _scaled_model(districts.where(in_training), FEATURES))
         model_path = out.path("model")
-    scored = load_model(spark, model_path).transform(DISTRICTS.read(spark, data_dir)).select(ID, "predicted")
-    return attach_columns(scored, train.selectExpr(ID, "true AS in_training"), ID).fillna({"in_training": False})
+    return load_model(spark, model_path).transform(districts).select(ID, "predicted", in_training.alias("in_training"))
 
 
 def regression_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,8 +183,9 @@ def _scaled_model(train: DataFrame, features: list[str], alpha: float = 0.0) ->
     return fit_pipeline(train, StandardScaler(features), LinearRegression(TARGET, alpha))
 
 
-def _predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).withColumnRenamed(TARGET, "actual")
+def _predictions(model: PipelineModel, rows: DataFrame, *keep: str) -> DataFrame:
+    """The rows' ``actual`` and ``predicted`` values, stored so that later steps do not scan the table again."""
+    return materialize(model.transform(rows).selectExpr(ID, *keep, f"{TARGET} AS actual", "predicted"))
 
 
 def _test_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

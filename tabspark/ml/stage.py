@@ -98,6 +98,8 @@ def fit_pipeline(df: DataFrame, *stages: Estimator | Transformer) -> PipelineMod
 
 
 class _StageWriter(MLWriter):
+    """Writes trees and nested stages to subfolders, and names those folders in the metadata."""
+
     def __init__(self, stage: FittedStage) -> None:
         super().__init__()
         self._stage = stage
@@ -120,6 +122,8 @@ class _StageWriter(MLWriter):
 
 
 class _StageReader(MLReader):
+    """Rebuilds a stage from what ``_StageWriter`` saved."""
+
     def __init__(self, stage_type: type[FittedStage]) -> None:
         super().__init__()
         self._stage_type = stage_type

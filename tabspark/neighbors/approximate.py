@@ -123,6 +123,7 @@ def _needed_probes(points: DataFrame, n_points: int, centres: np.ndarray, k: int
 
 
 def _host(residents: pa.Table, k: int) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """Search a task's cells one by one, keeping each visitor's best so far; only those are measured exactly."""
     residents = residents.sort_by([("cell", "ascending"), ("id", "ascending")])
     ids, points, own_cells = to_vector(residents["id"]), to_matrix(residents["point"]), to_vector(residents["cell"])
 

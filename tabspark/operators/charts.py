@@ -122,6 +122,8 @@ def _equal_edges(low: float, high: float, n_bins: int, padding: Fraction) -> lis
 
 
 def _bin_number(value: str, edges: Sequence[float]) -> Column:
+    """The value's bin, by comparing it with the edges themselves, which no rounding can contradict."""
+
     def bisection(first: int, last: int) -> str:
         if first == last:
             return str(first)

@@ -77,6 +77,7 @@ def _complete_moments(values: np.ndarray) -> np.ndarray:
 
 
 def _gappy_moments(values: np.ndarray) -> np.ndarray:
+    """Rows with gaps count for different pairs, so each partner column is worked out on its own."""
     moments = _no_moments(values.shape[1])
     finite = np.isfinite(values)
     filled = np.where(finite, values, 0.0)

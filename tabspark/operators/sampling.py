@@ -33,26 +33,30 @@ def sample_rows(df: DataFrame, id_col: str, n: int, seed: int = DEFAULT_SEED) ->
     return with_place(drawn, order, output="draw_no").drop("_digest")
 
 
-def with_test_flag(
+def held_out_condition(
     df: DataFrame, id_col: str, test_share: float, *, stratify: str | None = None, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Add ``is_test``, true for exactly ``test_share`` of the rows (of each class), rounded up.
+) -> Column:
+    """A condition that holds for exactly ``test_share`` of the rows (of each class), rounded up.
 
-    The last test row's digest is found by counting, so the rows themselves are never sorted or
-    shuffled and the flag is a plain comparison.
+    The last test row's digest is found by counting, so the rows are never sorted or shuffled and the
+    condition is a plain comparison. Raises ``TooLargeError`` above ``MAX_INLINE_CLASSES`` classes.
     """
-    share = Fraction(test_share).limit_denominator(10**6)
-    if not 0 < share < 1:
-        raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
     digest = seeded_digest(named(id_col), seed)
     stratum = named(stratify) if stratify else F.lit(0)
+    return digest <= _per_stratum(stratum, _last_test_digests(df, digest, stratum, _exact_share(test_share)))
+
+
+def with_test_flag(
+    df: DataFrame, id_col: str, test_share: float, *, stratify: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add ``held_out_condition`` as ``is_test``. With very many classes the rows are ranked instead."""
     try:
-        cutoffs = _last_test_digests(df, digest, stratum, share)
+        return df.withColumn("is_test", held_out_condition(df, id_col, test_share, stratify=stratify, seed=seed))
     except TooLargeError:
-        ranked = row_numbers(df, [digest], by=[stratify], output="_rank")
+        share = _exact_share(test_share)
+        ranked = row_numbers(df, [seeded_digest(named(id_col), seed)], by=[stratify], output="_rank")
         flag = F.expr(f"(_rank - 1) * {share.denominator} < _rank_total * {share.numerator}")
         return ranked.withColumn("is_test", flag).drop("_rank", "_rank_total")
-    return df.withColumn("is_test", digest <= _per_stratum(stratum, cutoffs))
 
 
 def train_test_split(
@@ -80,6 +84,13 @@ def with_folds(
     return ranked.withColumn(output, fold).drop("_rank", "_rank_total")
 
 
+def _exact_share(test_share: float) -> Fraction:
+    """The share as the fraction it was meant to be, so that a fifth of 15 rows is never rounded up to 4."""
+    if not 0 < test_share < 1:
+        raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
+    return Fraction(test_share).limit_denominator(10**6)
+
+
 def _last_test_digests(df: DataFrame, digest: Column, stratum: Column, share: Fraction) -> dict[object, str]:
     """Radix selection: each pass counts digests by their next digits and keeps one bucket per stratum."""
     rows = df.select(stratum.alias("stratum"), digest.alias("digest"))

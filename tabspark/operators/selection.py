@@ -21,6 +21,29 @@ def univariate_scores(
     ``variance_keep`` marks variances above ``min_variance``. ``place`` ranks by F, undefined last
     and ties by name, and ``kbest_keep`` marks the first ``k_best`` places.
     """
+    scores = for_every_name(_sums_of_squares(df, features, label), features, "feature").selectExpr(
+        "feature",
+        "(inside + across) / n_rows AS variance",
+        "try_divide(try_divide(across, n_classes - 1), try_divide(inside, n_rows - n_classes)) AS f_score",
+    )
+    ranked = with_place(with_max_normalized(scores, "f_score", "f_norm"), [F.desc_nulls_last("f_score"), "feature"])
+    varies = F.coalesce(F.col("variance") > min_variance, F.lit(False))
+    return ranked.withColumns({"variance_keep": varies, "kbest_keep": F.col("place") <= k_best})
+
+
+def combined_ranking(scores: DataFrame, importances: DataFrame) -> DataFrame:
+    """Rank features by the mean of their normalized F score and normalized model ``importance``."""
+    both = scores.drop("place").join(importances.select("feature", "importance"), "feature")
+    combined = with_max_normalized(both, "importance", "importance_norm").withColumn(
+        "combined_score", F.expr("(f_norm + importance_norm) / 2")
+    )
+    measures = ["variance", "variance_keep", "f_score", "kbest_keep", "importance", "f_norm", "importance_norm"]
+    summary = combined.select("feature", *measures, "combined_score")
+    return with_place(summary, [F.desc_nulls_last("combined_score"), "feature"])
+
+
+def _sums_of_squares(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Per feature, the squared deviations ``inside`` and ``across`` the classes, from one scan."""
     per_class = (
         finite_values(df.where(named(label).isNotNull()), features, keep=[label])
         .groupBy(F.col("column_name").alias("feature"), named(label))
@@ -34,7 +57,7 @@ def univariate_scores(
     feature = Window.partitionBy("feature")
     shifted = per_class.withColumn("shift", F.col("mean") - F.min("mean").over(feature))
     centre = F.sum(F.expr("n * shift")).over(feature) / F.sum("n").over(feature)
-    sums = (
+    return (
         shifted.withColumn("deviation", F.col("shift") - centre)
         .groupBy("feature")
         .agg(
@@ -44,22 +67,3 @@ def univariate_scores(
             F.expr("sum(n * deviation * deviation) AS across"),
         )
     )
-    scores = for_every_name(sums, features, "feature").selectExpr(
-        "feature",
-        "(inside + across) / n_rows AS variance",
-        "try_divide(try_divide(across, n_classes - 1), try_divide(inside, n_rows - n_classes)) AS f_score",
-    )
-    ranked = with_place(with_max_normalized(scores, "f_score", "f_norm"), [F.desc_nulls_last("f_score"), "feature"])
-    varies = F.coalesce(F.col("variance") > min_variance, F.lit(False))
-    return ranked.withColumns({"variance_keep": varies, "kbest_keep": F.col("place") <= k_best})
-
-
-def combined_ranking(scores: DataFrame, importances: DataFrame) -> DataFrame:
-    """Rank features by the mean of their normalized F score and normalized model ``importance``."""
-    both = scores.drop("place").join(importances.select("feature", "importance"), "feature")
-    combined = with_max_normalized(both, "importance", "importance_norm").withColumn(
-        "combined_score", F.expr("(f_norm + importance_norm) / 2")
-    )
-    measures = ["variance", "variance_keep", "f_score", "kbest_keep", "importance", "f_norm", "importance_norm"]
-    summary = combined.select("feature", *measures, "combined_score")
-    return with_place(summary, [F.desc_nulls_last("combined_score"), "feature"])

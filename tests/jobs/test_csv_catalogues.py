@@ -3,6 +3,7 @@ import pytest
 from tabspark.jobs import movies, passengers
 from tests.support import assert_rows, to_pandas, written_csv, written_report
 
+# Made up for the tests, with values that are wrong on purpose.
 CATALOGUE = '''movie_id,NAME,Genres,Year,avg_vote,box office
 1,"Dust, Again","Drama| Comedy",1994.0,8,"1,000"
 2,1917,Drama,1999,6,2000
