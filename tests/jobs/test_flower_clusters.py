@@ -82,6 +82,8 @@ def test_dbscan(spark, data, tmp_path):
     assert np.array_equal(result.cluster, clusters)
     assert np.array_equal(result.is_core, core)
     assert written_csv(tmp_path / "k_distances").k_distance.is_monotonic_increasing
+    assert_rows(spark.read.parquet(str(tmp_path / "model/settings")), [(0.6, 5)])
+    assert load_model(spark, str(tmp_path / "model/scaling")).columns == FLOWERS.features
     reported = written_report(tmp_path)["without_noise"]
     if clusters.max() > 0:
         exact = brute.silhouettes(data.points[clusters >= 0], clusters[clusters >= 0]).mean()
