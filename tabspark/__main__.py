@@ -6,18 +6,21 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tabspark.jobs.catalog import all_jobs
 from tabspark.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the chosen job and write its result as Parquet to ``<output>/result``."""
-    options = vars(_parser().parse_args(arguments))
-    job, source, output_dir = all_jobs()[options.pop("job")], options.pop("input"), options.pop("output")
+    jobs = jobs or all_jobs()
+    options = vars(_parser(jobs).parse_args(arguments))
+    job, source, output_dir = jobs[options.pop("job")], options.pop("input"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabspark").setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
@@ -27,10 +30,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark.read.parquet(f"{output_dir}/result").show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabspark", description="Tabular analytics and machine learning on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         source = list(inspect.signature(job).parameters)[1]
@@ -48,7 +51,7 @@ def _add_job_settings(command: argparse.ArgumentParser, job: Callable[..., DataF
         if parameter.kind is parameter.KEYWORD_ONLY and (required or not callable(parameter.default)):
             command.add_argument(
                 f"--{name.replace('_', '-')}",
-                type=str if name.endswith("_path") else json.loads,
+                type=str if name.endswith(("_path", "_dir")) else json.loads,
                 required=required,
                 default=argparse.SUPPRESS,
                 help=None if required else f"default: {json.dumps(parameter.default)}",

@@ -54,7 +54,7 @@ def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop redundant edges before any shuffle by turning each batch into stars."""
     for batch in batches:
         a, b = to_vector(batch["a"]), to_vector(batch["b"])
-        nodes, centres = _stars(a, b)
+        nodes, centres = stars(a, b)
         needed = (nodes != centres) | np.isin(nodes, a[a == b])
         yield pa.record_batch({"a": nodes[needed], "b": centres[needed]})
 
@@ -63,11 +63,11 @@ def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = list(batches)
     if held:
         graph = pa.Table.from_batches(held)
-        nodes, centres = _stars(to_vector(graph["a"]), to_vector(graph["b"]))
+        nodes, centres = stars(to_vector(graph["a"]), to_vector(graph["b"]))
         yield pa.record_batch({"a": nodes, "b": centres})
 
 
-def _stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of these edges, and for each the smallest node that they connect it to."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     left, right = ends[: len(a)], ends[len(a) :]

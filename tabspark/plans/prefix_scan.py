@@ -1,4 +1,4 @@
-"""Running sums and row numbers over groups of any size.
+"""Running sums, row numbers and neighbouring rows over groups of any size.
 
 A plain window sorts each group in one task. Here the sort key is cut into ranges of similar size,
 each range is summed by its own window, and only the groups that straddle a cut need a correction.
@@ -51,7 +51,7 @@ def running_sums(
         _struct([*map(named, by), *order]).alias("_key"),
         *[F.coalesce(amount, F.lit(0)).alias(f"_{name}") for name, amount in sums.items()],
     )
-    cuts = _range_cuts(keyed)
+    cuts = _range_cuts(keyed, MIN_ROWS_PER_RANGE, MAX_ROWS_PER_RANGE)
     ranged = keyed.withColumn("_range", _range_number(keyed, cuts))
 
     piece = Window.partitionBy("_range", "_group")
@@ -73,14 +73,43 @@ def row_numbers(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (),
     return running_sums(df, order, {output: F.lit(1)}, by)
 
 
+def with_neighbors(
+    df: DataFrame, order: Sequence[Column], value: Column, offsets: Mapping[str, int], rows_per_range: int
+) -> DataFrame:
+    """``lead`` and ``lag`` over a whole table: add, for each entry of ``offsets``, the value so many rows on.
+
+    The few rows at each end of a range are also sent to the ranges beside it, so the table is shuffled
+    once and the result does not depend on the cuts. Beyond the ends of the table the value is null.
+    """
+    reach = max(map(abs, offsets.values()))
+    keyed = df.select("*", _struct(order).alias("_key"))
+    cuts = _range_cuts(keyed, max(rows_per_range // 16, 1), rows_per_range)
+    ranged = keyed.withColumn("_range", _range_number(keyed, cuts))
+
+    own = Window.partitionBy("_range")
+    place = F.row_number().over(own.orderBy("_key"))
+    depth = F.least(place, F.count("*").over(own) + 1 - place)
+    ends = ranged.select("_key", "_range", depth.alias("depth")).where(F.col("depth") <= reach)
+    nearby = F.collect_set("_range").over(Window.orderBy("_key").rowsBetween(-reach, reach))
+    visits = ends.select("_key", nearby.alias("tasks")).groupBy("_key")
+    visits = visits.agg(F.array_distinct(F.flatten(F.collect_list("tasks"))).alias("_tasks"))
+
+    dealt = ranged.join(F.broadcast(visits), "_key", "left")
+    dealt = dealt.withColumn("_task", F.explode(F.coalesce("_tasks", F.array("_range"))))
+    in_task = Window.partitionBy("_task").orderBy("_key")
+    shifted = {name: F.lead(value, offset).over(in_task) for name, offset in offsets.items()}
+    found = dealt.repartitionById(len(cuts) + 1, "_task").withColumns(shifted)
+    return found.where("_task = _range").select(*map(named, df.columns), *offsets)
+
+
 def _struct(fields: Sequence[Column]) -> Column:
     return F.struct(*[field.alias(f"k{position}") for position, field in enumerate(fields)])
 
 
-def _range_cuts(keyed: DataFrame) -> list[str]:
+def _range_cuts(keyed: DataFrame, min_rows: int, max_rows: int) -> list[str]:
     """Rising keys, as JSON, that cut the table into ranges of similar size."""
     n_rows = keyed.count()
-    n_ranges = task_count(keyed.sparkSession, n_rows, min_rows=MIN_ROWS_PER_RANGE, max_rows=MAX_ROWS_PER_RANGE)
+    n_ranges = task_count(keyed.sparkSession, n_rows, min_rows=min_rows, max_rows=max_rows)
     n_ranges = min(n_ranges, MAX_RANGES)
     if n_ranges == 1:
         return []

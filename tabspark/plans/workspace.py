@@ -48,17 +48,23 @@ def task_count(spark: SparkSession, n_rows: int, *, min_rows: int, max_rows: int
     return max(1, worthwhile, math.ceil(n_rows / max_rows))
 
 
+def full_width(spark: SparkSession) -> int:
+    """Enough tasks for all cores. A cluster may still be growing, so there the shuffle partitions count too."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return n_cores if _on_one_machine(spark) else max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def tasks_like_scan(scan: DataFrame) -> int:
+    """A task count that uses all cores and keeps tasks as small after a shuffle as they were in the file scan."""
+    return max(full_width(scan.sparkSession), scan.rdd.getNumPartitions())
+
+
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal the rows out to all cores before work that is heavy for its input size.
 
-    Spark sizes tasks by bytes, so it would leave such work on too few of them. A cluster may still be
-    growing, so there the configured number of shuffle partitions counts too.
+    Spark sizes tasks by bytes, so it would leave such work on too few of them.
     """
-    spark = df.sparkSession
-    n_tasks = spark.sparkContext.defaultParallelism
-    if not _on_one_machine(spark):
-        n_tasks = max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n_tasks, *keys)
+    return df.repartition(full_width(df.sparkSession), *keys)
 
 
 def on_all_cores(scan: DataFrame, *keys: Column | str) -> DataFrame:
@@ -76,4 +82,4 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
 
 def _on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
