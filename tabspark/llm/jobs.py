@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from tabspark.llm import quality
 from tabspark.llm.byte_bpe import ByteBpe
+from tabspark.llm.jaccard_join import SHINGLE_WORDS, THRESHOLD, jaccard_classes
+from tabspark.llm.language_id import MAX_EXAMPLES_PER_LANGUAGE, LanguageModel
 from tabspark.llm.packing import CAPACITY, assemble_sequences, cut_pieces, ids_crc32, pack_pieces
+from tabspark.llm.page_differencing import extract_main_text
 from tabspark.llm.substring_dedup import remove_repeated_passages
 from tabspark.llm.texts import map_values
 from tabspark.llm.token_files import read_token_files, write_token_files
 from tabspark.llm.tokens import LibraryEncoder, tokenizer_file
+from tabspark.llm.toxicity import MAX_EXAMPLES_PER_GRADE, SeverityModel
 from tabspark.plans.workspace import fresh_folder, on_all_cores
 from tabspark.sources.tables import read_table
 
@@ -20,6 +24,37 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 STORAGE_VOCABULARY = "word_bpe_49k.json"
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: its main text, without the template that it shares with the pages beside it."""
+    return extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def language_predictions(
+    spark: SparkSession, data_dir: str, *, max_examples_per_language: int = MAX_EXAMPLES_PER_LANGUAGE
+) -> DataFrame:
+    """Per document: its predicted language. A third of the documents is held out from learning, to check on."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = LanguageModel.fit(read_table(spark, data_dir, "documents").where(~held_out), max_examples_per_language)
+    predicted = model.transform(_texts(spark, data_dir))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, *, max_examples_per_grade: int = MAX_EXAMPLES_PER_GRADE
+) -> DataFrame:
+    """Per document: its expected severity under a model learned from ``labels``, and whether it is toxic."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scored = SeverityModel.fit(docs, labels, "toxic", max_examples_per_grade).transform(_texts(spark, data_dir))
+    return scored.select("doc_id", "toxic", "severity", "grade", "grade_probabilities")
+
+
+def near_duplicate_classes(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Per document: the class of near duplicates that it belongs to, and its number of links."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"), shingle_words, threshold)
+
+
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, those in 50-word passages of earlier documents, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
