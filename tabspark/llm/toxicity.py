@@ -22,7 +22,8 @@ from tabspark.plans.batches import to_arrays, to_vector
 
 MAX_EXAMPLES_PER_GRADE = 4000
 MAX_FEATURES = 2**14
-MIN_Z_SCORE = 3.0
+# A word is used from the first of these z-scores on, and trusted fully from the second.
+MIN_Z_SCORE, SURE_Z_SCORE = 3.0, 7.0
 PENALTY = 0.01
 MAX_PASSES = 40
 # Counts are set against a text's length plus this many words, so that one word cannot decide a short text.
@@ -59,7 +60,8 @@ class SeverityModel:
         chosen = examples.best_features(lambda occurrences: _trend_scores(occurrences, counts), MAX_FEATURES)
         vocabulary, merits = to_vector(chosen["feature"]), to_vector(chosen["merit"])
         # A weight is penalised less the clearer the evidence for its word is, as in the adaptive lasso.
-        scales = (merits / merits.max(initial=1.0)) ** 2
+        evidence = np.minimum(merits, SURE_Z_SCORE)
+        scales = (evidence / evidence.max(initial=1.0)) ** 3
         balance, n_features = counts.mean() / counts, len(vocabulary)
 
         def loss(parameters: np.ndarray, rows: SparseRows, labels: np.ndarray) -> tuple[float, np.ndarray]:
