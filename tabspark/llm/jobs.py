@@ -59,7 +59,7 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, those in 50-word passages of earlier documents, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     kept_words = r"trim(regexp_replace(coalesce(text, ''), r'\s{2,}|[\x09-\x0D]', ' '))"
-    return cleaned.selectExpr("doc_id", "n_words", "n_removed", f"sha2({kept_words}, 256) AS kept_sha256", "removed_spans")
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", f"sha2({kept_words}, 256) AS kept_sha256")
 
 
 def packing_layout(
