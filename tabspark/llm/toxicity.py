@@ -57,7 +57,7 @@ class SeverityModel:
         if len(grades) < 2:
             return cls(grades, np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
 
-        chosen = examples.best_features(lambda occurrences: _trend_scores(occurrences, counts), MAX_FEATURES)
+        chosen = examples.best_features(lambda occurrences: _z_scores(occurrences, counts), MAX_FEATURES)
         vocabulary, merits = to_vector(chosen["feature"]), to_vector(chosen["merit"])
         # A weight is penalised less the clearer the evidence for its word is, as in the adaptive lasso.
         evidence = np.minimum(merits, SURE_Z_SCORE)
@@ -124,11 +124,13 @@ def _word_rates(texts: pa.Array) -> SparseRows:
     return replace(counts, values=np.sqrt(counts.values) * counts.per_entry(scale))
 
 
-def _trend_scores(occurrences: DataFrame, counts: np.ndarray) -> DataFrame:
-    """By how many standard errors the mean grade of the documents with a feature lies above that of all."""
-    n_all, ranks = int(counts.sum()), np.arange(len(counts))
-    mean = float(counts @ ranks / n_all)
-    variance = float(counts @ (ranks - mean) ** 2 / n_all)
-    n_docs, excess = F.sum("n_docs"), F.sum(F.col("n_docs") * (F.col("label") - mean))
-    merit = excess / F.sqrt(variance * (n_docs * (1 - n_docs / n_all) + 1))
-    return occurrences.groupBy("feature").agg(merit.alias("merit")).where(F.col("merit") >= MIN_Z_SCORE)
+def _z_scores(occurrences: DataFrame, counts: np.ndarray) -> DataFrame:
+    """By how many standard errors a feature's documents lie too often above a threshold, at its clearest one."""
+    n_all, n_docs = int(counts.sum()), F.sum("n_docs")
+    scores = [
+        F.sum(F.col("n_docs") * ((F.col("label") > threshold).cast("int") - share))
+        / F.sqrt(share * (1 - share) * (n_docs * (1 - n_docs / n_all) + 1))
+        for threshold, share in enumerate((1 - np.cumsum(counts[:-1]) / n_all).tolist())
+    ]
+    rated = occurrences.groupBy("feature").agg(F.array_max(F.array(*scores)).alias("merit"))
+    return rated.where(F.col("merit") >= MIN_Z_SCORE)
