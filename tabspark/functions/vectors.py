@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tabspark.functions.sql_text import double_sql, quoted
 
 FEATURES = "features"
 NAMES_KEY = "feature_names"
+CATEGORIES_KEY = "categories"
 
 
 def vector_of(names: Sequence[str]) -> Column:
@@ -37,6 +39,21 @@ def feature_names(df: DataFrame, vector: str = FEATURES) -> list[str]:
     return list(metadata[NAMES_KEY])
 
 
+def with_coded_categories(df: DataFrame, categories: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Record that the last elements of ``features`` are positions in these lists of categories, or -1."""
+    return df.withMetadata(FEATURES, df.schema[FEATURES].metadata | {CATEGORIES_KEY: json.dumps(categories)})
+
+
+def coded_categories(df: DataFrame) -> dict[str, list[str]]:
+    """The categories behind each element of ``features`` that is a category code."""
+    return json.loads(df.schema[FEATURES].metadata.get(CATEGORIES_KEY, "{}"))
+
+
+def text_array(texts: Sequence[str]) -> Column:
+    """A constant array of texts, handed to Spark in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def element_columns(names: Sequence[str], vector: str = FEATURES) -> list[Column]:
     """The leading elements of a vector column as separate columns called ``names``."""
     return [F.expr(f"{quoted(vector)}[{position}] AS {quoted(name)}") for position, name in enumerate(names)]
@@ -51,5 +68,5 @@ def named_elements(df: DataFrame, keep: Sequence[str], vector: str = FEATURES) -
     """One row per element of a vector column: ``keep``, then ``position``, ``feature`` and ``amount``."""
     kept = [quoted(name) for name in keep]
     elements = df.selectExpr(*kept, f"posexplode_outer({quoted(vector)}) AS (position, amount)")
-    name = F.lit(feature_names(df, vector))[F.col("position")]
+    name = text_array(feature_names(df, vector))[F.col("position")]
     return elements.select(*kept, "position", name.alias("feature"), "amount")

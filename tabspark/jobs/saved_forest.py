@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabspark.explain.permutation import ensemble_permutation_importance
-from tabspark.explain.shapley import background_rows, share_rows, share_summary
+from tabspark.explain.shapley import background_rows, share_bands, share_rows, share_summary, shares_beside_values
 from tabspark.explain.tree_shapley import tree_shapley
-from tabspark.functions.vectors import assemble
+from tabspark.functions.vectors import FEATURES, assemble
 from tabspark.jobs.datasets import BIOPSIES
 from tabspark.ml.trees.leaf_table import LeafEnsemble
 from tabspark.operators.curves import curve_areas, threshold_counts
@@ -54,6 +54,14 @@ def shapley_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return share_summary(_explanation(spark, data_dir))
 
 
+def shapley_value_bands(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whether high or low values of each feature raise the score: its Shapley shares per tenth of its values."""
+    shares = shares_beside_values(materialize(_explanation(spark, data_dir).select(ID, FEATURES, "shares")), ID)
+    with Outputs(spark, "shapley_value_bands", output_dir) as out:
+        out.table("values_and_shares", shares)
+    return share_bands(shares)
+
+
 def _ensemble(spark: SparkSession, data_dir: str) -> LeafEnsemble:
     return LeafEnsemble(read_table(spark, data_dir, "forest_leaves"), BIOPSIES.features)
 

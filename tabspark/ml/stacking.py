@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,11 +14,15 @@ from tabspark.functions.sql_text import quoted
 from tabspark.functions.vectors import FEATURES, element_columns, with_vector
 from tabspark.ml.logistic import LogisticModel, LogisticRegression
 from tabspark.ml.stage import FOLD, NO_FOLD, BinaryModel, FittedStage, Learner, Scorer
+from tabspark.ml.trees.boosting import GradientBoosting, fit_boosters
+from tabspark.ml.trees.forest import RandomForest, fit_forests
 from tabspark.ml.validation import fit_per_fold, score_out_of_fold
 from tabspark.operators.sampling import with_folds
 from tabspark.plans.batches import map_vectors
 from tabspark.plans.workspace import concurrently, materialize
 
+_SHARED_FITS = {RandomForest: fit_forests, GradientBoosting: fit_boosters}
+
 
 @dataclass(eq=False)
 class Stacking(Learner):
@@ -32,7 +36,7 @@ class Stacking(Learner):
     def out_of_fold(self, df: DataFrame) -> DataFrame:
         """Per row: its ``fold``, each base's out-of-fold ``p_<name>`` and the combined ``p_stacked``."""
         folded = self._folded(df)
-        scored, combiner = self._fit_combiner(folded, self._fit_bases(folded, range(self.n_folds)))
+        scored, combiner = self._fit_combiner(folded, self._fit_bases(folded, range(self.n_folds), [])[0])
         return combiner.transform(scored).select(
             quoted(self.id_col),
             quoted(self.label_col),
@@ -41,19 +45,27 @@ class Stacking(Learner):
             F.col("probability").alias("p_stacked"),
         )
 
-    def _fit(self, df: DataFrame) -> StackedModel:
+    def fit_beside(self, df: DataFrame, others: Mapping[str, Learner]) -> tuple[StackedModel, dict[str, BinaryModel]]:
+        """Fit the stack and, on all rows, further learners that share its binned rows and passes."""
         folded = self._folded(df)
-        *per_fold, on_all_rows = self._fit_bases(folded, [*range(self.n_folds), NO_FOLD])
-        return StackedModel(on_all_rows, self._fit_combiner(folded, per_fold)[1])
+        held_out = [*range(self.n_folds), NO_FOLD]
+        (*per_fold, on_all_rows), beside = self._fit_bases(folded, held_out, list(others.values()))
+        return StackedModel(on_all_rows, self._fit_combiner(folded, per_fold)[1]), dict(zip(others, beside))
+
+    def _fit(self, df: DataFrame) -> StackedModel:
+        return self.fit_beside(df, {})[0]
 
     def _folded(self, df: DataFrame) -> DataFrame:
         rows = df.select(quoted(self.id_col), quoted(self.label_col), FEATURES)
         return materialize(with_folds(rows, self.id_col, self.n_folds, stratify=self.label_col))
 
-    def _fit_bases(self, folded: DataFrame, held_out: Sequence[int]) -> list[BaseProbabilities]:
-        fits = [partial(fit_per_fold, base, folded, held_out) for base in self.bases.values()]
-        per_base = concurrently(folded.sparkSession, fits)
-        return [BaseProbabilities(list(self.bases), list(models)) for models in zip(*per_base)]
+    def _fit_bases(
+        self, folded: DataFrame, held_out: Sequence[int], others: Sequence[Learner]
+    ) -> tuple[list[BaseProbabilities], list[BinaryModel]]:
+        wanted = [(base, held_out) for base in self.bases.values()] + [(other, [NO_FOLD]) for other in others]
+        models = _fit_sharing(folded, wanted)
+        per_fold = [[models[base, fold] for base in self.bases.values()] for fold in held_out]
+        return [BaseProbabilities(list(self.bases), each) for each in per_fold], [models[other, NO_FOLD] for other in others]
 
     def _fit_combiner(self, folded: DataFrame, per_fold: list[BaseProbabilities]) -> tuple[DataFrame, LogisticModel]:
         scored = materialize(score_out_of_fold(per_fold, folded, range(self.n_folds)))
@@ -86,3 +98,23 @@ class StackedModel(BinaryModel):
     def scorer(self) -> Scorer:
         score_bases, combine = self.bases.scorer(), self.combiner.scorer()
         return lambda matrix: combine(score_bases(matrix))
+
+
+def _fit_sharing(
+    folded: DataFrame, wanted: Sequence[tuple[Learner, Sequence[int]]]
+) -> dict[tuple[Learner, int], BinaryModel]:
+    """Fit learners without each of their folds. Forests, or boosters, that bin alike are fitted in one call."""
+    groups: dict[object, list[tuple[Learner, int]]] = {}
+    for learner, folds in wanted:
+        inputs = [getattr(learner, name, None) for name in ("id_col", "label_col", "n_bins", "seed", "max_rows")]
+        key = (type(learner), *inputs) if type(learner) in _SHARED_FITS else learner
+        groups.setdefault(key, []).extend((learner, fold) for fold in folds)
+
+    def fit(fits: list[tuple[Learner, int]]) -> list[BinaryModel]:
+        learner = fits[0][0]
+        if type(learner) in _SHARED_FITS:
+            return _SHARED_FITS[type(learner)](folded, fits)
+        return fit_per_fold(learner, folded, [fold for _, fold in fits])
+
+    fitted = concurrently(folded.sparkSession, [partial(fit, fits) for fits in groups.values()])
+    return {key: model for fits, models in zip(groups.values(), fitted) for key, model in zip(fits, models)}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.functions.hashing import drawn_with_chance, seeded_hash
-from tabspark.functions.vectors import FEATURES
+from tabspark.functions.vectors import FEATURES, coded_categories
 from tabspark.ml.stage import FOLD
 from tabspark.ml.trees.nodes import Trees
 from tabspark.plans.batches import to_arrays, to_matrix, to_vector
@@ -38,10 +38,10 @@ def bin_edges(rows: DataFrame, n_rows: int, n_bins: int, seed: int) -> np.ndarra
 
 
 def binned_blocks(
-    rows: DataFrame, class_sizes: Mapping[int, int], edges: np.ndarray, seed: int, min_rows_per_task: int
+    rows: DataFrame, class_sizes: Mapping[int, int], edges: np.ndarray, seed: int, min_rows_per_task: int | None
 ) -> Blocks:
-    """Blocks of ``bins``, the class number ``label``, ``fold`` and 32 ``random`` bits per row."""
-    classes = np.array(list(class_sizes))
+    """Blocks of ``bins``, the class number ``label``, ``fold``, 32 ``random`` bits and any category ``codes``."""
+    classes, n_numeric = np.array(list(class_sizes)), len(edges) - len(coded_categories(rows))
 
     def to_block(table: pa.Table) -> Block:
         features = to_matrix(table[FEATURES])
@@ -50,6 +50,7 @@ def binned_blocks(
         bins = [np.searchsorted(upper, column).astype(np.uint8) for upper, column in zip(edges, features.T)]
         return {
             "bins": np.column_stack(bins),
+            "codes": features[:, n_numeric:].astype(np.int32),
             "label": np.searchsorted(classes, to_vector(table["label"])).astype(np.uint8),
             FOLD: to_vector(table[FOLD]).astype(np.int16),
             "random": to_vector(table["random"]).astype(np.uint32),

@@ -12,8 +12,8 @@ from pyspark.sql import SparkSession
 from tabspark.plans.batches import to_arrays, to_matrix, to_vector
 from tabspark.plans.bounded import collect_bounded
 
-# Trees are held whole by the application and by each task, so their size has a checked bound.
-MAX_NODES = 20_000_000
+# Trees are held whole by the application and by each task, so the size of saved ones is checked on loading.
+MAX_NODES = 100_000_000
 # Routing works on this many (tree, row) pairs at a time, which keeps it within the CPU cache.
 PAIRS_PER_SLICE = 32_768
 # Every few steps, pairs that have arrived are set aside, unless this share of them is still moving.
@@ -81,10 +81,15 @@ def joined(parts: Sequence[Trees]) -> Trees:
     return Trees(*[None if arrays[0] is None else np.concatenate(arrays) for arrays in zip(*moved)])
 
 
-def split_shares(trees: Trees, n_features: int, *, by_gain: bool = True) -> np.ndarray:
-    """Each feature's share of the gain, or of the number of splits; all 0 if nothing was split."""
+def split_totals(trees: Trees, n_features: int, amounts: np.ndarray) -> np.ndarray:
+    """For each feature, the sum of a per-node amount over the nodes that split on it."""
     splits = trees.left != np.arange(len(trees.left))
-    totals = np.bincount(trees.feature[splits], trees.gain[splits] if by_gain else None, n_features)
+    return np.bincount(trees.feature[splits], amounts[splits], n_features).astype(float)
+
+
+def split_shares(trees: Trees, n_features: int) -> np.ndarray:
+    """Each feature's share of the gain; all 0 if nothing was split. A feature with a net loss gets 0."""
+    totals = split_totals(trees, n_features, trees.gain).clip(min=0)
     return totals / (totals.sum() or 1)
 
 

@@ -4,25 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabspark.functions.sql_text import named
-from tabspark.plans.batches import FAN_IN, add, aggregate_batches, merge_stages, packed, unpacked
+from tabspark.plans.batches import add, aggregate_batches, packed, unpacked
 from tabspark.plans.workspace import materialize, task_count
 
 Block = dict[str, np.ndarray]
 
 ROWS_PER_BLOCK = 32_768
 MAX_ROWS_PER_TASK = 1_000_000
-# Up to this many histogram cells per task are fetched directly, which saves a shuffle.
-MAX_FETCHED_CELLS = 1_500_000
 NUMBERED = "number int, value binary"
 
 
@@ -34,10 +29,21 @@ class Blocks:
     """
 
     def __init__(
-        self, df: DataFrame, id_col: str, to_block: Callable[[pa.Table], Block], n_rows: int, min_rows_per_task: int
+        self,
+        df: DataFrame,
+        id_col: str,
+        to_block: Callable[[pa.Table], Block],
+        n_rows: int,
+        min_rows_per_task: int | None,
     ) -> None:
-        """Deal the ``n_rows`` rows of ``df`` out by id and turn each run of them into a block."""
-        self.n_partitions = task_count(df.sparkSession, n_rows, min_rows=min_rows_per_task, max_rows=MAX_ROWS_PER_TASK)
+        """Deal the ``n_rows`` rows of ``df`` out by id and turn each run of them into a block.
+
+        Without ``min_rows_per_task`` they stay together, which is for samples of bounded size.
+        """
+        self.n_partitions = 1
+        if min_rows_per_task:
+            sizes = {"min_rows": min_rows_per_task, "max_rows": MAX_ROWS_PER_TASK}
+            self.n_partitions = task_count(df.sparkSession, n_rows, **sizes)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in _regrouped(batches, ROWS_PER_BLOCK):
@@ -71,46 +77,22 @@ class Blocks:
 
         return aggregate_batches(self._frame, of_batch, merge, self.n_partitions)
 
-    def histograms(
-        self,
-        requests: Sequence[Any],
-        count: Callable[[Block, Any], np.ndarray],
-        decide: Callable[[Any, np.ndarray], Any],
-        n_cells: int,
-    ) -> list[Any]:
-        """One pass that returns ``decide(request, histogram)`` for each request.
-
-        A request's histogram is the sum of ``count(block, request)`` over all blocks; ``n_cells`` is
-        the size of all histograms together. Large ones are shuffled by request and decided on the
-        executors, so that only the decisions are fetched.
-        """
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = list(_blocks_in(batches))
-            for number, request in enumerate(requests if blocks else ()):
-                histogram = reduce(np.add, (count(block, request) for block in blocks))
-                yield _numbered(number, _compressed(histogram))
-
-        partials = self._frame.mapInArrow(partial_sums, NUMBERED)
-        if self.n_partitions <= FAN_IN and n_cells <= MAX_FETCHED_CELLS:
-            parts = sorted(_numbered_values(partials.toArrow().to_batches()), key=itemgetter(0))
-            return [decide(requests[number], histogram) for number, histogram in _totals(parts)]
+    def map_copies(self, work: Callable[[Block, Any], Any], items: Sequence[Any]) -> list[Any]:
+        """``work(rows, item)`` for each item, in tasks that each get a copy of rows that fill one partition."""
+        if self.n_partitions > 1:
+            raise ValueError("Only rows that fit one task can be copied to many")
+        n_tasks = min(len(items), self._frame.sparkSession.sparkContext.defaultParallelism)
 
-        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, histogram in _totals(_numbered_values(batches)):
-                yield _numbered(number, _compressed(histogram))
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = pa.Table.from_batches(batches)
+            blocks = list(unpacked(table["block"]))
+            rows = {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
+            for number in range(table["task"][0].as_py(), len(items), n_tasks):
+                yield _numbered(number, work(rows, items[number]))
 
-        def decisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, histogram in _totals(_numbered_values(batches)):
-                yield _numbered(number, decide(requests[number], histogram))
-
-        # Without these stages, a single task would add up one request's parts from all partitions.
-        for n_tasks in merge_stages(self.n_partitions):
-            gathered = partials.withColumn("source", F.spark_partition_id()).repartitionById(n_tasks, "source")
-            partials = gathered.sortWithinPartitions("number", "source").mapInArrow(combine, NUMBERED)
-        n_tasks = min(len(requests), self._frame.sparkSession.sparkContext.defaultParallelism)
-        by_request = partials.repartitionById(n_tasks, "number").sortWithinPartitions("number")
-        return list(unpacked(by_request.mapInArrow(decisions, NUMBERED).toArrow().sort_by("number")["value"]))
+        copies = self._frame.selectExpr("block", f"explode(sequence(0, {n_tasks - 1})) AS task")
+        results = copies.repartitionById(n_tasks, "task").mapInArrow(run, NUMBERED)
+        return list(unpacked(results.toArrow().sort_by("number")["value"]))
 
 
 def _blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -131,27 +113,3 @@ def _regrouped(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Ta
 
 def _numbered(number: int, value: object) -> pa.RecordBatch:
     return pa.record_batch({"number": pa.array([number], pa.int32()), "value": packed(value)})
-
-
-def _compressed(histogram: np.ndarray) -> tuple:
-    """A histogram as (shape, cells, values), listing only the filled cells if they are few."""
-    flat = histogram.ravel()
-    filled = flat != 0
-    if np.count_nonzero(filled) > flat.size // 3:
-        return histogram.shape, slice(None), flat
-    cells = np.flatnonzero(filled)
-    return histogram.shape, cells.astype(np.uint32), flat[cells]
-
-
-def _numbered_values(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
-    return (pair for batch in batches for pair in zip(batch["number"].to_pylist(), unpacked(batch["value"])))
-
-
-def _totals(parts: Iterable[tuple[int, tuple]]) -> Iterator[tuple[int, np.ndarray]]:
-    """Add up each run of compressed histograms that have the same number."""
-    for number, run in groupby(parts, key=itemgetter(0)):
-        total = None
-        for _, (shape, cells, values) in run:
-            total = np.zeros(shape) if total is None else total
-            total.reshape(-1)[cells] += values
-        yield number, total

@@ -53,7 +53,6 @@ def tiny_tasks(monkeypatch):
         "plans.joins.ROWS_PER_SALT": 10,
         "plans.batches.FAN_IN": 3,
         "plans.blocks.MAX_ROWS_PER_TASK": 100,
-        "plans.blocks.MAX_FETCHED_CELLS": 0,
         "plans.components.MAX_EDGES_PER_TASK": 60,
         "operators.matrices.ENTRIES_PER_PIECE": 8,
         "operators.ordering.COPIES_PER_RUN": 7,

@@ -8,7 +8,7 @@ import pytest
 from tabspark.jobs import saved_forest as jobs
 from tabspark.jobs.datasets import BIOPSIES
 from tests import brute_force as brute
-from tests.support import close_to, complete_rows, to_pandas
+from tests.support import assert_rows, close_to, complete_rows, load_table, to_pandas
 
 FEATURES = BIOPSIES.features
 
@@ -60,3 +60,17 @@ def test_permutation_importance(spark, data):
         shuffled = np.mean([accuracy(rows.assign(**{feature: rng.permutation(rows[feature])})) for _ in range(5)])
         drop = result.baseline_accuracy[feature] - shuffled
         assert result.mean_drop[feature] == pytest.approx(drop, abs=0.3 / len(rows) ** 0.5)
+
+
+def test_value_bands_sum_up_the_published_shares(spark, odd_dir, tmp_path):
+    bands = jobs.shapley_value_bands(spark, odd_dir, str(tmp_path))
+    shares = to_pandas(jobs.forest_shapley_values(spark, odd_dir))
+    values = load_table(odd_dir, "biopsies").melt("biopsy_id", BIOPSIES.features, "feature")
+    rows = shares.merge(values)[["biopsy_id", "feature", "value", "share"]]
+    assert_rows(spark.read.parquet(str(tmp_path / "values_and_shares")), rows.itertuples(index=False))
+    band = (10 * (rows.groupby("feature").value.rank(method="min") - 1) // rows.biopsy_id.nunique()).astype(int)
+    expected = [
+        (*key, len(part), part.value.min(), part.value.max(), part.share.mean(), part.share.min(), part.share.max())
+        for key, part in rows.groupby(["feature", band])
+    ]
+    assert_rows(bands, expected)

@@ -4,15 +4,18 @@ from functools import partial
 import numpy as np
 import pytest
 
-from tabspark.ml.stage import NO_FOLD
+from tabspark.jobs.biopsy_models import BOOSTER, BOOSTING_STYLES
+from tabspark.ml.encoding import OneHotEncoder
+from tabspark.ml.stacking import Stacking
+from tabspark.ml.stage import NO_FOLD, fit_pipeline
 from tabspark.ml.trees.adaboost import AdaBoost
 from tabspark.ml.trees.boosting import GradientBoosting, fit_together
 from tabspark.ml.trees.forest import RandomForest
 from tabspark.ml.trees.forest_search import forest_search_scores
 from tabspark.ml.trees.leaf_table import LeafEnsemble, leaf_table
+from tabspark.ml.trees.nodes import leaves_of
 from tabspark.ml.tuning import parameter_grid, search_scores
 from tabspark.operators.metrics import accuracy
-from tabspark.plans.bounded import TooLargeError
 from tabspark.sources.models import load_model
 from tests import brute_force as brute
 from tests.support import close_to, feature_frame, to_pandas
@@ -36,11 +39,12 @@ def boosting_losses(x, y, settings):
         p = 1 / (1 + np.exp(-margin))
 
         def step(rows, p=p):
-            return (y - p)[rows].sum() / ((p * (1 - p))[rows].sum() + settings.l2)
+            return (y - p)[rows].sum() / ((p * (1 - p))[rows].sum() + settings.l2 or 1)
 
         def gain(rows, side, p=p):
             parts = [rows & side, rows & ~side]
             allowed = min(part.sum() for part in parts) >= settings.min_leaf
+            allowed &= min((p * (1 - p))[part].sum() for part in parts) >= settings.min_hessian
             return allowed * (
                 sum(step(part) * (y - p)[part].sum() for part in parts) - step(rows) * (y - p)[rows].sum()
             )
@@ -60,24 +64,41 @@ def boosting_losses(x, y, settings):
 
 
 class TestBoosting:
-    BASE = GradientBoosting("id", "y", n_trees=4, learning_rate=0.3, max_depth=3, l2=1.5, overlap=1)
+    BASE = GradientBoosting("id", "y", n_trees=4, learning_rate=0.3, max_depth=3, l2=1.5)
     STYLES = {
         "by level": BASE,
         "best first": replace(BASE, max_depth=None, max_leaves=6, min_leaf=15),
         "symmetric": replace(BASE, symmetric=True),
     }
 
-    def test_without_overlap_every_style_is_textbook_boosting(self, train, any_task_size, monkeypatch):
+    def test_every_style_is_textbook_boosting_in_one_task_or_many(self, train, any_task_size, monkeypatch):
         monkeypatch.setattr("tabspark.ml.trees.boosting.TREES_PER_CHECKPOINT", 2)
         for name, model in fit_together(train, self.STYLES).items():
             assert model.losses == close_to(boosting_losses(X[TRAIN], Y[TRAIN], self.STYLES[name]), 1e-6)
 
-    def test_overlapping_trees_predict_as_well_as_sequential_ones(self, train):
-        sequential = replace(self.BASE, n_trees=30, learning_rate=0.1)
-        models = fit_together(train, {"sequential": sequential, "overlapping": replace(sequential, overlap=12)})
-        areas = {name: brute.roc_auc(Y[TEST], model.scorer()(X[TEST])) for name, model in models.items()}
-        assert areas["overlapping"] > max(areas["sequential"] - 0.01, 0.9)
-        assert sum(models["overlapping"].importances(by_gain=False).values()) == pytest.approx(1)
+    def test_the_settings_of_the_jobs_are_textbook_boosting(self, train):
+        of_jobs = BOOSTING_STYLES | {"plain": BOOSTER}
+        styles = {name: replace(style, id_col="id", label_col="y", n_trees=3) for name, style in of_jobs.items()}
+        for name, model in fit_together(train, styles).items():
+            assert model.losses == close_to(boosting_losses(X[TRAIN], Y[TRAIN], styles[name]), 1e-6)
+
+    def test_replaying_saved_trees_reproduces_their_gains(self, spark, train, tmp_path):
+        for name, fitted in fit_together(train, self.STYLES).items():
+            fitted.save(str(tmp_path / name))
+            model = load_model(spark, str(tmp_path / name))
+            trees, margin, gains = model.trees, np.zeros(500), np.zeros(4)
+            sums = np.zeros((len(trees.left), 2))
+            for leaves in leaves_of(trees, X[TRAIN]):
+                p = 1 / (1 + np.exp(-margin))
+                np.add.at(sums, leaves, np.column_stack([p - Y[TRAIN], p * (1 - p)]))
+                margin += trees.value[leaves, 0]
+            for node in np.flatnonzero(trees.left != np.arange(len(sums)))[::-1]:
+                family = [trees.left[node], trees.left[node] + 1, node]
+                sums[node] = sums[family[:2]].sum(axis=0)
+                gains[trees.feature[node]] += sums[family, 0] ** 2 / (sums[family, 1] + 1.5) @ [1, 1, -1]
+            raw = model.raw_importances()
+            assert list(raw["gain"].values()) == close_to(gains)
+            assert sum(raw["splits"].values()) == (4 * 3 if name == "symmetric" else (len(sums) - 4) / 2)
 
     def test_a_held_out_fold_has_no_influence(self, train):
         (model,) = self.BASE.fit_folds(train, [1])
@@ -85,7 +106,7 @@ class TestBoosting:
 
 
 class TestForest:
-    FOREST = RandomForest("id", "y", n_trees=30, max_depth=None)
+    FOREST = RandomForest("id", "y", n_trees=30)
 
     def test_forest_is_accurate_and_independent_of_partitioning(self, train, request):
         model = self.FOREST.fit(train)
@@ -101,16 +122,30 @@ class TestForest:
         assert whole.trees.value[whole.trees.roots].sum(axis=1).mean() == pytest.approx(500, rel=0.05)
         assert np.array_equal(without_fold.scorer()(X), forest.fit(train.where("fold = 0")).scorer()(X))
 
-    def test_reading_settings_off_one_forest_equals_refitting_each(self, train, monkeypatch):
+    def test_reading_settings_off_one_forest_equals_refitting_each(self, train):
         grid = parameter_grid(n_trees=[3, 30], max_depth=[None, 2], min_split=[2, 40])[1::2] + [{"min_leaf": 4}]
         refitted = search_scores(partial(replace, self.FOREST), grid, train, 2, accuracy("y"))
-        monkeypatch.setattr("tabspark.ml.trees.forest.MAX_NODES", 4_000)
         assert forest_search_scores(self.FOREST, grid, train, 2) == close_to(refitted)
 
-    def test_an_oversized_forest_is_an_error(self, train, monkeypatch):
-        monkeypatch.setattr("tabspark.ml.trees.forest.MAX_NODES", 100)
-        with pytest.raises(TooLargeError, match="lower max_depth"):
-            self.FOREST.fit(train)
+    def test_above_the_row_bound_a_sample_is_fitted_and_tuning_still_finishes(self, spark):
+        forest, rows = replace(self.FOREST, max_rows=300), feature_frame(spark, X, y=Y, fold=np.arange(len(X)) % 2)
+        model = forest.fit(rows)
+        assert model.trees.value[model.trees.roots].sum(axis=1).mean() == pytest.approx(300, rel=0.05)
+        assert np.array_equal(forest.fit(rows.repartition(5)).scorer()(X), model.scorer()(X))
+        (score,) = forest_search_scores(forest, [{"min_leaf": 2}], rows, 2)
+        assert score > 0.8 and score * len(X) == pytest.approx(round(score * len(X)))
+
+    def test_category_codes_give_the_same_forest_as_indicators(self, train):
+        rows = train.selectExpr("*", "string(x1) AS port", "if(x2 > 1, string(x0 % 3), NULL) AS deck")
+        dense, coded = (fit_pipeline(rows, OneHotEncoder(["port", "deck"], as_codes), self.FOREST) for as_codes in (False, True))
+        assert dense.stages[-1].importances() == coded.stages[-1].importances()
+        assert list(to_pandas(dense.transform(rows)).probability) == list(to_pandas(coded.transform(rows)).probability)
+
+    def test_sharing_passes_with_a_stack_changes_no_prediction(self, train):
+        others = {"forest": self.FOREST, "booster": TestBoosting.BASE}
+        stack = Stacking("id", "y", {name: replace(other, n_trees=3) for name, other in others.items()}, n_folds=2)
+        for name, model in stack.fit_beside(train, others)[1].items():
+            assert model.scorer()(X) == close_to(others[name].fit(train).scorer()(X))
 
     @pytest.mark.parametrize("label", [0, 1, 7])
     def test_a_single_row_predicts_its_own_class(self, spark, label):
