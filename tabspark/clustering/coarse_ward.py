@@ -1,12 +1,14 @@
-"""The top of a Ward hierarchy from three scans of the rows, whatever their number.
+"""The top of a Ward hierarchy from a few dozen scans of the rows, whatever their number.
 
-Rows are first summed into the finest grid that has a bounded number of occupied cells. Ward's method
-then runs on the cells, weighted by their rows, which is exact for groups made of whole cells.
+Space is first cut into a bounded number of cells, by halving again and again those that hold the most
+cost, so far outliers and fine structure both get cells of their own. Ward's method then runs on the
+cells, weighted by their rows, which is exact for groups made of whole cells.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,41 +16,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.clustering.ward import merge_clusters
-from tabspark.functions.sql_text import double_sql, quoted
+from tabspark.functions.sql_text import quoted
 from tabspark.functions.vectors import feature_names
+from tabspark.ml.trees.nodes import Trees, joined, leaves_of
 from tabspark.neighbors.points import as_points, squared_distances
 from tabspark.neighbors.tile_index import ward_factor
-from tabspark.plans.batches import to_matrix, to_vector
+from tabspark.plans.batches import aggregate_batches, map_vectors, to_arrays, to_matrix, to_vector
 from tabspark.plans.bounded import collect_bounded, local_frame
 from tabspark.plans.workspace import materialize
 
-WANTED_CELLS = 1_800
-MAX_CELLS = 50_000
-# Cell widths to choose from, for features in units of their deviation. 0 keeps the points themselves.
-CELL_WIDTHS = [0.0, *(2.0**power for power in (-16, -12, -9, -7, -5, -4, -3, -2.5, -2, -1.5, -1, -0.5, 0, 1, 2, 3, 5))]
+MAX_CELLS = 1_800
+MIN_CUTS_PER_PASS = 64
 MAX_POLISHING_STEPS = 50
+# How each statistic of a cell is gathered from its rows. Sums are of offsets from the mean of its parent.
+_GATHERED_BY = {"size": np.add, "sums": np.add, "squares": np.add, "id": np.minimum, "low": np.minimum, "high": np.maximum}
 
 
-def coarse_ward_cuts(df: DataFrame, id_col: str, ks: Sequence[int]) -> DataFrame:
-    """Each row's ``cluster`` for each ``k``, numbered by smallest id. Expects standardized features.
+def coarse_ward_cuts(df: DataFrame, id_col: str, ks: Sequence[int], max_cells: int = MAX_CELLS) -> DataFrame:
+    """Each row's ``cluster`` for each ``k``, numbered by smallest id.
 
-    The cuts are nested: each follows from the next finer one by the merge that raises the cost least.
+    There are k clusters wherever there are that many different points. The cuts are nested: each follows
+    from the next finer one by the merge that raises the cost least.
     """
-    points, n_features = as_points(df, id_col), len(feature_names(df))
-    cell_width = double_sql(_finest_width(points, n_features))
-    rows = points.withColumn("cell", F.expr(_cell_sql(cell_width, n_features)))
-    mean = F.expr(f"array({', '.join(f'avg(point[{axis}])' for axis in range(n_features))}) AS point")
-    cells = materialize(rows.groupBy("cell").agg(F.min("id").alias("id"), F.count("*").alias("size"), mean))
-
-    table = collect_bounded(cells, MAX_CELLS, "grid cells").sort_by("id")
-    merges = collect_bounded(merge_clusters(cells.drop("cell")), MAX_CELLS, "merges")
-    labels = zip(table["cell"].to_pylist(), _cell_cuts(table, merges, ks)) if table.num_rows else []
-    lookup = F.broadcast(local_frame(df.sparkSession, labels, "cell array<double>, clusters array<int>"))
+    spark, points = df.sparkSession, materialize(as_points(df, id_col))
+    if points.isEmpty():
+        return local_frame(spark, [], f"{quoted(id_col)} bigint, k int, cluster int")
+    tree, cells = _refined_cells(points, len(feature_names(df)), max(max_cells, *ks))
+    weighted = materialize(spark.createDataFrame(cells.select(["id", "size", "point"])))
+    cuts = np.zeros((len(tree.left), len(ks)), np.int32)
+    cuts[to_vector(cells["node"])] = _cell_cuts(cells, collect_bounded(merge_clusters(weighted), len(cells), "merges"), ks)
+    clusters = map_vectors(lambda matrix: cuts[leaves_of(tree, matrix)[0]], F.col("point"), "array<int>")
     pairs = f"inline(arrays_zip(array({', '.join(map(str, ks))}), clusters)) AS (k, cluster)"
-    return rows.join(lookup, "cell").selectExpr(f"id AS {quoted(id_col)}", pairs)
-
-
-def _cell_cuts(cells: pa.Table, merges: pa.Table, ks: Sequence[int]) -> list[list[int]]:
+    return points.withColumn("clusters", clusters).selectExpr(f"id AS {quoted(id_col)}", pairs)
+
+
+def _refined_cells(points: DataFrame, n_features: int, max_cells: int) -> tuple[Trees, pa.Table]:
+    """A tree of cuts, and its leaves in the order of their smallest ids. A pass halves the costlier cells."""
+    tree, centres = _new_leaves(1)._replace(roots=np.arange(1)), np.zeros((1, n_features))
+    n_partitions = points.rdd.getNumPartitions()
+    while True:
+        found = aggregate_batches(points, partial(_cell_statistics, tree=tree, centres=centres), _merged, n_partitions)
+        nodes = np.flatnonzero(found["size"])
+        size, sums, squares, first_id, low, high = (found[name][nodes] for name in _GATHERED_BY)
+        means = centres[nodes] + sums / size[:, None]
+        costs = np.where(high > low, np.maximum(squares - np.square(sums) / size[:, None], 5e-324), 0)
+        n_divisible = np.count_nonzero(costs.any(axis=1))
+        n_chosen = min(max(n_divisible // 2, MIN_CUTS_PER_PASS), n_divisible, max_cells - len(nodes))
+        chosen = np.argsort(-costs.sum(axis=1), kind="stable")[:n_chosen]
+        if not len(chosen):
+            return tree, pa.table({"node": nodes, "id": first_id, "size": size, "point": to_arrays(means)}).sort_by("id")
+        axis = costs[chosen].argmax(axis=1)
+        tree.feature[nodes[chosen]] = axis
+        tree.threshold[nodes[chosen]] = means.clip(low, np.nextafter(high, low))[chosen, axis]
+        tree.left[nodes[chosen]] = len(tree.left) + 2 * np.arange(len(chosen))
+        tree, centres = joined([tree, _new_leaves(2 * len(chosen))]), np.vstack([centres, means[chosen].repeat(2, axis=0)])
+
+
+def _new_leaves(n: int) -> Trees:
+    return Trees(np.arange(0), np.zeros(n, np.intp), np.full(n, np.inf), np.arange(n))
+
+
+def _cell_statistics(batch: pa.RecordBatch, tree: Trees, centres: np.ndarray) -> dict[str, np.ndarray]:
+    points = to_matrix(batch["point"])
+    node = leaves_of(tree, points)[0]
+    offsets = points - centres[node]
+    values = [np.ones_like(node), offsets, np.square(offsets), to_vector(batch["id"]), points, points]
+    statistics = {}
+    for (name, gather), of_rows, neutral in zip(_GATHERED_BY.items(), values, [0, 0, 0, 2**63 - 1, np.inf, -np.inf]):
+        statistics[name] = np.full((len(centres), *of_rows.shape[1:]), neutral, of_rows.dtype)
+        gather.at(statistics[name], node, of_rows)
+    return statistics
+
+
+def _merged(left: dict[str, np.ndarray], right: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {name: gather(left[name], right[name]) for name, gather in _GATHERED_BY.items()}
+
+
+def _cell_cuts(cells: pa.Table, merges: pa.Table, ks: Sequence[int]) -> np.ndarray:
     """For each cell, in id order, its cluster at each k."""
     ids = to_vector(cells["id"])
     kept = merges.sort_by("height").slice(0, max(0, len(ids) - max(ks))).sort_by("right_id")
@@ -57,24 +101,7 @@ def _cell_cuts(cells: pa.Table, merges: pa.Table, ks: Sequence[int]) -> list[lis
     for left, right in zip(lefts, rights):
         root[right] = root[left]
     levels = _polished_levels(_numbered(root), to_vector(cells["size"]), to_matrix(cells["point"]))
-    return np.column_stack([_numbered(levels[min(k, len(levels))]) for k in ks]).tolist()
-
-
-def _cell_sql(cell_width: str, n_features: int) -> str:
-    """SQL for a point's grid cell, given SQL for the cells' width. Adding 0 turns -0.0 into 0.0."""
-    steps = ", ".join(f"rint(point[{axis}] / {cell_width}) + 0D" for axis in range(n_features))
-    return f"if({cell_width} = 0, point, array({steps}))"
-
-
-def _finest_width(points: DataFrame, n_features: int) -> float:
-    """The smallest of ``CELL_WIDTHS`` whose occupied cells, counted by a sketch, are few enough."""
-    return (
-        points.select("point", F.explode(F.lit(CELL_WIDTHS)).alias("cell_width"))
-        .groupBy("cell_width")
-        .agg(F.expr(f"approx_count_distinct(xxhash64({_cell_sql('cell_width', n_features)})) AS n_cells"))
-        .selectExpr(f"coalesce(min(cell_width) FILTER (WHERE n_cells <= {WANTED_CELLS}), max(cell_width), 0D)")
-        .first()[0]
-    )
+    return np.column_stack([_numbered(levels[min(k, len(levels))]) for k in ks])
 
 
 def _numbered(labels: np.ndarray) -> np.ndarray:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-# The kernel falls off over a distance of about 1, so finer grids than this gain nothing.
-FINEST_SPACING = 0.3
-GRID_SIZES = (32, 48, 64, 96, 128, 160, 192)
+# The kernel falls off over a distance of about 1. A growing embedding gets more nodes, never wider gaps.
+MAX_SPACING = 0.75
+NODES_PER_STEP = 32
 # Room for the embedding to grow until the next exchange.
 GROWTH, MARGIN = 1.2, 4.0
 
@@ -24,7 +25,7 @@ class Grid(NamedTuple):
     def around(cls, extent: float) -> Grid:
         """A grid with room for coordinates of up to this magnitude to grow."""
         width = 2 * (extent * GROWTH + MARGIN)
-        size = next((size for size in GRID_SIZES if size * FINEST_SPACING >= width), GRID_SIZES[-1])
+        size = NODES_PER_STEP * math.ceil((width / MAX_SPACING + 1) / NODES_PER_STEP)
         return cls(size, width / (size - 1))
 
     def clipped(self, position: np.ndarray) -> np.ndarray:
@@ -42,8 +43,8 @@ class Grid(NamedTuple):
         axis = (np.arange(source.size) - (source.size - 1) / 2) * source.spacing
         return self.density((axis[:, None] + 1j * axis).ravel().astype(np.complex64), density.ravel())
 
-    def repulsion(self, others: np.ndarray, n_points: int) -> Callable[[np.ndarray], np.ndarray]:
-        """A function from some points to their normalized repulsion by each other and by a fixed density."""
+    def repulsion(self, others: np.ndarray, mass: np.ndarray, n_rows: int) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from points of this mass to their normalized repulsion by each other and by a fixed density."""
         padded = (2 * self.size, 2 * self.size)
         axis = np.fft.fftfreq(2 * self.size, 1 / (2 * self.size * self.spacing)).astype(np.float32)
         dx, dy = axis[:, None], axis[None, :]
@@ -52,12 +53,12 @@ class Grid(NamedTuple):
 
         def at(position: np.ndarray) -> np.ndarray:
             nodes, shares, (split_x, split_y) = self._corners(position)
-            density = (others + self._deposit(nodes, shares)).astype(np.float32)
+            density = (others + self._deposit(nodes, shares * mass)).astype(np.float32)
             rows = np.fft.ifft(spectra * np.fft.rfft2(density, padded), axis=1)[:, : self.size]
             force_x, force_y, closeness = np.fft.irfft(rows, axis=2)[:, :, : self.size]
             # The grid also counts each point's closeness to itself, spread over its four nodes.
-            to_itself = np.einsum("ij,in,jn->", kernel[:2, :2], [1 - split_x, split_x], [1 - split_y, split_y])
-            normalizer = max(float((density * closeness).sum()) - n_points * float(to_itself) / len(position), 1e-6)
+            to_itself = np.einsum("ij,in,jn,n->", kernel[:2, :2], [1 - split_x, split_x], [1 - split_y, split_y], mass)
+            normalizer = max(float((density * closeness).sum()) - n_rows * float(to_itself / mass.sum()), 1e-6)
             return ((force_x + 1j * force_y).take(nodes) * shares).sum(axis=0) / np.float32(normalizer)
 
         return at

@@ -1,16 +1,16 @@
 """t-SNE (van der Maaten and Hinton 2008) of every row, with no task holding more than one tile.
 
 Attraction acts along a sparse neighbour graph that is cut into spatial tiles, so most edges stay
-inside a task. Repulsion comes from a fixed-size grid of point density and a fast Fourier transform
+inside a task. Repulsion comes from a grid of point density and a fast Fourier transform
 (Linderman et al. 2019). Tiles take several gradient steps on their own, and then exchange the
 positions of their border points through a shuffle and their density through an aggregate.
 
-Equal rows are embedded once and share their position.
+Equal rows share one position, which weighs as much as all of them in affinities and in repulsion.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple
@@ -33,6 +33,8 @@ MIN_POINTS_PER_TILE = 1_024
 MAX_POINTS_PER_TILE = 32_768
 # A node is numbered by its tile in the high bits and its position in that tile in the low bits.
 POSITION_BITS = 32
+# During the neighbour search, further low bits hold a node's copies, as far as a neighbour list can use them.
+COPY_BITS = 12
 MESSAGES = "block int, kind string, sender int, content binary"
 
 START_DEVIATION = 1e-4
@@ -46,9 +48,9 @@ class TSNE:
 
     perplexity: float = 30.0
     learning_rate: float = 200.0
-    n_steps: int = 400
+    n_steps: int = 1_000
     exaggeration: float = 12.0
-    n_exaggerated_steps: int = 100
+    n_exaggerated_steps: int = 250
     steps_per_exchange: int = 25
     search: Search = search_tiles
 
@@ -57,36 +59,42 @@ class TSNE:
         distinct = materialize(
             df.groupBy(F.col(FEATURES).alias("point")).agg(
                 F.expr(f"bigint(min({quoted(id_col)})) AS id"),
+                F.count("*").alias("copies"),
                 F.expr(f"array({', '.join(f'min({quoted(name)})' for name in start)}) AS start"),
             )
         )
-        n_points, deviation = distinct.selectExpr("count(*)", "stddev_pop(start[0])").first()
+        n_points, n_rows, deviation = distinct.selectExpr("count(*)", "sum(copies)", "stddev_pop(start[0])").first()
         if n_points < 2:
             return df.withColumns({"tsne1": F.lit(0.0), "tsne2": F.lit(0.0)})
 
         tiling = fit_tiling(distinct, n_points, min_points=MIN_POINTS_PER_TILE, max_points=MAX_POINTS_PER_TILE)
         number = f"shiftleft(bigint(block), {POSITION_BITS}) + row_number() OVER (PARTITION BY block ORDER BY id) - 1"
-        nodes = materialize(with_own_tile(distinct, tiling).selectExpr(f"{number} AS id", "point", "start"))
-        lists = self.search(nodes.select("id", "point"), n_points, min(int(3 * self.perplexity), n_points - 1))
-        edges = spread(lists, "id").mapInArrow(partial(_edge_messages, perplexity=self.perplexity), MESSAGES)
+        nodes = materialize(with_own_tile(distinct, tiling).selectExpr(f"{number} AS id", "point", "start", "copies"))
+        tagged_id = f"shiftleft(id, {COPY_BITS}) + least(copies, {2**COPY_BITS - 1}) AS id"
+        lists = self.search(nodes.selectExpr(tagged_id, "point"), n_points, min(int(3 * self.perplexity), n_points - 1))
+        lists = spread(lists, "id").join(nodes.selectExpr(tagged_id, "copies"), "id")
+        edges = lists.mapInArrow(partial(_edge_messages, perplexity=self.perplexity), MESSAGES)
         starts = nodes.mapInArrow(partial(_start_messages, scale=START_DEVIATION / (deviation or 1.0)), MESSAGES)
         tiles = edges.union(starts).repartitionById(tiling.n_tiles, "block").mapInArrow(_build_tile, MESSAGES)
 
-        states = self._descend(materialize(tiles), tiling.n_tiles, n_points)
+        states = self._descend(materialize(tiles), tiling.n_tiles, n_rows)
         positions = states.mapInArrow(_positions, "id bigint, tsne1 double, tsne2 double").join(nodes, "id")
         placed = lookup_join(df, positions.selectExpr(f"point AS {FEATURES}", "tsne1", "tsne2"), [FEATURES])
         return placed.select(*map(quoted, df.columns), "tsne1", "tsne2")
 
-    def _descend(self, tiles: DataFrame, n_tiles: int, n_points: int) -> DataFrame:
-        """Run all steps; returns the tiles' final states."""
-        graphs, moving = tiles.where("kind = 'graph'"), tiles.where("kind != 'graph'")
-        grid = Grid.around(1.0)
-        for steps in self._stints():
-            summarize = partial(_density_and_extent, grid=grid)
-            density, extent = aggregate_batches(moving.where("kind = 'state'"), summarize, _merge_density, n_tiles)
-            stint = _Stint(steps, self.learning_rate, n_points, grid, density, Grid.around(extent))
-            by_tile = graphs.union(moving).repartitionById(n_tiles, "block")
-            moving, grid = materialize(by_tile.mapInArrow(partial(_move_tile, stint=stint), MESSAGES)), stint.grid
+    def _descend(self, tiles: DataFrame, n_tiles: int, n_rows: int) -> DataFrame:
+        """Run all steps; returns the tiles' final states. The graph is dealt out once and then stays in place."""
+        graphs = tiles.where("kind = 'graph'").repartitionById(n_tiles, "block").persist()
+        moving, grid = materialize(tiles.where("kind != 'graph'")), Grid.around(1.0)
+        try:
+            for steps in self._stints():
+                summarize = partial(_density_and_extent, grid=grid)
+                density, extent = aggregate_batches(moving.where("kind = 'state'"), summarize, _merge_density, n_tiles)
+                stint = _Stint(steps, self.learning_rate, n_rows, grid, density, Grid.around(extent))
+                by_tile = graphs.groupBy("block").cogroup(moving.repartitionById(n_tiles, "block").groupBy("block"))
+                moving, grid = materialize(by_tile.applyInArrow(_mover(stint), MESSAGES)), stint.grid
+        finally:
+            graphs.unpersist()
         return moving.where("kind = 'state'")
 
     def _stints(self) -> Iterator[list[tuple[float, float]]]:
@@ -106,7 +114,7 @@ class _Stint(NamedTuple):
 
     steps: list[tuple[float, float]]
     learning_rate: float
-    n_points: int
+    n_rows: int
     density_grid: Grid
     density: np.ndarray
     grid: Grid
@@ -117,7 +125,7 @@ def _message(block: int, kind: str, sender: int, content: object) -> pa.RecordBa
     return pa.record_batch({"block": block, "kind": [kind], "sender": sender, "content": packed(content)})
 
 
-def _inbox(batches: Iterator[pa.RecordBatch]) -> tuple[int | None, dict[str, list[Any]]]:
+def _inbox(batches: Iterable[pa.RecordBatch]) -> tuple[int | None, dict[str, list[Any]]]:
     """A task's tile, if it has one, and its messages by kind, in the order of their senders."""
     held = list(batches)
     if not held:
@@ -140,7 +148,8 @@ def _by_tile(kind: str, nodes: np.ndarray, *values: np.ndarray) -> Iterator[pa.R
 
 def _start_messages(batches: Iterator[pa.RecordBatch], scale: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from _by_tile("start", to_vector(batch["id"]), to_matrix(batch["start"]) @ [scale, scale * 1j])
+        position = to_matrix(batch["start"]) @ [scale, scale * 1j]
+        yield from _by_tile("start", to_vector(batch["id"]), position, to_vector(batch["copies"]))
 
 
 def _edge_messages(batches: Iterator[pa.RecordBatch], perplexity: float) -> Iterator[pa.RecordBatch]:
@@ -148,20 +157,25 @@ def _edge_messages(batches: Iterator[pa.RecordBatch], perplexity: float) -> Iter
     for batch in batches:
         distances, targets = map(to_vector, batch["neighbors"].flatten().flatten())
         distances = distances.reshape(batch.num_rows, -1)
-        sources = np.repeat(to_vector(batch["id"]), distances.shape[1])
-        weights = (_affinities(np.square(distances), perplexity) / 2).astype(np.float32).ravel()
+        targets, target_copies = np.divmod(targets, 1 << COPY_BITS)
+        sources, copies = np.repeat(to_vector(batch["id"]) >> COPY_BITS, distances.shape[1]), to_vector(batch["copies"])
+        # A row's neighbours are its own copies and then the nearest other rows, until the list is full.
+        reached = np.column_stack([copies - 1, target_copies.reshape(distances.shape)]).cumsum(axis=1)
+        counts = np.diff(np.minimum(reached, int(3 * perplexity)), prepend=0)
+        squares = np.square(np.column_stack([distances[:, 0] * (copies == 1), distances]))
+        weights = (_affinities(squares, counts, perplexity)[:, 1:] * copies[:, None] / 2).astype(np.float32).ravel()
         yield from _by_tile("edges", sources, targets, weights)
         yield from _by_tile("edges", targets, sources, weights)
 
 
-def _affinities(squares: np.ndarray, perplexity: float) -> np.ndarray:
-    """Gaussian weights that sum to 1 per row, their widths found by bisection to reach the perplexity."""
+def _affinities(squares: np.ndarray, counts: np.ndarray, perplexity: float) -> np.ndarray:
+    """Gaussian weights of so many neighbours each, summing to 1; bisection finds the widths for the perplexity."""
     excess = squares - squares[:, :1]
     excess /= np.maximum(excess.mean(axis=1, keepdims=True), 1e-300)
     log_precision = np.zeros((len(excess), 1))
     for halving in range(16):
         precision = np.exp(log_precision)
-        weights = np.exp(-precision * excess)
+        weights = counts * np.exp(-precision * excess)
         total = weights.sum(axis=1, keepdims=True)
         entropy = np.log(total) + precision * (weights * excess).sum(axis=1, keepdims=True) / total
         log_precision += np.sign(entropy - np.log(perplexity)) * 8 / 2**halving
@@ -173,8 +187,8 @@ def _build_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tile, inbox = _inbox(batches)
     if tile is None:
         return
-    order, position = map(np.concatenate, zip(*inbox["start"]))
-    position = position[order.argsort()].astype(np.complex64)
+    order, position, mass = map(np.concatenate, zip(*inbox["start"]))
+    position, mass = position[order.argsort()].astype(np.complex64), mass[order.argsort()].astype(np.float32)
     sources, targets, weights = map(np.concatenate, zip(*inbox["edges"]))
     target_tiles, local = np.divmod(targets, 1 << POSITION_BITS)
     foreign = target_tiles != tile
@@ -188,27 +202,34 @@ def _build_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         "borders": {int(other): np.unique(border_sources[border_tiles == other]) for other in np.unique(border_tiles)},
     }
     yield _message(tile, "graph", tile, graph)
-    yield from _state_messages(tile, graph, position, np.zeros_like(position), np.ones(2 * len(position), np.float32))
+    velocity, gains = np.zeros_like(position), np.ones(2 * len(position), np.float32)
+    yield from _state_messages(tile, graph, position, mass, velocity, gains)
 
 
 def _state_messages(
-    tile: int, graph: Mapping[str, Any], position: np.ndarray, velocity: np.ndarray, gains: np.ndarray
+    tile: int, graph: Mapping[str, Any], position: np.ndarray, *rest_of_state: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    yield _message(tile, "state", tile, (position, velocity, gains))
+    yield _message(tile, "state", tile, (position, *rest_of_state))
     for other, border in graph["borders"].items():
         yield _message(other, "border", tile, position[border])
 
 
-def _move_tile(batches: Iterator[pa.RecordBatch], stint: _Stint) -> Iterator[pa.RecordBatch]:
+def _mover(stint: _Stint) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def move(graph: pa.Table, messages: pa.Table) -> pa.Table:
+        inbox = pa.concat_tables([graph, messages], promote_options="default").to_batches()
+        return pa.Table.from_batches(_move_tile(inbox, stint))
+
+    return move
+
+
+def _move_tile(batches: Iterable[pa.RecordBatch], stint: _Stint) -> Iterator[pa.RecordBatch]:
     """Gradient steps on one tile's points, held as complex numbers, while all other points stand still."""
     tile, inbox = _inbox(batches)
-    if tile is None:
-        return
-    (graph,), ((position, velocity, gains),) = inbox["graph"], inbox["state"]
+    (graph,), ((position, mass, velocity, gains),) = inbox["graph"], inbox["state"]
     degrees, targets = graph["degrees"], graph["targets"].astype(np.intp)
-    first_edges, weights = np.cumsum(degrees) - degrees, graph["weights"] / np.float32(stint.n_points)
-    others = stint.grid.resampled(stint.density - stint.density_grid.density(position), stint.density_grid)
-    repulsion = stint.grid.repulsion(others, stint.n_points)
+    first_edges, weights = np.cumsum(degrees) - degrees, graph["weights"] / np.repeat(mass * stint.n_rows, degrees)
+    others = stint.grid.resampled(stint.density - stint.density_grid.density(position, mass), stint.density_grid)
+    repulsion = stint.grid.repulsion(others, mass, stint.n_rows)
 
     for exaggeration, momentum in stint.steps:
         offsets = np.repeat(position, degrees)
@@ -218,12 +239,12 @@ def _move_tile(batches: Iterator[pa.RecordBatch], stint: _Stint) -> Iterator[pa.
         gains = np.where(gradient * velocity.view(np.float32) < 0, gains + 0.2, gains * 0.8).clip(min=0.01)
         velocity = momentum * velocity - (stint.learning_rate * gains * gradient).view(np.complex64)
         position = stint.grid.clipped(position + velocity)
-    yield from _state_messages(tile, graph, position, velocity, gains)
+    yield from _state_messages(tile, graph, position, mass, velocity, gains)
 
 
 def _density_and_extent(batch: pa.RecordBatch, grid: Grid) -> tuple[np.ndarray, float]:
-    position = np.concatenate([state[0] for state in unpacked(batch["content"])])
-    return grid.density(position), float(np.abs(position.view(np.float32)).max())
+    position, mass, *_ = map(np.concatenate, zip(*unpacked(batch["content"])))
+    return grid.density(position, mass), float(np.abs(position.view(np.float32)).max())
 
 
 def _merge_density(left: tuple, right: tuple) -> tuple:
@@ -232,6 +253,6 @@ def _merge_density(left: tuple, right: tuple) -> tuple:
 
 def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for tile, (position, _, _) in zip(batch["block"].to_pylist(), unpacked(batch["content"])):
+        for tile, (position, *_) in zip(batch["block"].to_pylist(), unpacked(batch["content"])):
             nodes = (tile << POSITION_BITS) + np.arange(len(position))
             yield pa.record_batch({"id": nodes, "tsne1": np.float64(position.real), "tsne2": np.float64(position.imag)})

@@ -4,12 +4,13 @@ import pytest
 from tabspark.clustering.coarse_ward import coarse_ward_cuts
 from tabspark.clustering.dbscan import DensityClustering
 from tabspark.clustering.kmeans import KMeans
+from tabspark.clustering.repulsion import MAX_SPACING, Grid
 from tabspark.clustering.silhouette import mean_silhouettes, row_silhouettes, silhouette_summary
 from tabspark.clustering.silhouette_estimate import estimate_silhouettes
 from tabspark.clustering.tsne import TSNE
 from tabspark.clustering.ward import cut_tree, ward_tree
 from tests import brute_force as brute
-from tests.support import assert_rows, close_to, feature_frame, to_pandas
+from tests.support import assert_rows, close_to, feature_frame, rows_of, to_pandas
 
 
 def blobs(n_rows, width, spread=4.0):
@@ -64,12 +65,18 @@ class TestSilhouette:
         estimates = estimate_silhouettes(feature_frame(spark, points, label=labels), "id", ["label"])
         assert estimates.by_stratum[:, 0] == pytest.approx([exact[labels == each].mean() for each in (0, 1)], abs=0.008)
 
-    def test_a_summary_says_when_it_is_estimated(self, spark, monkeypatch):
-        monkeypatch.setattr("tabspark.clustering.silhouette.MAX_ROWS_FOR_EXACT_SUMMARY", 100)
+    def test_the_estimate_draws_until_it_meets_its_error(self, spark, monkeypatch):
+        monkeypatch.setattr("tabspark.clustering.silhouette_estimate.MAX_ANCHORS", 300)
+        points, labels = blobs(1_000, 3)
+        estimates = estimate_silhouettes(feature_frame(spark, points, label=labels), "id", ["label"], 1e-9)
+        assert estimates.overall() == close_to([brute.silhouettes(points, labels).mean()], 1e-6)
+
+    def test_a_summary_is_estimated_only_on_request(self, spark):
         points, labels = blobs(4_000, 3)
-        exact = pytest.approx(brute.silhouettes(points, labels).mean(), abs=0.005)
-        summary = silhouette_summary(feature_frame(spark, points, label=labels), "id", "label")
-        assert summary == {"silhouette": exact, "method": "estimated"}
+        df, exact = feature_frame(spark, points, label=labels), brute.silhouettes(points, labels).mean()
+        assert silhouette_summary(df, "id", "label") == {"silhouette": pytest.approx(exact), "method": "exact"}
+        estimated = {"silhouette": pytest.approx(exact, abs=0.005), "method": "estimated"}
+        assert silhouette_summary(df, "id", "label", estimate=True) == estimated
 
 
 class TestDbscan:
@@ -110,6 +117,17 @@ class TestWard:
         cuts = to_pandas(coarse_ward_cuts(feature_frame(spark, [[0], [1e-9], [-0.0], [2]]), "id", [2, 5]), "k", "id")
         assert list(cuts.cluster) == [0, 0, 0, 1, 0, 1, 0, 2]
 
+    @pytest.mark.parametrize("outlier", [15, 99_999_999])
+    def test_coarse_cuts_of_more_points_than_cells_stay_close_to_exact_ones(self, spark, outlier):
+        points, _ = blobs(3_000, 4)
+        points[5] = outlier
+        points = brute.standardized(points)
+        df = feature_frame(spark, points)
+        merges = sorted(rows_of(ward_tree(df, "id")), key=lambda merge: merge[2])
+        for k, cut in to_pandas(coarse_ward_cuts(df, "id", range(2, 9))).groupby("k"):
+            exact = brute.cluster_cost(points, np.array(brute.ward_labels(merges, k)))
+            assert cut.cluster.nunique() == k and brute.cluster_cost(points, cut.cluster.to_numpy()) <= 1.15 * exact
+
 
 class TestEmbedding:
     def test_neighborhoods_survive_being_cut_into_tiles(self, spark, monkeypatch):
@@ -123,6 +141,17 @@ class TestEmbedding:
         assert (kept[:, :, None] == true[:, None]).any(axis=2).mean() > 0.55
         assert (embedded[10::9] == embedded[3]).all()
 
+    def test_repulsion_counts_every_copy_and_stays_fine_in_a_wide_embedding(self):
+        rng = np.random.default_rng(0)
+        position, mass = (rng.normal(size=(60, 2)) @ [30, 30j]).astype(np.complex64), rng.integers(1, 4, 60)
+        offsets = position[:, None] - np.repeat(position, mass)
+        kernel = 1 / (1 + np.abs(offsets) ** 2)
+        expected = (offsets * kernel**2).sum(axis=1) / (mass @ kernel.sum(axis=1) - mass.sum())
+        grid = Grid(1_024, 0.25)
+        found = grid.repulsion(np.zeros((grid.size, grid.size)), mass, mass.sum())(position)
+        assert np.linalg.norm(found - expected) < 0.1 * np.linalg.norm(expected)
+        assert all(Grid.around(extent).spacing <= MAX_SPACING for extent in (1, 100, 10_000))
+
     @pytest.mark.parametrize("points", [[[1, 1], [1, 1]], [[0, 0], [1, 2]], [[0, 0], [0, 1], [0, 5]]])
     def test_tiny_tables_get_finite_positions(self, spark, points):
         embedded = to_pandas(TSNE(n_steps=50).embed(feature_frame(spark, points), "id", ("x0", "x1")))
