@@ -93,12 +93,13 @@ def house_value_study(spark: SparkSession, data_dir: str, output_dir: str | None
     """Explore the districts, compare linear, ridge and degree-2 models, and save the linear one."""
     train, test = DISTRICTS.split(spark, data_dir)
     districts, scaling = DISTRICTS.labeled(spark, data_dir), DISTRICTS.scaling(train)
-    summary, correlations, folds, linear, ridge, polynomial = concurrently(
+    n_train, summary, correlations, folds, linear, ridge, polynomial = concurrently(
         spark,
         [
+            train.count,
             lambda: describe(districts, MEASURES),
             lambda: correlation_matrix(districts, MEASURES),
-            lambda: fold_moments(_folded(train), TARGET),
+            lambda: fold_moments(_folded(districts), TARGET),
             lambda: fit_pipeline(train, scaling, LinearRegression(TARGET)),
             lambda: fit_pipeline(train, scaling, LinearRegression(TARGET, alpha=1.0)),
             lambda: fit_pipeline(train, scaling, PolynomialTerms(degree=2), LinearRegression(TARGET)),
@@ -116,7 +117,6 @@ def house_value_study(spark: SparkSession, data_dir: str, output_dir: str | None
         out.csv("residual_density", density_curve(residuals, "residual", n_bins=N_BINS))
         out.model("model", linear)
 
-    n_train = sum(fold.n_rows for fold in folds.values())
     errors = regression_metrics(stack_results(scored, "model"), by=["model"])
     return errors.selectExpr("model", f"{n_train}L AS n_train", "n_rows AS n_test", "rmse", "mae", "r2")
 

@@ -65,7 +65,7 @@ def test_study(spark, data, tmp_path):
     ]
     assert_rows(jobs.house_value_study(spark, data.dir, str(tmp_path)), expected, tolerance=1e-7)
 
-    assert list(written_report(tmp_path)["fold_rmse"].values()) == close_to(fold_errors(train))
+    assert list(written_report(tmp_path)["fold_rmse"].values()) == close_to(fold_errors(data.rows))
     assert written_csv(tmp_path / "residual_histogram").n_rows.sum() == len(test)
     assert written_csv(tmp_path / "correlations").correlation.to_numpy() == close_to(
         data.rows[jobs.MEASURES].corr().to_numpy().ravel()
