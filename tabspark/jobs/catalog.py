@@ -12,6 +12,7 @@ from tabspark.jobs import (
     biopsy_features,
     biopsy_models,
     districts,
+    film_lists,
     flower_clusters,
     flower_models,
     flower_neighbors,
@@ -32,6 +33,7 @@ MODULES = [
     passengers,
     survival,
     districts,
+    film_lists,
     screening,
     flower_neighbors,
     flower_clusters,

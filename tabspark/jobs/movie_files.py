@@ -9,8 +9,9 @@ from tabspark.functions.text import empty_to_null
 from tabspark.jobs.movies import CHART_ALIASES, CLEANING_ALIASES, KEYWORD, YEAR_AND_RATING
 from tabspark.operators.cleaning import coerce_types
 from tabspark.plans.workspace import fresh_folder, materialize
+from tabspark.sources.csv_shape import csv_shape
 from tabspark.sources.csv_text import csv_records, folded_position, header_fields, infer_column_types, role_match
-from tabspark.sources.file_tree import choose_csv, list_files, name_holds, original_path, read_files, write_file_tree
+from tabspark.sources.file_tree import choose_csv, list_files, name_holds, original_path, write_file_tree
 from tabspark.sources.outputs import Outputs
 from tabspark.sources.tables import read_table
 
@@ -68,19 +69,21 @@ def movie_files_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     return spark.read.schema(films.schema).parquet(out.path("films"))
 
 
+def csv_files(files: DataFrame) -> DataFrame:
+    """The files whose path ends in lower-case '.csv'."""
+    return files.where(F.col("file_path").endswith(".csv"))
+
+
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "movie_files").where(F.col("file_path").endswith(".csv"))
+    return csv_files(read_table(spark, data_dir, "movie_files"))
 
 
 def _take_stock(files: DataFrame, root: str) -> DataFrame:
     """Mark the first CSV file with 'movie' in its name, or else the first, and count its columns and records."""
-    candidates = files.where(F.col("file_path").endswith(".csv"))
-    selected = F.col("location") == choose_csv(candidates, "file_path", KEYWORD)
-    n_columns, n_records = (
-        csv_records(read_files(candidates.where(selected), root), "location", "text")
-        .selectExpr("coalesce(max(size(fields)) FILTER (WHERE record_no = 0), 0)", "count_if(record_no > 0)")
-        .first()
-    )
+    candidates = csv_files(files)
+    location = choose_csv(candidates, "file_path", KEYWORD)
+    selected = F.col("location") == location
+    n_columns, n_records = csv_shape(files.sparkSession, root, location)
     return candidates.select(
         "file_path",
         name_holds(F.col("file_path"), KEYWORD).alias("has_keyword"),

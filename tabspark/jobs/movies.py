@@ -61,6 +61,15 @@ CHART_ALIASES = {
     "year": ["year", "Year", "release_year", "releaseDate", "release_date"],
     "director": ["director", "Director", "Directors", "Director(s)", "director_name"],
 }
+# The roles that each chart needs.
+CHART_ROLES = {
+    "rating_histogram": {"rating"},
+    "top_genres": {"genre"},
+    "top_directors": {"director"},
+    "rating_by_year": {"rating", "year"},
+    "movies_per_year": {"year"},
+    "genre_boxes": {"genre", "rating"},
+}
 
 
 def rating_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +126,12 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_csv(spark, out.path("movies"), films.schema)
 
 
-def movie_summary(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+def movie_summary(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, *, splittable: bool = False
+) -> DataFrame:
     """From a CSV catalogue: best-rated films, mean rating per genre, films per year and the commonest genre."""
-    catalogue = _read_catalogue(spark, csv_path)
+    catalogue = _read_catalogue(spark, csv_path, splittable)
+    require_columns(catalogue, [ID])
     with Outputs(spark, "movie_summary", output_dir) as out:
         out.report(columns=catalogue.columns, first_rows=head(catalogue, ID))
     films = coerce_types(catalogue, YEAR_AND_RATING)
@@ -133,12 +145,14 @@ def movie_summary(spark: SparkSession, csv_path: str, output_dir: str | None = N
     return stack_results(metrics, "metric")
 
 
-def movie_cleaning(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+def movie_cleaning(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, *, splittable: bool = False
+) -> DataFrame:
     """Clean a CSV catalogue, add decade and first genre, and publish it with a summary of each.
 
-    Columns are found by alias. One that is absent counts as all null, but drops no rows.
+    Columns are found by alias. One that is absent, even the id, counts as all null, but drops no rows.
     """
-    catalogue = _read_catalogue(spark, csv_path)
+    catalogue = _read_catalogue(spark, csv_path, splittable)
     found = resolve_roles(catalogue.columns, CLEANING_ALIASES, exact_first=False)
     absent = [role for role in CLEANING_ALIASES if role not in found]
     title, genre, year, rating = (found.get(role, role) for role in CLEANING_ALIASES)
@@ -152,24 +166,29 @@ def movie_cleaning(spark: SparkSession, csv_path: str, output_dir: str | None =
         out.csv("cleaned_movies", cleaned.drop(*absent))
         out.csv("rating_by_decade", period_trend(cleaned, "decade", rating).selectExpr("decade", "mean AS mean_rating"))
         out.csv("genre_counts", value_counts(cleaned, "first_genre").orderBy(F.desc("n_rows"), "first_genre"))
-    main_columns = cleaned.select(ID, named(title), named(year), named(rating), *derived)
+    row_id = F.col(ID) if ID in catalogue.columns else F.lit(None).cast("bigint")
+    main_columns = cleaned.select(row_id, named(title), named(year), named(rating), *derived)
     return main_columns.toDF(ID, "title", "release_year", "rating", *derived)
 
 
-def movie_chart_tables(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+def movie_chart_tables(
+    spark: SparkSession, root: str, output_dir: str | None = None, *, splittable: bool = False
+) -> DataFrame:
     """Find the CSV catalogue in a folder tree and publish the tables behind its exploratory charts.
 
     A chart whose column the catalogue lacks is skipped and reported.
     """
     path = find_csv_table(spark, root, KEYWORD)
-    catalogue = _read_catalogue(spark, path)
+    catalogue = _read_catalogue(spark, path, splittable)
     roles = resolve_roles(catalogue.columns, CHART_ALIASES)
     films = _chart_columns(catalogue, roles)
-    possible = [name for name, (needs, _) in _CHARTS.items() if needs <= set(roles)]
-    tables = concurrently(spark, [lambda name=name: materialize(_CHARTS[name][1](films)) for name in possible])
+    possible = [name for name, needs in CHART_ROLES.items() if needs <= set(roles)]
+    tables = concurrently(spark, [lambda name=name: materialize(_CHARTS[name](films)) for name in possible])
     charts = dict(zip(possible, tables))
 
-    converted, numeric = convert_numeric_text(catalogue, ID)
+    # Without an id, the first values of a column are those that stand first in the file.
+    numbered = catalogue if ID in catalogue.columns else catalogue.withColumn(ID, F.monotonically_increasing_id())
+    converted, numeric = convert_numeric_text(numbered, ID)
     with Outputs(spark, "movie_chart_tables", output_dir) as out:
         if len(numeric) > 1:
             charts["correlations"] = correlation_matrix(converted, numeric)
@@ -181,11 +200,10 @@ def movie_chart_tables(spark: SparkSession, root: str, output_dir: str | None =
     return stack_results(bar_charts or {"": local_frame(spark, [], "item string, amount double")}, "chart")
 
 
-def _read_catalogue(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV catalogue, parsed once. All but the id stays text, because titles may look like numbers."""
-    catalogue = read_csv(spark, path)
-    require_columns(catalogue, [ID])
-    return materialize(catalogue.withColumn(ID, F.col(ID).cast("bigint")))
+def _read_catalogue(spark: SparkSession, path: str, splittable: bool) -> DataFrame:
+    """A CSV catalogue, parsed once. All but an id stays text, because titles may look like numbers."""
+    catalogue = read_csv(spark, path, splittable=splittable)
+    return materialize(catalogue.withColumn(ID, F.col(ID).try_cast("bigint")) if ID in catalogue.columns else catalogue)
 
 
 def _chart_columns(catalogue: DataFrame, roles: Mapping[str, str]) -> DataFrame:
@@ -208,12 +226,11 @@ def _genre_boxes(films: DataFrame) -> DataFrame:
     return boxes.withColumnRenamed("n_values", "n_ratings")
 
 
-# Each chart's name, the roles it needs and how its table is made.
-_CHARTS: dict[str, tuple[set[str], Callable[[DataFrame], DataFrame]]] = {
-    "rating_histogram": ({"rating"}, lambda films: _items(histogram(films, "rating", 20), "bin_no", "n_rows")),
-    "top_genres": ({"genre"}, lambda films: _items(top_categories(_per_genre(films), "genre", 10), "genre", "n_rows")),
-    "top_directors": ({"director"}, lambda films: _items(top_categories(films, "director", 10), "director", "n_rows")),
-    "rating_by_year": ({"rating", "year"}, lambda films: _items(period_trend(films, "year", "rating"), "year", "mean")),
-    "movies_per_year": ({"year"}, lambda films: _items(value_counts(films, "year"), "year", "n_rows")),
-    "genre_boxes": ({"genre", "rating"}, _genre_boxes),
+_CHARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "rating_histogram": lambda films: _items(histogram(films, "rating", 20), "bin_no", "n_rows"),
+    "top_genres": lambda films: _items(top_categories(_per_genre(films), "genre", 10), "genre", "n_rows"),
+    "top_directors": lambda films: _items(top_categories(films, "director", 10), "director", "n_rows"),
+    "rating_by_year": lambda films: _items(period_trend(films, "year", "rating"), "year", "mean"),
+    "movies_per_year": lambda films: _items(value_counts(films, "year"), "year", "n_rows"),
+    "genre_boxes": _genre_boxes,
 }

@@ -34,13 +34,29 @@ def histogram(df: DataFrame, value: str, n_bins: int) -> DataFrame:
     low, high = values.agg(F.min(named(value)), F.max(named(value))).first()
     rows = []
     if low is not None:
-        edges = _equal_edges(low, high, n_bins, padding=Fraction(1, 2) if low == high else Fraction(0))
+        edges = _equal_edges(low, high, n_bins)
         counted = values.groupBy(_bin_number(value, edges).alias("bin_no")).count()
         counts = collect_mapping(counted, n_bins, "bins")
         rows = [(number, edges[number], edges[number + 1], counts.get(number, 0)) for number in range(n_bins)]
     return local_frame(df.sparkSession, rows, "bin_no int, bin_low double, bin_high double, n_rows bigint")
 
 
+def group_histograms(df: DataFrame, key: str, value: str, n_bins: int) -> DataFrame:
+    """A ``histogram`` for each key that has finite values, as its ``bin_no`` and ``n_rows``."""
+
+    def inner_edges(lows: pa.Array, highs: pa.Array) -> pa.Array:
+        limits = zip(lows.to_pylist(), highs.to_pylist())
+        return pa.array([_equal_edges(low, high, n_bins)[1:-1] for low, high in limits], pa.list_(pa.float64()))
+
+    values = df.where(all_finite([value])).groupBy(named(key).alias("key"), named(value).cast("double").alias("value"))
+    counts = materialize(values.agg(F.count("*").alias("n_rows")))
+    limits = counts.groupBy("key").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    edges = limits.select("key", F.arrow_udf(inner_edges, "array<double>")("low", "high").alias("edges"))
+    filled = lookup_join(counts, edges, ["key"]).selectExpr("key", "size(filter(edges, edge -> edge <= value))", "n_rows")
+    every_bin = limits.selectExpr("key", f"explode(sequence(0, {n_bins - 1})) AS bin_no", "0L AS n_rows")
+    return every_bin.union(filled).groupBy(F.col("key").alias(key), "bin_no").agg(F.sum("n_rows").alias("n_rows"))
+
+
 def scatter_grid(df: DataFrame, x: str, y: str, n_bins: int) -> DataFrame:
     """Reduce a scatter plot to counts on a square grid whose two axes share their limits."""
     points = _finite(df, [x, y])
@@ -48,7 +64,7 @@ def scatter_grid(df: DataFrame, x: str, y: str, n_bins: int) -> DataFrame:
     if low == high:
         bins = [F.lit(0), F.lit(0)]
     else:
-        edges = _equal_edges(low, high, n_bins, padding=Fraction(0))
+        edges = _equal_edges(low, high, n_bins)
         bins = [_bin_number(x, edges), _bin_number(y, edges)]
     cells = points.groupBy(bins[0].alias(f"{x}_bin"), bins[1].alias(f"{y}_bin")).agg(F.count("*").alias("n_rows"))
     return with_figures(cells, axis_low=low, axis_high=high)
@@ -115,8 +131,9 @@ def _finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(all_finite(columns)).selectExpr(*[f"double({quoted(name)}) AS {quoted(name)}" for name in columns])
 
 
-def _equal_edges(low: float, high: float, n_bins: int, padding: Fraction) -> list[float]:
+def _equal_edges(low: float, high: float, n_bins: int) -> list[float]:
     """Bin edges worked out on the decimal values, so that a value written as an edge equals it."""
+    padding = Fraction(low == high, 2)
     start, end = Fraction(repr(low)) - padding, Fraction(repr(high)) + padding
     return [float(start + (end - start) * step / n_bins) for step in range(n_bins + 1)]
 

@@ -29,18 +29,24 @@ def write_csv(df: DataFrame, path: str, separator: str = ",", mode: str = "error
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, *, infer_types: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    *,
+    infer_types: bool = False,
+    splittable: bool = False,
 ) -> DataFrame:
     """Read a CSV file or folder with headers. Empty fields are null.
 
     Columns are text unless ``schema`` gives their types or ``infer_types`` asks for a first pass
-    that finds them.
+    that finds them. A file is read by one task, because fields may hold line breaks. If none does,
+    ``splittable`` lets many tasks share a large file.
     """
     reader = spark.read.options(**RFC_4180, header=True)
     if schema is None and not infer_types and "\\" in path:
         # In multi-line mode Spark cannot find the header of a path with escaped glob characters.
         schema = reader.csv(path).schema
-    return reader.csv(path, schema=schema, multiLine=True, inferSchema=infer_types)
+    return reader.csv(path, schema=schema, multiLine=not splittable, inferSchema=infer_types)
 
 
 def read_headerless_csv(

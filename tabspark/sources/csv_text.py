@@ -62,6 +62,24 @@ def role_match(header: Column, aliases: Column) -> Column:
     return F.struct(F.coalesce(exact, folded).alias("column_name"), kind.alias("match_kind"))
 
 
+def role_position(header: Column, aliases: Column) -> Column:
+    """Where the field that ``role_match`` finds stands in the header, from 1."""
+    match = role_match(header, aliases)
+    from_right = F.size(header) + 1 - F.array_position(F.reverse(header), match["column_name"])
+    from_left = F.array_position(header, match["column_name"])
+    return F.when(match["match_kind"] == "exact", from_left).otherwise(from_right).cast("int")
+
+
+def csv_line(fields: Column) -> Column:
+    """An array of fields as one record. Null is empty; a lone empty field is quoted, so that the line is not."""
+
+    def spelled(field: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike(r'[",\r\n]'), in_quotes).otherwise(field)
+
+    return F.regexp_replace(F.array_join(F.transform(fields, spelled), ",", ""), r"\A\z", '""')
+
+
 def infer_column_types(files: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per file and header field: the narrowest of bigint, double and string that fits all its values.
 

@@ -13,7 +13,7 @@ from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from tabspark.functions.sql_text import named
 from tabspark.functions.text import ascii_lower
 from tabspark.plans.bounded import local_frame
 from tabspark.plans.workspace import materialize, spread
+from tabspark.sources.paths import qualified
 
 # What could lead out of a tree: the names '.' and '..' and stray slashes. Also the escape sign itself.
 UNSAFE_IN_PATH = re.compile(r"(?<![^/])(?:\.(?=\.?(?:/|\Z))|/)|/\Z|[%\x00]")
@@ -31,9 +32,10 @@ def write_file_tree(files: DataFrame, path_col: str, text_col: str, root: str) -
 
     Unsafe characters in a path are percent-encoded; ``original_path`` undoes that.
     """
+    root = qualified(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _open_root(root)
+        filesystem, base = open_root(root)
         for batch in batches:
             for path, text in zip(batch[path_col].to_pylist(), batch[text_col].to_pylist()):
                 target = posixpath.join(base, UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found[0]):02X}", path))
@@ -53,9 +55,10 @@ def original_path(location: Column) -> Column:
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The ``location`` of every file below ``root``, relative to it. Each depth is listed in parallel."""
+    root = qualified(spark, root)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _open_root(root)
+        filesystem, base = open_root(root)
         for folder in (folder for batch in batches for folder in batch["location"].to_pylist()):
             entries = filesystem.get_file_info(FileSelector(posixpath.join(base, folder), allow_not_found=True))
             if entries:
@@ -70,18 +73,6 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.union, levels).where("NOT is_folder").select("location")
 
 
-def read_files(files: DataFrame, root: str) -> DataFrame:
-    """The whole ``text`` of each file whose ``location`` below ``root`` is listed."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _open_root(root)
-        for location in (location for batch in batches for location in batch["location"].to_pylist()):
-            with filesystem.open_input_stream(posixpath.join(base, location), compression=None) as stream:
-                yield pa.record_batch({"location": [location], "text": [stream.read().decode()]})
-
-    return files.select("location").mapInArrow(read, "location string, text string")
-
-
 def name_holds(path: Column, keyword: str) -> Column:
     """Whether the last name in a path holds the keyword, in any ASCII case."""
     return ascii_lower(F.substring_index(path, "/", -1)).contains(keyword.lower())
@@ -108,8 +99,6 @@ def find_csv_table(spark: SparkSession, root: str, keyword: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _open_root(root: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and path for a URI in Hadoop's spelling. A plain path is taken as a mounted one."""
-    if not re.match(r"[a-z][a-z0-9+.-]*:/", root):
-        return LocalFileSystem(), root
+def open_root(root: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path for a full URI in Hadoop's spelling."""
     return FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", root), safe=":/@"))

@@ -10,7 +10,7 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from tabspark.plans.bounded import collect_bounded, local_frame
-from tabspark.plans.workspace import concurrently, fresh_folder
+from tabspark.plans.workspace import concurrently, fresh_folder, spread
 from tabspark.sources.csv_files import write_csv
 from tabspark.sources.models import save_model
 
@@ -60,6 +60,11 @@ class Outputs:
         """Publish a table as Parquet."""
         self._writes.append(lambda: df.write.parquet(self.path(name), mode="overwrite"))
 
+    def lines(self, name: str, df: DataFrame, by: str, order: str) -> None:
+        """Publish the column ``line`` as one text file per value of ``by``, in a folder named after it."""
+        ordered = spread(df, by).sortWithinPartitions(by, order).select(by, "line")
+        self._writes.append(lambda: ordered.write.mode("overwrite").partitionBy(by).text(self.path(name)))
+
     def text(self, name: str, df: DataFrame) -> None:
         """Publish a report-sized table as aligned text with four decimals."""
         self._writes.append(lambda: self._write_text(name, _aligned_lines(df)))

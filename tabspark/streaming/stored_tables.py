@@ -6,16 +6,17 @@ what it changes, not the size of the table.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tabspark.functions.sql_text import quoted
 from tabspark.plans.bounded import local_frame
+from tabspark.sources.paths import matching_paths
 from tabspark.streaming.arrivals import catch_up
 
 
@@ -35,22 +36,30 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return local_frame(spark, [], numbered)
 
 
-def read_latest(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """The current state of a table of upserts: each key's row from the last batch that changed it."""
-    values = [quoted(name) for name in schema.names if name not in keys]
-    latest = F.max_by(F.struct(*values), "batch_no").alias("latest")
-    current = read_batches(spark, path, schema.toNullable().toDDL()).groupBy(*map(quoted, keys)).agg(latest)
-    return current.select(*map(quoted, keys), "latest.*")
-
-
 def maintain_aggregate(aggregate: DataFrame, keys: Sequence[str], output_dir: str) -> DataFrame:
     """Bring a stored streaming aggregate up to date and return it.
 
-    Each batch upserts the keys that it changed into ``changes``. A run that has caught up also
-    publishes ``current``, a plain table with one row per key. There is no watermark: however late a
-    row arrives, it updates its own key.
+    Each batch upserts the keys that it changed into ``changes``. A run that has caught up merges the new
+    batches into the last snapshot and publishes ``snapshots/<number of batches>``, a plain table with one
+    row per key. A published snapshot never changes, so readers are not disturbed. There is no watermark:
+    however late a row arrives, it updates its own key.
     """
-    spark, changes, current = aggregate.sparkSession, f"{output_dir}/changes", f"{output_dir}/current"
+    spark, changes, snapshots = aggregate.sparkSession, f"{output_dir}/changes", f"{output_dir}/snapshots"
     catch_up(aggregate, partial(write_batch, changes), f"{output_dir}/progress", "update")
-    read_latest(spark, changes, aggregate.schema, keys).write.parquet(current, mode="overwrite")
-    return spark.read.schema(aggregate.schema).parquet(current)
+    reader = spark.read.schema(aggregate.schema)
+    n_batches = 1 + _highest_number(spark, f"{changes}/batch_no=*")
+    n_published = _highest_number(spark, f"{snapshots}/*/_SUCCESS")
+    if n_published < n_batches:
+        rows = read_batches(spark, changes, aggregate.schema.toNullable().toDDL())
+        rows = rows.where(F.col("batch_no") >= n_published)
+        if n_published > 0:
+            rows = rows.union(reader.parquet(f"{snapshots}/{n_published}").withColumn("batch_no", F.lit(-1)))
+        values = [quoted(name) for name in aggregate.columns if name not in keys]
+        latest = rows.groupBy(*map(quoted, keys)).agg(F.max_by(F.struct(*values), "batch_no").alias("latest"))
+        latest.select(*map(quoted, keys), "latest.*").write.parquet(f"{snapshots}/{n_batches}", mode="overwrite")
+    return reader.parquet(f"{snapshots}/{n_batches}")
+
+
+def _highest_number(spark: SparkSession, pattern: str) -> int:
+    """The highest of the last numbers in the matching paths, or -1."""
+    return max((int(re.findall("[0-9]+", path)[-1]) for path in matching_paths(spark, pattern)), default=-1)

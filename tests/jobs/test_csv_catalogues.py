@@ -53,6 +53,15 @@ def test_charts_skip_and_report_what_the_catalogue_lacks(spark, catalogue, tmp_p
     assert written_csv(tmp_path / "out" / "correlations").correlation[5] == pytest.approx(-1)
 
 
+def test_cleaning_and_charts_need_no_id_column(spark, catalogue, tmp_path):
+    catalogue.write_text("Title,Year,Rating\nA,1994,8\nB,1995,6\n")
+    expected = [(None, "A", 1994, 8.0, 1990, None), (None, "B", 1995, 6.0, 1990, None)]
+    assert_rows(movies.movie_cleaning(spark, str(catalogue), str(tmp_path / "out"), splittable=True), expected)
+    assert "movie_id" not in written_csv(tmp_path / "out" / "cleaned_movies")
+    trend = movies.movie_chart_tables(spark, str(tmp_path / "in")).where("chart = 'rating_by_year'").drop("chart")
+    assert_rows(trend, [("1994", 8.0), ("1995", 6.0)])
+
+
 def test_charts_fail_without_a_csv_file(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no CSV file"):
         movies.movie_chart_tables(spark, str(tmp_path))

@@ -1,3 +1,5 @@
+import re
+from collections import Counter
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -7,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from tabspark.jobs import saved_forest
 from tabspark.jobs import streams as jobs
 from tabspark.streaming import stored_tables
-from tests.support import assert_rows, rows_of
+from tests.jobs.test_movie_files import number
+from tests.support import assert_rows, load_table, rows_of, to_pandas
 
 
 def deliver(table, landing, part, n_parts=4):
@@ -29,6 +32,19 @@ def fail_after_storing(monkeypatch, failing_batch):
         monkeypatch.setattr(module, "write_batch", write_then_fail)
 
 
+def expected_rows(spark, data_dir, name):
+    """What each stored table should hold, worked out in plain Python."""
+    films = load_table(data_dir, "movies")
+    if name == "stream_genre_counts":
+        return Counter(re.split("[,|;]", g)[0].strip() for title, g in zip(films.title, films.genre) if title and g).items()
+    if name == "stream_daily_ratings":
+        days = films.rating.map(lambda text: number((text or "").strip())).groupby(films.listed_at.dt.date)
+        return [(day, len(ratings), ratings.count(), ratings.mean() if ratings.count() else None) for day, ratings in days]
+    scored = to_pandas(saved_forest.forest_batch_scoring(spark, data_dir)).merge(load_table(data_dir, "biopsies"))
+    cells = scored.probability.groupby([scored.diagnosis.where(scored.diagnosis.isin([0, 1]), -1), scored.prediction])
+    return [(*map(int, cell), len(probabilities), probabilities.mean()) for cell, probabilities in cells]
+
+
 @pytest.mark.parametrize(
     "name, source", [
         ("stream_genre_counts", "movies"),
@@ -52,9 +68,10 @@ def test_batches_stops_and_restarts_do_not_change_the_result(spark, odd_dir, tmp
         fail_after_storing(patch, failing_batch=2)
         resume()
 
-    in_one_batch = rows_of(job())
-    assert_rows(resume(), in_one_batch)
-    assert_rows(resume(), in_one_batch)
+    expected = expected_rows(spark, odd_dir, name)
+    assert_rows(job(), expected)
+    assert_rows(resume(), expected)
+    assert_rows(resume(), expected)
     if source == "biopsies":
         scored = saved_forest.forest_batch_scoring(spark, odd_dir)
         stored, unscored = (spark.read.parquet(str(tmp_path / "out" / each)) for each in ("predictions", "unscored"))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tabspark.plans.bounded import local_frame
 from tabspark.sources.csv_files import read_csv, read_headerless_csv, write_csv
+from tabspark.sources.csv_shape import csv_shape
 from tabspark.sources.csv_text import csv_records
-from tabspark.sources.file_tree import find_csv_table, list_files, original_path, read_files, write_file_tree
+from tabspark.sources.file_tree import find_csv_table, list_files, original_path, write_file_tree
 from tabspark.sources.outputs import Outputs
 from tabspark.sources.tables import labeled_table
-from tests.support import assert_rows, written_csv, written_report
+from tests.support import assert_rows, rows_of, written_csv, written_report
 
 AWKWARD_TEXT = st.text('a ,"\\\n\r\t#\u00e9', max_size=5)
 
@@ -48,7 +49,20 @@ def test_unpacked_files_stay_inside_their_tree(spark, tmp_path):
     root = str(tmp_path / "the tree")
     write_file_tree(local_frame(spark, files, "path string, text string"), "path", "text", f"file:{root}")
     assert [entry.name for entry in tmp_path.iterdir()] == ["the tree"]
-    assert_rows(read_files(list_files(spark, root), root).select(original_path(F.col("location")), "text"), files)
+    listed = rows_of(list_files(spark, root).select(original_path(F.col("location")), "location"))
+    assert sorted((path, (tmp_path / "the tree" / location).read_text()) for path, location in listed) == sorted(files)
+
+
+@pytest.mark.parametrize("bytes_per_piece", [1, 7, 1_000])
+def test_a_files_shape_does_not_depend_on_where_it_is_cut(spark, tmp_path, bytes_per_piece):
+    (tmp_path / "list.csv").write_bytes('\ufeff\r\n"a,\n""b",c,\r\n\r\n"\n\n",2\n""\n,,,,'.encode())
+    assert csv_shape(spark, str(tmp_path), "list.csv", bytes_per_piece) == (3, 3)
+
+
+def test_a_file_without_quoted_line_breaks_can_be_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("n,text\n" + f"1,{'x' * 97}\n" * 100_000)
+    df = read_csv(spark, str(tmp_path / "big.csv"), splittable=True)
+    assert df.rdd.getNumPartitions() > 1 and df.count() == 100_000
 
 
 def test_a_folder_of_part_files_is_found_by_its_own_name(spark, tmp_path):
