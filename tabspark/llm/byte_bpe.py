@@ -66,10 +66,10 @@ class ByteBpe(WordEncoder):
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         # Under another pattern a pre-token might reach across words.
-        return super().encode(texts) if self._pattern == SPLIT_PATTERN else self.encode_each(texts.to_pylist())
+        return super().encode(texts) if self._pattern == SPLIT_PATTERN else self.encode_each(texts)
 
-    def encode_each(self, texts: list[str]) -> pa.ListArray:
-        matches = list(map(regex.compile(self._pattern).findall, texts))
+    def encode_each(self, texts: pa.Array) -> pa.ListArray:
+        matches = list(map(regex.compile(self._pattern).findall, to_vector(texts)))
         pre_tokens = [match.encode() for found in matches for match in found]
         slots = self._whole.find(pre_tokens)
         whole_ids = np.where(slots < 0, -1, self._id_by_slot[slots]).tolist()

@@ -9,10 +9,9 @@ from tabspark.llm import quality
 from tabspark.llm.byte_bpe import ByteBpe
 from tabspark.llm.jaccard_join import SHINGLE_WORDS, THRESHOLD, jaccard_classes
 from tabspark.llm.language_id import MAX_EXAMPLES_PER_LANGUAGE, LanguageModel
-from tabspark.llm.packing import CAPACITY, assemble_sequences, cut_pieces, ids_crc32, pack_pieces
+from tabspark.llm.packing import CAPACITY, assemble_sequences, cut_pieces, pack_pieces
 from tabspark.llm.page_differencing import extract_main_text
 from tabspark.llm.substring_dedup import remove_repeated_passages
-from tabspark.llm.texts import map_values
 from tabspark.llm.token_files import read_token_files, write_token_files
 from tabspark.llm.tokens import LibraryEncoder, tokenizer_file
 from tabspark.llm.toxicity import MAX_EXAMPLES_PER_GRADE, SeverityModel
@@ -109,12 +108,7 @@ def token_file_index(
     folder = f"{output_dir or fresh_folder(spark, 'token_file_index')}/tokens"
     encoder = LibraryEncoder(tokenizer_file(STORAGE_VOCABULARY, tokenizer_dir))
     write_token_files(read_table(spark, data_dir, "documents"), folder, encoder)
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        map_values(ids_crc32, F.col("ids"), "long").alias("ids_crc32"),
-    )
+    return read_token_files(spark, folder, with_ids=False)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ result is one global packing, whatever the partitioning.
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.llm.texts import bounded_runs, list_array, list_values, places_within, text_of
-from tabspark.llm.tokens import BYTES_PER_STEP, END_ID, WordEncoder, on_workers
+from tabspark.llm.tokens import BYTES_PER_STEP, END_ID, WordEncoder, ids_crc32, on_workers
 from tabspark.plans.batches import to_vector
 from tabspark.plans.bounded import collect_mapping, local_frame
 from tabspark.plans.prefix_scan import row_numbers
@@ -81,13 +80,6 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def ids_crc32(ids: pa.ListArray) -> pa.Array:
-    """The CRC-32 of each array, read as little-endian unsigned 32-bit numbers."""
-    values, offsets = list_values(ids)
-    values, offsets = values.astype("<u4"), offsets.tolist()
-    return pa.array([zlib.crc32(values[start:stop]) for start, stop in zip(offsets, offsets[1:])], pa.int64())
-
-
 def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter[int], int]]:
     """Plan sequences for so many pieces of each length: a sequence's lengths, and how many such to make.
 

@@ -16,10 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabspark.llm.grammar import Grammar
 from tabspark.llm.texts import bounded_runs, list_array, list_values, offsets_of, text_of
-from tabspark.llm.tokens import BYTES_PER_STEP, END_ID, WordEncoder, on_workers
+from tabspark.llm.tokens import BYTES_PER_STEP, END_ID, WordEncoder, ids_crc32, on_workers
 from tabspark.plans.batches import to_vector
 from tabspark.plans.joins import lookup_join
 from tabspark.plans.prefix_scan import running_sums
@@ -75,22 +76,27 @@ def write_token_files(
     parts.selectExpr("part", "stream_stop - n_tokens AS stream_start").write.parquet(f"{folder}/parts")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored documents: ``doc_id``, ``start`` (the number of ids before it) and ``ids``."""
+def read_token_files(spark: SparkSession, folder: str, *, with_ids: bool = True) -> DataFrame:
+    """The stored documents: ``doc_id``, ``start`` (the number of ids before it), ``n_tokens``, ``ids_crc32``, ``ids``.
+
+    Without the ids themselves, all is still decoded and checksummed, which verifies a corpus.
+    """
+    schema = StructType.fromDDL(f"doc_id long, start long, n_tokens long, ids_crc32 long{', ids array<int>' * with_ids}")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _rows(batches):
             offsets = offsets_of(np.array(shard["doc_lengths"]))
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array(shard["doc_ids"], pa.int64()),
-                    "start": shard["stream_start"] + shard["part_start"] + offsets[:-1],
-                    "ids": list_array(Grammar.from_bytes(shard["grammar"]).expand(), offsets),
-                }
-            )
-
-    placed = lookup_join(_shards(spark, folder), _parts(spark, folder), ["part"])
-    return placed.mapInArrow(documents, "doc_id long, start long, ids array<int>")
+            ids = list_array(Grammar.from_bytes(shard["grammar"]).expand(), offsets)
+            found = {
+                "doc_id": pa.array(shard["doc_ids"], pa.int64()),
+                "start": shard["stream_start"] + shard["part_start"] + offsets[:-1],
+                "n_tokens": np.diff(offsets),
+                "ids_crc32": ids_crc32(ids),
+                "ids": ids,
+            }
+            yield pa.record_batch(found).select(schema.names)
+
+    return lookup_join(_shards(spark, folder), _parts(spark, folder), ["part"]).mapInArrow(documents, schema)
 
 
 def read_token_span(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:

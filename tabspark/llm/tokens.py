@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,10 +21,13 @@ from tabspark.plans.batches import to_vector
 
 END_ID = 2
 BYTES_PER_STEP = 3 * 2**20
-MAX_REMEMBERED_BYTES = 40 * 2**20
-WORDS_PER_CALL = 512
+MAX_REMEMBERED_BYTES = 32 * 2**20
+WORDS_PER_CALL = 256
+PLAIN_WORD = r"\A \pL+\z"
+# How byte-level and SentencePiece vocabularies spell the space that starts a word.
+WORD_STARTS = ("\u0120", "\u2581")
 # Awkward text on which a tokenizer must give the same ids word by word as in one piece.
-PROBE = "It's  a test,\tisn't it...  \n\n  Déjà vu. A.B.C, 3.14 x.,y 1,000\r\nΟΔΟΣ. 東京 é   a!\nb.\n\n(end) "
+PROBE = "It's  a test,\tisn't it...  \n\n  Déjà vu. A.B.C, 3.14 x.,y a-b c/d(e) 1,000\r\nΟΔΟΣ. 東京 é   a!\nb.\n\n(end) "
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
@@ -38,7 +43,7 @@ class WordEncoder(ABC):
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     @abstractmethod
-    def encode_each(self, texts: list[str]) -> pa.ListArray:
+    def encode_each(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text on its own."""
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -54,7 +59,7 @@ class WordEncoder(ABC):
         known = to_vector(places.drop_null())
         is_new = np.ones(len(words), bool)
         is_new[known] = False
-        new_ids = self.encode_each(words.filter(is_new).cast(pa.string()).to_pylist())
+        new_ids = self.encode_each(words.filter(is_new).cast(pa.string()))
         sources = len(known) + np.cumsum(is_new) - 1
         sources[known] = np.arange(len(known))
         ids = pa.concat_arrays([self._ids.filter(used), new_ids]).take(sources)
@@ -73,34 +78,49 @@ class LibraryEncoder(WordEncoder):
     def __init__(self, path: str | Path) -> None:
         super().__init__()
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._tokenizer: Tokenizer | None = None
-        probe = list_values(super().encode(pa.array([PROBE])))[0]
-        self._splits_at_words = np.array_equal(probe, list_values(self.encode_each([PROBE]))[0])
+        self._parsed: tuple[Tokenizer, np.ndarray] | None = None
+        self._splits_at_words = True
+        in_one_piece = self._loaded()[0].encode(PROBE, add_special_tokens=False).ids
+        self._splits_at_words = self.encode(pa.array([PROBE]))[0].as_py() == in_one_piece
 
     def __getstate__(self) -> dict:
-        return vars(self) | {"_tokenizer": None}
+        return vars(self) | {"_parsed": None}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return super().encode(texts) if self._splits_at_words else self.encode_each(texts.to_pylist())
-
-    def encode_each(self, texts: list[str]) -> pa.ListArray:
-        ids: list[int] = []
-        lengths = np.zeros(len(texts), np.int64)
-        for start in range(0, len(texts), WORDS_PER_CALL):
-            some = texts[start : start + WORDS_PER_CALL]
-            encoding = self._loaded().encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            owners = np.array(encoding.word_ids, np.int64)
-            lengths[start : start + len(some)] = np.bincount(owners, minlength=len(some))
-        return list_array(np.array(ids, np.int32), offsets_of(lengths))
-
-    def _loaded(self) -> Tokenizer:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.encode_special_tokens = True
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return self._tokenizer
+        return super().encode(texts) if self._splits_at_words else self.encode_each(texts)
+
+    def encode_each(self, texts: pa.Array) -> pa.ListArray:
+        """Plain words are joined for the library, which halves its time, and parted again at their marked tokens."""
+        tokenizer, is_marked = self._loaded()
+        is_plain = to_vector(pc.match_substring_regex(texts, PLAIN_WORD)) & self._splits_at_words
+        joined = ["".join(some) for some in _in_calls(texts.filter(is_plain))]
+        ids = _all_of(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in joined)
+        marks = np.flatnonzero(is_marked[ids])
+        lengths = np.diff(marks, prepend=-1) if _word_end(tokenizer) else np.diff(marks, append=len(ids))
+        if len(lengths) != is_plain.sum() or lengths.sum() != len(ids):
+            is_plain, ids, lengths = np.zeros_like(is_plain), ids[:0], lengths[:0]
+
+        parts = [list_array(ids, offsets_of(lengths))]
+        for some in _in_calls(texts.filter(~is_plain)):
+            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            lengths = np.bincount(_all_of([encoding.word_ids]), minlength=len(some))
+            parts.append(list_array(_all_of([encoding.ids]), offsets_of(lengths)))
+        places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays(parts).take(places)
+
+    def _loaded(self) -> tuple[Tokenizer, np.ndarray]:
+        """The tokenizer, and for each id whether its token is marked as the end, or else the start, of a word."""
+        if self._parsed is None:
+            tokenizer = Tokenizer.from_str(self._definition)
+            tokenizer.encode_special_tokens = True
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            vocabulary, end = tokenizer.get_vocab(), _word_end(tokenizer)
+            is_marked = np.zeros(max(vocabulary.values()) + 1, bool)
+            for token, token_id in vocabulary.items():
+                is_marked[token_id] = token.endswith(end) if end else token.startswith(WORD_STARTS)
+            self._parsed = tokenizer, is_marked
+        return self._parsed
 
 
 def on_workers(
@@ -131,11 +151,30 @@ def with_token_ids(docs: DataFrame, encoder: WordEncoder, end_id: int | None = N
     return docs.withColumn("ids", map_values(encode, text_of(), "array<int>", BYTES_PER_STEP))
 
 
+def ids_crc32(ids: pa.ListArray) -> pa.Array:
+    """The CRC-32 of each array, read as little-endian unsigned 32-bit numbers."""
+    values, offsets = list_values(ids)
+    values, offsets = values.astype("<u4"), offsets.tolist()
+    return pa.array([zlib.crc32(values[start:stop]) for start, stop in zip(offsets, offsets[1:])], pa.int64())
+
+
+def _word_end(tokenizer: Tokenizer) -> str | None:
+    return getattr(tokenizer.model, "end_of_word_suffix", None)
+
+
+def _in_calls(texts: pa.Array) -> Iterator[list[str]]:
+    return (to_vector(texts[start : start + WORDS_PER_CALL]).tolist() for start in range(0, len(texts), WORDS_PER_CALL))
+
+
+def _all_of(lists: Iterable[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), np.int32)
+
+
 def _independent_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where no pre-token can continue; gives the pieces and the offsets of each text's pieces.
 
-    A cut lies before a space or line feed that follows a visible character, and before a comma or full
-    stop that follows an ASCII letter. It is left out after anything that could be non-ASCII white space.
+    A cut lies before a space or line feed that follows a visible character, and before one of ``!"#$%&()*+,-./``
+    that follows an ASCII letter. It is left out after anything that could be non-ASCII white space.
     """
     data, text_offsets = bytes_of(texts)
     before, after = data[:-1], data[1:]
@@ -146,7 +185,7 @@ def _independent_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
-    is_cut[1:-1] |= letter & ((after == ord(",")) | (after == ord(".")))
+    is_cut[1:-1] |= letter & (after >= ord("!")) & (after <= ord("/")) & (after != ord("'"))
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), np.searchsorted(cuts, text_offsets)

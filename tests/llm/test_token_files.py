@@ -53,7 +53,8 @@ def test_odd_rows_come_back_in_order_and_spans_cross_shards(spark, encoder, tmp_
     docs, folder = documents(spark, [(*row, 0) for row in rows[::-1]], "part int"), str(tmp_path / "tokens")
     write_token_files(docs, folder, encoder, tokens_per_shard=200)
     starts = accumulate(map(len, ids), initial=0)
-    assert_rows(read_token_files(spark, folder), [(row[0], start, each) for row, start, each in zip(rows, starts, ids)])
+    stored = read_token_files(spark, folder).select("doc_id", "start", "ids")
+    assert_rows(stored, [(row[0], start, each) for row, start, each in zip(rows, starts, ids)])
 
     stream = [token for each in ids for token in each]
     pieces = sorted(rows_of(read_token_span(spark, folder, len(stream) - 1_500, len(stream) - 7)))

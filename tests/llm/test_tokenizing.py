@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, library_ids
 from tests.support import assert_rows, load_table
 
 AWKWARD_TEXTS = st.lists(
-    st.text("asT'1., \n\t\r\x1c\x85  　́éΣ東\U0001f600<|", max_size=25),
+    st.text("asT'1.,!- \n\t\r\x1c\x85  　́éΣ東\U0001f600<|", max_size=25),
     min_size=200,
     max_size=200,
 )
@@ -52,7 +52,7 @@ def test_byte_bpe_gives_the_ids_of_tiktoken(vocabulary, expected_ids, texts):
 @pytest.mark.parametrize("name", [jobs.PACKING_VOCABULARY, jobs.STORAGE_VOCABULARY])
 def test_encoding_word_by_word_equals_encoding_whole_texts_even_when_words_are_forgotten(name, monkeypatch):
     monkeypatch.setattr("tabspark.llm.tokens.MAX_REMEMBERED_BYTES", 2_000)
-    letters = list("asT'1.,   \n\t\r\x1c\x85  　́éΣ東<|")
+    letters = list("asT'1.,!-   \n\t\r\x1c\x85  　́éΣ東<|")
     texts = [*ODD_TEXTS[1:], *map("".join, np.random.default_rng(0).choice(letters, (900, 20)))]
     encoder = LibraryEncoder(tokenizer_file(name))
     found = [ids for start in range(0, len(texts), 50) for ids in encoder.encode(pa.array(texts[start:][:50])).to_pylist()]
