@@ -8,7 +8,7 @@ megabytes takes only n log n steps. The ids are those that tiktoken gives for th
 from __future__ import annotations
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -19,8 +19,18 @@ from pyspark.sql import DataFrame
 
 from tabspark.functions.sql_text import named
 from tabspark.llm.perfect_hash import PerfectHash
-from tabspark.llm.texts import binary_array, bytes_of, list_array, list_values, map_values, offsets_of
-from tabspark.llm.tokens import WordEncoder, with_token_ids
+from tabspark.llm.texts import (
+    binary_array,
+    bytes_of,
+    list_array,
+    list_values,
+    map_values,
+    offsets_of,
+    struct_array,
+    text_of,
+    with_fields,
+)
+from tabspark.llm.tokens import BYTES_PER_STEP, WordEncoder, on_workers, with_token_ids
 from tabspark.plans.batches import to_vector
 
 # The pre-tokens of the GPT-2 family of vocabularies.
@@ -52,17 +62,18 @@ class ByteBpe(WordEncoder):
 
     def with_decoded(self, df: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes that ``ids`` stand for. Null gives no bytes; an unknown id is an error."""
-        by_id = {rank: token for token, rank in self._ranks.items()}
-        tokens = df.sparkSession.sparkContext.broadcast(pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary()))
+        return df.withColumn("decoded", map_values(self._decoder(), named("ids"), "binary"))
 
-        def decode(ids: pa.ListArray) -> pa.Array:
-            pieces = tokens.value.take(ids.flatten())
-            if pieces.null_count:
-                raise ValueError("An id is not in the vocabulary")
-            data, offsets = bytes_of(pieces)
-            return binary_array(data, offsets[list_values(ids)[1]])
+    def with_round_trip(self, docs: DataFrame) -> DataFrame:
+        """Add ``ids`` and then ``decoded`` in one step, which needs one Python worker per task instead of two."""
+        encode, decode = on_workers(docs.sparkSession, self), self._decoder()
 
-        return df.withColumn("decoded", map_values(decode, named("ids"), "binary"))
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return struct_array(ids=ids, decoded=decode(ids))
+
+        results = "ids array<int>, decoded binary"
+        return with_fields(docs, map_values(there_and_back, text_of(), results, BYTES_PER_STEP), results)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         # Under another pattern a pre-token might reach across words.
@@ -79,6 +90,19 @@ class ByteBpe(WordEncoder):
         )
         return list_array(ids.values, to_vector(ids.offsets)[offsets_of(np.array([*map(len, matches)], np.int64))])
 
+    def _decoder(self) -> Callable[[pa.ListArray], pa.Array]:
+        by_id = {rank: token for token, rank in self._ranks.items()}
+        tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+
+        def decode(ids: pa.ListArray) -> pa.Array:
+            pieces = tokens.take(ids.flatten())
+            if pieces.null_count:
+                raise ValueError("An id is not in the vocabulary")
+            data, offsets = bytes_of(pieces)
+            return binary_array(data, offsets[list_values(ids)[1]])
+
+        return decode
+
     def _merged(self, piece: bytes) -> list[int]:
         """Merge neighbouring parts, lowest rank first and leftmost among equals, until none form a token.
 

@@ -93,7 +93,7 @@ def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of byte-level BPE tokens, and digests of their ids and of what they decode to."""
     vocabulary = ByteBpe.from_file(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
-    return vocabulary.with_decoded(vocabulary.with_ids(_texts(spark, data_dir))).selectExpr(
+    return vocabulary.with_round_trip(_texts(spark, data_dir)).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(',', cast(ids AS array<string>)), 256) AS ids_sha256",
