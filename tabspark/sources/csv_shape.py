@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tabspark.plans.prefix_scan import running_sums
 from tabspark.plans.workspace import materialize, task_count
@@ -31,13 +33,14 @@ def csv_shape(spark: SparkSession, root: str, location: str, bytes_per_piece: in
     path = posixpath.join(base, location)
     with filesystem.open_input_file(path) as file:
         size, first = file.size(), len(codecs.BOM_UTF8) * (file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8)
+    schema = to_arrow_schema(StructType.fromDDL(PIECES))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with filesystem.open_input_file(path) as source:
             for start in (start for batch in batches for start in batch["id"].to_pylist()):
                 before = b"\n" if start == first else source.read_at(1, start - 1)
                 piece = np.frombuffer(before + source.read_at(min(bytes_per_piece, size - start), start), np.uint8)
-                yield pa.RecordBatch.from_pylist([{"start": start, **_measured(piece)}])
+                yield pa.RecordBatch.from_pylist([{"start": start, **_measured(piece)}], schema)
 
     n_tasks = task_count(spark, size // bytes_per_piece + 1, min_rows=1, max_rows=PIECES_PER_TASK)
     pieces = materialize(spark.range(first, size, bytes_per_piece, n_tasks).mapInArrow(measure, PIECES))
