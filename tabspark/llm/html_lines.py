@@ -22,11 +22,15 @@ UNSEEN_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
 # Elements that end when the next one of their kind starts, and the elements that shield them from that.
-SIBLING_TAGS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
+SIBLING_TAGS = {
+    "li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)
+}
 CONTAINER_TAGS = frozenset(("dl", "menu", "ol", "table", "ul"))
 # Elements, ARIA roles, and words in a class or id that mark what surrounds an article.
 FURNITURE_TAGS = frozenset(("aside", "dialog", "footer", "form", "menu", "nav", "search"))
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "copyright disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo "

@@ -54,7 +54,8 @@ class LanguageModel:
             return cls(examples.labels, code, np.ones(code.shape), np.zeros(0, np.int64), np.zeros((n_bits, 0)))
 
         def commonness(counts: DataFrame) -> DataFrame:
-            return counts.groupBy("feature").agg(F.max(F.col("n_docs") / examples.per_label(examples.counts)).alias("merit"))
+            share = F.col("n_docs") / examples.per_label(examples.counts)
+            return counts.groupBy("feature").agg(F.max(share).alias("merit"))
 
         vocabulary = to_vector(examples.best_features(commonness, MAX_FEATURES)["feature"])
         # Every language weighs the same, however few examples it has.

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabspark.functions.sql_text import named
 from tabspark.llm.html_lines import ARTICLE, FURNITURE, UNDECLARED, page_lines
 from tabspark.llm.texts import map_values, struct_array, text_of
 from tabspark.plans.prefix_scan import with_neighbors
@@ -43,21 +44,24 @@ def extract_main_text(pages: DataFrame, pages_per_task: int = PAGES_PER_TASK) ->
     carried = [name for name in pages.columns if name.lower() not in ("html", *results)]
     lines = map_values(_lines_of, text_of("html"), "struct<texts: array<string>, roles: binary>")
     rows = pages.select(
-        F.struct(*[pages[position] for position, name in enumerate(pages.columns) if name in carried]).alias("row"),
+        F.struct(*map(named, carried)).alias("row"),
         F.lower(F.regexp_extract(text_of("url"), URL_PATTERN, 1)).alias("host"),
         F.regexp_extract(text_of("url"), URL_PATTERN, 2).alias("path"),
         lines.alias("lines"),
     )
     outline = F.expr(
         """struct(host, path, lines.roles,
-        transform(lines.texts, line -> xxhash64(line)) AS hashes, transform(lines.texts, line -> length(line)) AS sizes)"""
+        transform(lines.texts, line -> xxhash64(line)) AS hashes,
+        transform(lines.texts, line -> length(line)) AS sizes)"""
     )
     order = [F.col("host"), F.col("path"), F.col("row.page_id")]
     beside = with_neighbors(rows, order, outline, NEIGHBORS, pages_per_task)
     difference = F.arrow_udf(_differenced, "struct<text: string, n_partners: long, n_shared_lines: long>")
     found = beside.select("row", difference("lines.texts", F.array(outline, *NEIGHBORS)).alias("main"))
     return found.select(
-        "row.*", "main.text", F.length("main.text").cast("long").alias("n_chars"), "main.n_partners", "main.n_shared_lines"
+        "row.*", "main.text", F.length(
+            "main.text"
+        ).cast("long").alias("n_chars"), "main.n_partners", "main.n_shared_lines"
     )
 
 
@@ -125,6 +129,8 @@ def _main_text(lines: list[str], outlines: list[dict | None]) -> tuple[str, int,
 def _adds_nothing(page: dict, other: dict) -> bool:
     """Whether, furniture aside, the page has no more than a date or a counter that the other lacks."""
     known = set(other["hashes"])
-    content = [(line, size) for line, size, role in zip(page["hashes"], page["sizes"], page["roles"]) if role != FURNITURE]
+    content = [
+        (line, size) for line, size, role in zip(page["hashes"], page["sizes"], page["roles"]) if role != FURNITURE
+    ]
     own = [size for line, size in content if line not in known]
     return max(own, default=0) < OWN_LINE_CHARS and sum(own) <= (1 - COPY_SHARE) * sum(size for _, size in content)

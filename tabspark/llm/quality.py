@@ -54,8 +54,9 @@ STANDARD = Policy(
 )
 STRICT = Policy("v3", hard=(*STANDARD.hard, *STANDARD.soft))
 
+# Whether a phrase equals one beside it in sort order. The last word is the likeliest to differ.
 _REPEATED = " OR ".join(
-    "(" + " AND ".join(f"phrase.{word} = get(phrases, at + {side}).{word}" for word in ("third", "second", "first")) + ")"
+    " AND ".join(f"phrase.{word} = get(phrases, at + {side}).{word}" for word in ("third", "second", "first"))
     for side in (-1, 1)
 )
 # In Java's patterns \s is ASCII white space, which is what separates words.

@@ -43,7 +43,9 @@ class SparseRows:
         return cls(offsets, features, values)
 
     def to_arrow(self) -> pa.StructArray:
-        return struct_array(features=list_array(self.features, self.offsets), values=list_array(self.values, self.offsets))
+        return struct_array(
+            features=list_array(self.features, self.offsets), values=list_array(self.values, self.offsets)
+        )
 
     def per_entry(self, of_rows: np.ndarray) -> np.ndarray:
         """Each row's value, repeated for all its entries."""

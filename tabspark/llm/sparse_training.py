@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tabspark.llm.sparse_features import SPARSE_TYPE, SparseRows
 from tabspark.llm.texts import map_values, text_of
@@ -30,7 +31,7 @@ Loss = Callable[[np.ndarray, SparseRows, np.ndarray], tuple[float, np.ndarray]]
 
 @dataclass(frozen=True)
 class Examples:
-    """A stored sample as rows of ``key``, ``label`` (a place in ``labels``) and sparse ``x``, with each label's count."""
+    """A stored sample as rows of ``key``, ``label`` (a place in ``labels``) and sparse ``x``."""
 
     rows: DataFrame
     labels: list[Any]
@@ -52,7 +53,7 @@ class Examples:
         rows = rows.where("size(x.features) > 0")
         counts = collect_mapping(rows.groupBy("label").count(), MAX_LABELS, "labels")
         names = sorted(counts)
-        place = F.array_position(F.lit(names).cast(f"array<{rows.schema['label'].dataType.simpleString()}>"), F.col("label"))
+        place = F.array_position(F.lit(names).cast(ArrayType(rows.schema["label"].dataType)), F.col("label"))
         return cls(rows.withColumn("label", place - 1), names, np.array([counts[name] for name in names]))
 
     def best_features(self, merit: Callable[[DataFrame], DataFrame], max_features: int) -> pa.Table:
@@ -136,7 +137,9 @@ def _sampled(labels: DataFrame, max_per_label: int) -> DataFrame:
     counts = collect_mapping(labels.groupBy("label").count(), MAX_LABELS, "labels")
     if not counts:
         return labels
-    shares = F.create_map(*[F.lit(item) for label, n in counts.items() for item in (label, (2 * max_per_label + 50) / n)])
+    shares = F.create_map(
+        *[F.lit(item) for label, n in counts.items() for item in (label, (2 * max_per_label + 50) / n)]
+    )
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     thinned = labels.where(draw <= shares[F.col("label")])
     place = F.row_number().over(Window.partitionBy("label").orderBy(draw))

@@ -31,7 +31,8 @@ WITH texts AS (
     FROM texts LEFT JOIN covered USING (doc_id)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, failed_bits & 3 != 0 AS base_failed,
-    failed_bits & 31 = 0 AND bit_count(failed_bits) <= 1 AS kept, 'v2' AS policy, failed_bits, n_lines, n_letters, n_capitals
+    failed_bits & 31 = 0 AND bit_count(failed_bits) <= 1 AS kept, 'v2' AS policy,
+    failed_bits, n_lines, n_letters, n_capitals
 FROM measured
 """
 

@@ -163,7 +163,9 @@ class _Windows:
         distinct = np.cumsum(self.is_first) - 1
         counts[distinct[self.docs > self.first_docs[distinct]]] = 2
         addresses, offsets = self._addresses()
-        return pa.table(addresses | {"cells": binary_array(self.cells, offsets), "counts": binary_array(counts, offsets)})
+        return pa.table(
+            addresses | {"cells": binary_array(self.cells, offsets), "counts": binary_array(counts, offsets)}
+        )
 
     def suspects(self, suspected: np.ndarray) -> pa.Table:
         """The suspected windows in full, with the flags that say which of the block's windows they are."""

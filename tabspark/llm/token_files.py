@@ -81,7 +81,9 @@ def read_token_files(spark: SparkSession, folder: str, *, with_ids: bool = True)
 
     Without the ids themselves, all is still decoded and checksummed, which verifies a corpus.
     """
-    schema = StructType.fromDDL(f"doc_id long, start long, n_tokens long, ids_crc32 long{', ids array<int>' * with_ids}")
+    schema = StructType.fromDDL(
+        f"doc_id long, start long, n_tokens long, ids_crc32 long{', ids array<int>' * with_ids}"
+    )
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _rows(batches):

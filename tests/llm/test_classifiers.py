@@ -24,7 +24,9 @@ class TestLanguageId:
     def test_decoding_corrects_wrong_bits_and_discounts_unreliable_ones(self):
         code = codewords(5)
         margins = 4.0 * code * np.where(np.arange(15) < 3, -1, 1)
-        assert list(LanguageModel([], code, np.ones(code.shape), None, None).decode(margins).argmax(axis=1)) == [*range(5)]
+        assert list(
+            LanguageModel([], code, np.ones(code.shape), None, None).decode(margins).argmax(axis=1)
+        ) == [*range(5)]
         trusted = np.where(code[0] != code[1], np.arange(15) > 9, 1.0)
         mostly_second = 4.0 * np.where(trusted, code[0], code[1])[None]
         for reliabilities, winner in ((np.ones(code.shape), 1), (np.tile(trusted, (5, 1)), 0)):
@@ -41,7 +43,9 @@ class TestLanguageId:
         assert (held_out.lang_pred == held_out.lang).all() and not held_out.ambiguous.any()
 
         texts = [*ODD_TEXTS, "жук щи"]
-        odd = to_pandas(model.transform(documents(spark, [(*row, "replaced") for row in enumerate(texts)], "score string")))
+        odd = to_pandas(
+            model.transform(documents(spark, [(*row, "replaced") for row in enumerate(texts)], "score string"))
+        )
         assert list(odd.lang_pred == "und") == [not any(map(str.isalpha, text or "")) for text in texts]
         assert odd.score.between(0, 1).all() and odd.ambiguous[odd.lang_pred == "und"].all() and odd.ambiguous.iloc[-1]
 
@@ -67,7 +71,9 @@ class TestToxicity:
             return ordinal_loss(at[:5], at[5:], labels, weights)
 
         at_most = 1 / (1 + np.exp(point[:5, None] - point[5:]))
-        assert loss(point)[0] == pytest.approx(-weights @ np.log(np.diff(at_most, prepend=0, append=1)[range(5), labels]))
+        assert loss(point)[0] == pytest.approx(
+            -weights @ np.log(np.diff(at_most, prepend=0, append=1)[range(5), labels])
+        )
         slopes = [(loss(point + step)[0] - loss(point - step)[0]) / 2e-6 for step in 1e-6 * np.eye(8)]
         assert np.concatenate(loss(point)[1:]) == close_to(slopes, 1e-6)
 
@@ -85,7 +91,9 @@ class TestToxicity:
         assert held_out.severity.to_numpy() == close_to(probabilities @ model.grades)
         assert probabilities.sum(axis=1) == close_to(np.ones(len(held_out)))
 
-        odd = to_pandas(model.transform(documents(spark, [(*row, "replaced") for row in enumerate(ODD_TEXTS)], "toxic string")))
+        odd = to_pandas(
+            model.transform(documents(spark, [(*row, "replaced") for row in enumerate(ODD_TEXTS)], "toxic string"))
+        )
         assert not odd.toxic.any() and (odd.severity[:3] == 0).all()
 
     @pytest.mark.parametrize("known", [[], [(1, "word")], [(0, "word"), (1, "word")]])

@@ -34,7 +34,9 @@ def test_labels_share_a_prefix_as_often_as_the_similarity_predicts():
 def test_crowded_nodes_and_weak_links_give_what_all_pairs_give(spark, searched_depths):
     crowd = [edited(prose(120, "crowd"), seed % 4, seed) for seed in range(70)]
     chain = [" ".join(prose(400, "chain").split()[start:][:94]) for start in range(0, 200, 10)]
-    texts = dict(enumerate([*ODD_TEXTS, *crowd, *chain, *ODD_TEXTS, *crowd[:9], *[prose(50, n) for n in range(20)]], -5))
+    texts = dict(
+        enumerate([*ODD_TEXTS, *crowd, *chain, *ODD_TEXTS, *crowd[:9], *[prose(50, n) for n in range(20)]], -5)
+    )
     assert_rows(jaccard_classes(documents(spark, texts.items()), docs_per_block=16), all_pairs_classes(texts))
     assert len(searched_depths) > 1 and searched_depths == sorted(searched_depths, reverse=True)
 

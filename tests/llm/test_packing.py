@@ -58,7 +58,9 @@ def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
 
 def test_layout_job_comes_close_to_the_fewest_sequences(spark, data_dir):
     docs, placed = load_table(data_dir, "documents"), to_pandas(jobs.packing_layout(spark, data_dir), "doc_id", "piece")
-    ids = {doc_id: [*each, END_ID] for doc_id, each in zip(docs.doc_id, library_ids(jobs.PACKING_VOCABULARY, docs.text))}
+    ids = {
+        doc_id: [*each, END_ID] for doc_id, each in zip(docs.doc_id, library_ids(jobs.PACKING_VOCABULARY, docs.text))
+    }
     assert placed.groupby("doc_id").length.sum().to_dict() == {doc_id: len(each) for doc_id, each in ids.items()}
     for row in placed.itertuples():
         assert row.ids_crc32 == zlib.crc32(np.array(ids[row.doc_id][row.start :][: row.length], "<u4"))

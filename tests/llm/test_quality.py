@@ -21,7 +21,9 @@ def base_measurements(text):
 
 def test_odd_rows_are_measured_and_keep_columns_named_like_working_ones(spark):
     texts = [*ODD_TEXTS, "a b", "a a a", "a a a a", "a b c x a b c\n \n \nq\nq\nq \n<#>", prose(30_000, 0), "one"]
-    ledger = rule_ledger(documents(spark, [(None, text, "kept", "replaced") for text in texts], "words string, n_words string"))
+    ledger = rule_ledger(
+        documents(spark, [(None, text, "kept", "replaced") for text in texts], "words string, n_words string")
+    )
     found = ledger.where("failed_bits >= 0").select("text", "words", *list(quality.MEASUREMENTS)[:5])
     assert_rows(found, [(text, "kept", *base_measurements(text)) for text in texts])
     assert rule_ablations(rule_ledger(documents(spark, []))).isEmpty()
@@ -45,7 +47,9 @@ def test_each_kind_of_junk_sets_its_own_bits(spark):
 
 def test_policies_and_ablations_need_only_the_bits(spark):
     rules = [Rule(bit, name, "false") for bit, name in ((0, "a"), (1, "b"), (62, "c"))]
-    ledger = local_frame(spark, [(0, 1), (1, 10), (1, 20), (2, 5), (2 + 2**62, 7), (3 + 2**62, 9)], "failed_bits long, n_words long")
+    ledger = local_frame(
+        spark, [(0, 1), (1, 10), (1, 20), (2, 5), (2 + 2**62, 7), (3 + 2**62, 9)], "failed_bits long, n_words long"
+    )
     policy = Policy("trial", hard=("a",), soft=("b", "c"), max_soft=1)
     assert_rows(apply_policy(ledger, policy, rules).where("kept"), [(0, 1, "trial", True), (2, 5, "trial", True)])
     expected = [("trial", "a", 2, 3, 2, 30), ("trial", "b", 2, 3, 1, 7), ("trial", "c", 2, 2, 1, 7)]
@@ -59,5 +63,7 @@ def test_verdicts_match_sql_keep_good_documents_and_run_no_python(spark, data_di
     verdicts.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
     assert_matches_sql(verdicts, statements.TEXT_MEASUREMENTS, data_dir)
-    kept = to_pandas(verdicts).merge(load_table(data_dir, "labels")).query("~base_failed").groupby("quality").kept.mean()
+    kept = to_pandas(verdicts).merge(
+        load_table(data_dir, "labels")
+    ).query("~base_failed").groupby("quality").kept.mean()
     assert kept[1] > 0.99 and kept[0] < 0.15

@@ -11,7 +11,11 @@ def kept_words(rows, window):
     first = {}
     for doc_id, text in sorted(rows, key=lambda row: row[0]):
         words = words_of(text)
-        starts = [at for at in range(len(words) - window + 1) if first.setdefault((*words[at : at + window],), doc_id) < doc_id]
+        starts = [
+            at
+            for at in range(len(words) - window + 1)
+            if first.setdefault((*words[at : at + window],), doc_id) < doc_id
+        ]
         removed = {at + step for at in starts for step in range(window)}
         yield doc_id, [word for at, word in enumerate(words) if at not in removed], len(words), len(removed)
 
@@ -27,7 +31,9 @@ def test_the_sketch_never_underestimates_and_filters_once_it_is_wide_enough(widt
 @pytest.mark.parametrize("window", [3, 50])
 def test_many_blocks_remove_what_a_single_dictionary_would(spark, window):
     passage = prose(60, "shared")
-    texts = [f"{prose(seed, seed)}\n{passage if seed % 3 else prose(49, 'short')} {prose(20, -seed)}" for seed in range(90)]
+    texts = [
+        f"{prose(seed, seed)}\n{passage if seed % 3 else prose(49, 'short')} {prose(20, -seed)}" for seed in range(90)
+    ]
     rows = [*enumerate([*ODD_TEXTS, *texts, *ODD_TEXTS, *texts[:5]], start=-4), (6, texts[1])]
     cleaned = rows_of(remove_repeated_passages(documents(spark, rows[::-1]), window, bytes_per_block=2_000))
     assert sorted((row[0], words_of(row[1]), row[2], row[3]) for row in cleaned) == sorted(kept_words(rows, window))

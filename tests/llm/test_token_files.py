@@ -48,7 +48,12 @@ def test_foreign_bytes_are_refused():
 
 
 def test_odd_rows_come_back_in_order_and_spans_cross_shards(spark, encoder, tmp_path):
-    rows = [(None, "no id"), *enumerate([*ODD_TEXTS, *[prose(30, seed) for seed in range(40)]]), (99, "twice"), (99, "twice")]
+    rows = [
+        (None, "no id"),
+        *enumerate([*ODD_TEXTS, *[prose(30, seed) for seed in range(40)]]),
+        (99, "twice"),
+        (99, "twice"),
+    ]
     ids = [[*each, END_ID] for each in library_ids(jobs.STORAGE_VOCABULARY, [text for _, text in rows])]
     docs, folder = documents(spark, [(*row, 0) for row in rows[::-1]], "part int"), str(tmp_path / "tokens")
     write_token_files(docs, folder, encoder, tokens_per_shard=200)

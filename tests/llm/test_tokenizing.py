@@ -55,7 +55,9 @@ def test_encoding_word_by_word_equals_encoding_whole_texts_even_when_words_are_f
     letters = list("asT'1.,!-   \n\t\r\x1c\x85  　́éΣ東<|")
     texts = [*ODD_TEXTS[1:], *map("".join, np.random.default_rng(0).choice(letters, (900, 20)))]
     encoder = LibraryEncoder(tokenizer_file(name))
-    found = [ids for start in range(0, len(texts), 50) for ids in encoder.encode(pa.array(texts[start:][:50])).to_pylist()]
+    found = [
+        ids for start in range(0, len(texts), 50) for ids in encoder.encode(pa.array(texts[start:][:50])).to_pylist()
+    ]
     assert found == library_ids(name, texts)
 
 
