@@ -29,7 +29,9 @@ MAX_CELLS = 1_800
 MIN_CUTS_PER_PASS = 64
 MAX_POLISHING_STEPS = 50
 # How each statistic of a cell is gathered from its rows. Sums are of offsets from the mean of its parent.
-_GATHERED_BY = {"size": np.add, "sums": np.add, "squares": np.add, "id": np.minimum, "low": np.minimum, "high": np.maximum}
+_GATHERED_BY = {
+    "size": np.add, "sums": np.add, "squares": np.add, "id": np.minimum, "low": np.minimum, "high": np.maximum
+}
 
 
 def coarse_ward_cuts(df: DataFrame, id_col: str, ks: Sequence[int], max_cells: int = MAX_CELLS) -> DataFrame:
@@ -44,7 +46,8 @@ def coarse_ward_cuts(df: DataFrame, id_col: str, ks: Sequence[int], max_cells: i
     tree, cells = _refined_cells(points, len(feature_names(df)), max(max_cells, *ks))
     weighted = materialize(spark.createDataFrame(cells.select(["id", "size", "point"])))
     cuts = np.zeros((len(tree.left), len(ks)), np.int32)
-    cuts[to_vector(cells["node"])] = _cell_cuts(cells, collect_bounded(merge_clusters(weighted), len(cells), "merges"), ks)
+    merges = collect_bounded(merge_clusters(weighted), len(cells), "merges")
+    cuts[to_vector(cells["node"])] = _cell_cuts(cells, merges, ks)
     clusters = map_vectors(lambda matrix: cuts[leaves_of(tree, matrix)[0]], F.col("point"), "array<int>")
     pairs = f"inline(arrays_zip(array({', '.join(map(str, ks))}), clusters)) AS (k, cluster)"
     return points.withColumn("clusters", clusters).selectExpr(f"id AS {quoted(id_col)}", pairs)
@@ -64,12 +67,14 @@ def _refined_cells(points: DataFrame, n_features: int, max_cells: int) -> tuple[
         n_chosen = min(max(n_divisible // 2, MIN_CUTS_PER_PASS), n_divisible, max_cells - len(nodes))
         chosen = np.argsort(-costs.sum(axis=1), kind="stable")[:n_chosen]
         if not len(chosen):
-            return tree, pa.table({"node": nodes, "id": first_id, "size": size, "point": to_arrays(means)}).sort_by("id")
+            cells = pa.table({"node": nodes, "id": first_id, "size": size, "point": to_arrays(means)})
+            return tree, cells.sort_by("id")
         axis = costs[chosen].argmax(axis=1)
         tree.feature[nodes[chosen]] = axis
         tree.threshold[nodes[chosen]] = means.clip(low, np.nextafter(high, low))[chosen, axis]
         tree.left[nodes[chosen]] = len(tree.left) + 2 * np.arange(len(chosen))
-        tree, centres = joined([tree, _new_leaves(2 * len(chosen))]), np.vstack([centres, means[chosen].repeat(2, axis=0)])
+        tree = joined([tree, _new_leaves(2 * len(chosen))])
+        centres = np.vstack([centres, means[chosen].repeat(2, axis=0)])
 
 
 def _new_leaves(n: int) -> Trees:
@@ -128,7 +133,7 @@ def _levels(finest: np.ndarray, sizes: np.ndarray, means: np.ndarray) -> dict[in
 
 
 def _polished_levels(finest: np.ndarray, sizes: np.ndarray, means: np.ndarray) -> dict[int, np.ndarray]:
-    """Move cells to the group that serves them best over all cuts, which offsets the grid's coarseness.
+    """Move cells to the group that serves them best over all cuts, which offsets their coarseness.
 
     Moves can trade one cut against another, so the hierarchy whose worst cut lags least is kept.
     """

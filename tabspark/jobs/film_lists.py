@@ -76,7 +76,7 @@ def film_list_chart_tables(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _film_lists(spark: SparkSession, data_dir: str, positions: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
-    """The files with their ``header`` and where each role is ``at``, and their well-formed records with the roles' values."""
+    """The files with their ``header`` and where each role is ``at``, and the values of their well-formed records."""
     files = csv_files(read_table(spark, data_dir, "movie_files"))
     files = files.withColumn("header", header_fields(F.col("file_text")))
     files = files.withColumn("at", F.struct(*[position.alias(role) for role, position in positions.items()]))
@@ -100,12 +100,17 @@ def _cleaned_lines(files: DataFrame, films: DataFrame) -> DataFrame:
     """Each list as CSV lines: its own columns, year and rating as numbers, and the derived columns it allows."""
 
     def line(fields: str, decade: str, genre: str) -> Column:
-        added = [f"if(at.{role} IS NULL, array(), array({value}))" for role, value in (("release_year", decade), ("genre", genre))]
+        added = [
+            f"if(at.{role} IS NULL, array(), array({value}))"
+            for role, value in (("release_year", decade), ("genre", genre))
+        ]
         return csv_line(F.expr(f"concat({fields}, {', '.join(added)})")).alias("line")
 
-    as_numbers = "CASE n + 1 WHEN at.release_year THEN string(release_year) WHEN at.rating THEN string(rating) ELSE field END"
+    as_numbers = " ".join(f"WHEN at.{role} THEN string({role})" for role in YEAR_AND_RATING)
     headers = files.where("size(header) > 0").select(ID, F.lit(0), line("header", "'decade'", "'first_genre'"))
-    body = line(f"transform(fields, (field, n) -> {as_numbers})", "string(decade)", "first_genre")
+    body = line(
+        f"transform(fields, (field, n) -> CASE n + 1 {as_numbers} ELSE field END)", "string(decade)", "first_genre"
+    )
     return films.select(ID, "record_no", body).union(headers)
 
 
@@ -124,7 +129,9 @@ def _commonest(films: DataFrame, item: str, k: int) -> DataFrame:
 
 
 def _stacked(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
-    typed = {name: table.selectExpr(ID, "string(item) AS item", "double(amount) AS amount") for name, table in tables.items()}
+    typed = {
+        name: table.selectExpr(ID, "string(item) AS item", "double(amount) AS amount") for name, table in tables.items()
+    }
     return stack_results(typed, tag).select(ID, tag, "item", "amount")
 
 
@@ -151,4 +158,6 @@ def _correlations(files: DataFrame, records: DataFrame) -> DataFrame:
     pairs = numbers.selectExpr("*", "inline(numbers) AS (a, x)").selectExpr(ID, "a", "x", "inline(numbers) AS (b, y)")
     pearson = F.expr("try_divide(regr_sxy(y, x), sqrt(regr_sxx(y, x)) * sqrt(regr_syy(y, x))) AS correlation")
     measured = pairs.where("a < b").groupBy(ID, "a", "b").agg(F.regr_count("y", "x").alias("n_rows"), pearson)
-    return measured.join(files, ID).selectExpr(ID, "header[a] AS column_a", "header[b] AS column_b", "n_rows", "correlation")
+    return measured.join(files, ID).selectExpr(
+        ID, "header[a] AS column_a", "header[b] AS column_b", "n_rows", "correlation"
+    )

@@ -65,7 +65,8 @@ class Stacking(Learner):
         wanted = [(base, held_out) for base in self.bases.values()] + [(other, [NO_FOLD]) for other in others]
         models = _fit_sharing(folded, wanted)
         per_fold = [[models[base, fold] for base in self.bases.values()] for fold in held_out]
-        return [BaseProbabilities(list(self.bases), each) for each in per_fold], [models[other, NO_FOLD] for other in others]
+        beside = [models[other, NO_FOLD] for other in others]
+        return [BaseProbabilities(list(self.bases), each) for each in per_fold], beside
 
     def _fit_combiner(self, folded: DataFrame, per_fold: list[BaseProbabilities]) -> tuple[DataFrame, LogisticModel]:
         scored = materialize(score_out_of_fold(per_fold, folded, range(self.n_folds)))

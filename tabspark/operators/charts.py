@@ -52,7 +52,9 @@ def group_histograms(df: DataFrame, key: str, value: str, n_bins: int) -> DataFr
     counts = materialize(values.agg(F.count("*").alias("n_rows")))
     limits = counts.groupBy("key").agg(F.min("value").alias("low"), F.max("value").alias("high"))
     edges = limits.select("key", F.arrow_udf(inner_edges, "array<double>")("low", "high").alias("edges"))
-    filled = lookup_join(counts, edges, ["key"]).selectExpr("key", "size(filter(edges, edge -> edge <= value))", "n_rows")
+    filled = lookup_join(counts, edges, ["key"]).selectExpr(
+        "key", "size(filter(edges, edge -> edge <= value))", "n_rows"
+    )
     every_bin = limits.selectExpr("key", f"explode(sequence(0, {n_bins - 1})) AS bin_no", "0L AS n_rows")
     return every_bin.union(filled).groupBy(F.col("key").alias(key), "bin_no").agg(F.sum("n_rows").alias("n_rows"))
 

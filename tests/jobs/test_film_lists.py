@@ -27,7 +27,9 @@ def commonest(items):
 
 
 def flattened(file_id, tables):
-    return [(file_id, name, str(item), float(amount)) for name, table in tables.items() for item, amount in table.items()]
+    return [
+        (file_id, name, str(item), float(amount)) for name, table in tables.items() for item, amount in table.items()
+    ]
 
 
 def test_cleaning(spark, odd_dir):
@@ -52,16 +54,22 @@ def test_chart_tables(spark, odd_dir):
         columns = {}
         for role, aliases in CHART_ALIASES.items():
             places = [header.index(alias) for alias in aliases if alias in header]
-            places += [at for alias in aliases for at in range(len(header))[::-1] if header[at].lower() == alias.lower()]
+            places += [
+                at for alias in aliases for at in range(len(header))[::-1] if header[at].lower() == alias.lower()
+            ]
             columns[role] = [record[places[0]] if places else "" for record in records if len(record) == len(header)]
-        ratings, years = ([number(text.replace(",", "").strip()) for text in columns[role]] for role in ("rating", "year"))
+        ratings, years = (
+            [number(text.replace(",", "").strip()) for text in columns[role]] for role in ("rating", "year")
+        )
         years = [None if year is None else int(year) for year in years]
         exact = [Fraction(repr(rating)) for rating in ratings if rating is not None]
         low, high = min(exact, default=0), max(exact, default=0)
         bins = Counter(10 if low == high else min(20 * (rating - low) // (high - low), 19) for rating in exact)
         tables = {
             "rating_histogram": {bin_no: bins[bin_no] for bin_no in range(20) if exact},
-            "top_genres": commonest(piece.strip() for text in columns["genre"] if text for piece in re.split("[,|;]", text)),
+            "top_genres": commonest(
+                piece.strip() for text in columns["genre"] if text for piece in re.split("[,|;]", text)
+            ),
             "top_directors": commonest(filter(None, columns["director"])),
             "movies_per_year": Counter(year for year in years if year is not None),
             "rating_by_year": means(zip(years, ratings)),
@@ -72,7 +80,9 @@ def test_chart_tables(spark, odd_dir):
 
 def test_published_lists_reports_boxes_and_correlations(spark, tmp_path):
     # Made up for the test, with values that are wrong on purpose.
-    texts = ['Name,Year,Genres,Rating\n"A, ""B""",1994.0,x|y,8\n,1,x,1\nC,TBA,x,4\nD,1995,x,6\nshort\n', "hall\nNorth\n"]
+    texts = [
+        'Name,Year,Genres,Rating\n"A, ""B""",1994.0,x|y,8\n,1,x,1\nC,TBA,x,4\nD,1995,x,6\nshort\n', "hall\nNorth\n"
+    ]
     files = {"file_id": [1, 2], "file_path": ["a.csv", "b.csv"], "file_text": texts}
     pq.write_table(pa.table(files), tmp_path / "movie_files.parquet")
 
@@ -91,4 +101,6 @@ def test_published_lists_reports_boxes_and_correlations(spark, tmp_path):
     assert written_csv(tmp_path / "charts" / "files").set_index("file_id").skipped_charts[1] == "top_directors"
     assert written_csv(tmp_path / "charts" / "genre_boxes").set_index("genre").q2.to_dict() == {"x": 5, "y": 8}
     correlation = pytest.approx(0.960648, abs=1e-6)
-    assert written_csv(tmp_path / "charts" / "correlations").to_numpy().tolist() == [[1, "Year", "Rating", 3, correlation]]
+    assert written_csv(tmp_path / "charts" / "correlations").to_numpy().tolist() == [
+        [1, "Year", "Rating", 3, correlation]
+    ]

@@ -36,10 +36,14 @@ def expected_rows(spark, data_dir, name):
     """What each stored table should hold, worked out in plain Python."""
     films = load_table(data_dir, "movies")
     if name == "stream_genre_counts":
-        return Counter(re.split("[,|;]", g)[0].strip() for title, g in zip(films.title, films.genre) if title and g).items()
+        return Counter(
+            re.split("[,|;]", g)[0].strip() for title, g in zip(films.title, films.genre) if title and g
+        ).items()
     if name == "stream_daily_ratings":
         days = films.rating.map(lambda text: number((text or "").strip())).groupby(films.listed_at.dt.date)
-        return [(day, len(ratings), ratings.count(), ratings.mean() if ratings.count() else None) for day, ratings in days]
+        return [
+            (day, len(ratings), ratings.count(), ratings.mean() if ratings.count() else None) for day, ratings in days
+        ]
     scored = to_pandas(saved_forest.forest_batch_scoring(spark, data_dir)).merge(load_table(data_dir, "biopsies"))
     cells = scored.probability.groupby([scored.diagnosis.where(scored.diagnosis.isin([0, 1]), -1), scored.prediction])
     return [(*map(int, cell), len(probabilities), probabilities.mean()) for cell, probabilities in cells]

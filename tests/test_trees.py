@@ -137,7 +137,9 @@ class TestForest:
 
     def test_category_codes_give_the_same_forest_as_indicators(self, train):
         rows = train.selectExpr("*", "string(x1) AS port", "if(x2 > 1, string(x0 % 3), NULL) AS deck")
-        dense, coded = (fit_pipeline(rows, OneHotEncoder(["port", "deck"], as_codes), self.FOREST) for as_codes in (False, True))
+        dense, coded = (
+            fit_pipeline(rows, OneHotEncoder(["port", "deck"], as_codes), self.FOREST) for as_codes in (False, True)
+        )
         assert dense.stages[-1].importances() == coded.stages[-1].importances()
         assert list(to_pandas(dense.transform(rows)).probability) == list(to_pandas(coded.transform(rows)).probability)
 
