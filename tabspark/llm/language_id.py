@@ -7,6 +7,7 @@ well its classifier knows that language (Escalera, Pujol and Radeva 2010).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tabspark.llm.sparse_features import SparseRows, character_ngrams
 from tabspark.llm.sparse_training import Examples, fit_parameters, sigmoid, sum_over
+from tabspark.llm.stored_models import StoredModel
 from tabspark.llm.texts import map_values, struct_array, text_of, with_fields
 from tabspark.plans.batches import to_vector
 
@@ -30,10 +32,10 @@ _BYTES_PER_STEP = 2**18
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageModel(StoredModel):
     """``codewords`` (of 1 and -1) and ``reliabilities`` have a row per language, ``weights`` a row per bit."""
 
-    languages: list[str]
+    languages: Sequence[str]
     codewords: np.ndarray
     reliabilities: np.ndarray
     vocabulary: np.ndarray
@@ -91,7 +93,7 @@ class LanguageModel:
             # Two columns of zeros stand for no language; the first of them wins if nothing else scores.
             scores = np.hstack([np.zeros((len(texts), 2)), scores * (np.diff(rows.offsets) > 0)[:, None]])
             second, best = np.sort(scores)[:, -2:].T
-            names = pa.array([UNDETERMINED, UNDETERMINED, *self.languages]).take(scores.argmax(axis=1))
+            names = pa.array([UNDETERMINED, UNDETERMINED, *map(str, self.languages)]).take(scores.argmax(axis=1))
             return struct_array(lang_pred=names, score=best, ambiguous=(best - second < min_lead) | (best == 0))
 
         return with_fields(docs, map_values(predict, text_of(), RESULTS, _BYTES_PER_STEP), RESULTS)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tabspark.functions.sql_text import finite_or_null_sql
 from tabspark.llm.sparse_features import SparseRows, word_counts
 from tabspark.llm.sparse_training import Examples, fit_parameters, sigmoid
+from tabspark.llm.stored_models import StoredModel
 from tabspark.llm.texts import map_values, struct_array, text_of, with_fields
 from tabspark.plans.batches import to_arrays, to_vector
 
@@ -33,7 +34,7 @@ _BYTES_PER_STEP = 2**18
 
 
 @dataclass(frozen=True)
-class SeverityModel:
+class SeverityModel(StoredModel):
     """The rising ``grades``, the ``thresholds`` between them, and the ``weights`` that all thresholds share."""
 
     grades: np.ndarray
@@ -43,7 +44,11 @@ class SeverityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, grade: str = "toxic", max_examples_per_grade: int = MAX_EXAMPLES_PER_GRADE
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        grade: str = "toxic",
+        max_examples_per_grade: int = MAX_EXAMPLES_PER_GRADE,
     ) -> SeverityModel:
         """Learn from the whole texts of at most so many documents per value of the numeric label column ``grade``.
 

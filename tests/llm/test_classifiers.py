@@ -32,13 +32,15 @@ class TestLanguageId:
         for reliabilities, winner in ((np.ones(code.shape), 1), (np.tile(trusted, (5, 1)), 0)):
             assert LanguageModel([], code, reliabilities, None, None).decode(mostly_second).argmax() == winner
 
-    def test_many_languages_are_told_apart_and_odd_texts_are_flagged(self, spark):
+    def test_many_languages_are_told_apart_and_odd_texts_are_flagged(self, spark, tmp_path):
         syllables = [consonant + vowel for consonant in "bdgklmnprst" for vowel in "aeiou"]
         languages = {f"l{number}": random.Random(number).sample(syllables, 12) for number in range(7)}
         rows = [(n, prose(40, n, languages[f"l{n % 7}"]), f"l{n % 7}") for n in range(420)]
         junk = [(None, "no id", "x"), (-1, None, "x"), (-2, "123", "x"), (-3, "no language", None), rows[0]]
         model = LanguageModel.fit(documents(spark, rows[:350] + junk, "lang string"), max_examples_per_language=30)
-        assert model.languages == list(languages)
+        model.save(spark, str(tmp_path / "model"))
+        model = LanguageModel.load(spark, str(tmp_path / "model"))
+        assert list(model.languages) == list(languages)
         held_out = to_pandas(model.transform(documents(spark, rows[350:], "lang string")))
         assert (held_out.lang_pred == held_out.lang).all() and not held_out.ambiguous.any()
 
@@ -77,12 +79,14 @@ class TestToxicity:
         slopes = [(loss(point + step)[0] - loss(point - step)[0]) / 2e-6 for step in 1e-6 * np.eye(8)]
         assert np.concatenate(loss(point)[1:]) == close_to(slopes, 1e-6)
 
-    def test_four_grades_are_learned_on_one_scale(self, spark):
+    def test_four_grades_are_learned_on_one_scale(self, spark, tmp_path):
         insults = {0: "", 1: "Grumph,", 2: "BLARG", 5: "zonk!"}
         rows = [(n, f"{prose(40, n)} {word} {word}", grade) for n, (grade, word) in enumerate([*insults.items()] * 130)]
         junk = [(-1, None, 5), (-2, "zonk", None), (None, "zonk", 0), rows[0]]
         train = documents(spark, rows[:440] + junk, "level int")
         model = SeverityModel.fit(train, train, "level", max_examples_per_grade=100)
+        model.save(spark, str(tmp_path / "model"))
+        model = SeverityModel.load(spark, str(tmp_path / "model"))
         assert list(model.grades) == [0, 1, 2, 5] and (np.diff(model.thresholds) > 0).all()
 
         held_out = to_pandas(model.transform(documents(spark, rows[440:], "level int")))
