@@ -7,21 +7,24 @@
    that first meet there. The similarities found tell how many links are still missed, and the prefixes are
    shortened by as much as that estimate demands, until it meets the target recall.
 
-Pairs exist only inside a task. A crowded node is cut into tiles of bounded size, and each tile returns one
-row per document, so neither shuffles nor results hold a row per pair.
+Pairs exist only inside a task. In a crowded node, documents close to one pivot are linked without being
+compared. The other pairs are cut into tiles of bounded size, and each tile returns one row per document, so
+neither shuffles nor results hold a row per pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tabspark.llm.minhash import LEVEL_BYTES, LEVEL_TYPE, SKETCH_TYPE, Forest
-from tabspark.llm.texts import bytes_of, map_values, text_of
+from tabspark.llm.cliques import clique_links, clique_members
+from tabspark.llm.minhash import LEVEL_BYTES, LEVEL_TYPE, Forest
+from tabspark.llm.texts import bytes_of, text_of
 from tabspark.llm.tile_links import verified_links
 from tabspark.plans.components import connected_components
 from tabspark.plans.joins import lookup_join
@@ -59,7 +62,7 @@ def jaccard_classes(
     forest = Forest(shingle_words, n_trees, _longest_prefix(threshold, n_trees, min(FIRST_CHANCE, target_recall)))
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).where("doc_id IS NOT NULL")
     texts = on_all_cores(texts, "doc_id")
-    sketched = materialize(_with_sketch(texts, forest).select("doc_id", "digest", "size", "labels"))
+    sketched = materialize(forest.with_sketch(texts).select("doc_id", "digest", "size", "labels"))
     documents = materialize(sketched.groupBy("doc_id").agg(F.expr("min(if(size > 0, digest, NULL)) AS digest")))
     originals = documents.dropna().groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     originals = materialize(originals)
@@ -67,14 +70,17 @@ def jaccard_classes(
     sure_depth = _longest_prefix(threshold, n_trees, target_recall)
     indexed = sketched.join(originals, ["digest", "doc_id"]).dropDuplicates(["digest", "doc_id"])
     leaves = materialize(_matched_leaves(indexed, forest, sure_depth, tasks_like_scan(sketched)))
-    depth, deeper, links, visited = forest.depth, None, None, None
+    leaves, links = _with_cliques(leaves, texts, forest, threshold, docs_per_block)
+
+    depth, deeper, visited = forest.depth, None, []
     while depth != deeper:
-        nodes = materialize(_new_nodes(leaves, depth, visited, docs_per_block))
-        tiles = _tiles(texts, _below_nodes(leaves, depth), nodes, forest)
-        found = materialize(verified_links(tiles, forest, threshold, depth, deeper))
-        links, visited = (found, nodes) if links is None else (links.union(found), visited.union(nodes))
-        deeper, depth = depth, _needed_depth(links, n_trees, range(depth, sure_depth - 1, -1), target_recall)
-    return _per_document(documents, originals, links)
+        below = _below_nodes(leaves, depth)
+        visited.append(materialize(_new_nodes(below, visited, docs_per_block)))
+        tiles = _tiles(texts, below, visited[-1], forest)
+        links.append(materialize(verified_links(tiles, forest, threshold, depth, deeper)))
+        found = reduce(DataFrame.union, links)
+        deeper, depth = depth, _needed_depth(found, n_trees, range(depth, sure_depth - 1, -1), target_recall)
+    return _per_document(documents, originals, found)
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -111,11 +117,6 @@ def _needed_depth(links: DataFrame, n_trees: int, depths: range, target_recall:
     return next((depth for depth, n in zip(depths, reached) if not total or n >= target_recall * total), depths[-1])
 
 
-def _with_sketch(texts: DataFrame, forest: Forest) -> DataFrame:
-    sketched = texts.withColumn("sketch", map_values(forest.sketch, F.col("text"), SKETCH_TYPE, 2**19))
-    return sketched.select("*", "sketch.*")
-
-
 def _matched_leaves(indexed: DataFrame, forest: Forest, min_depth: int, n_tasks: int) -> DataFrame:
     """The leaves of the sorted tries that share ``min_depth`` levels with another, and how deep they match."""
 
@@ -137,33 +138,67 @@ def _matched_leaves(indexed: DataFrame, forest: Forest, min_depth: int, n_tasks:
 
 def _below_nodes(leaves: DataFrame, depth: int) -> DataFrame:
     node = F.substring("label", 1, LEVEL_BYTES * (1 + depth))
-    return leaves.where(F.col("matched") >= depth).select(node.alias("node"), "doc_id", "size", "copies")
+    return leaves.where(F.col("matched") >= depth).withColumn("node", node).drop("label", "matched")
+
+
+def _with_cliques(
+    leaves: DataFrame, texts: DataFrame, forest: Forest, threshold: float, docs_per_block: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The leaves with their ``clique``, if any, and the links within cliques. A pivot is a crowd's lowest id."""
+    below = _below_nodes(leaves, forest.depth)
+    crowds = below.groupBy("node").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("pivot"))
+    crowds = materialize(crowds.where(F.col("n_docs") > docs_per_block))
+    if not crowds.count():
+        return leaves.withColumn("clique", F.lit(None).cast("long")), []
+    candidates = lookup_join(below, crowds, ["node"]).groupBy("doc_id", "copies").agg(F.min("pivot").alias("clique"))
+    members = materialize(clique_members(candidates, texts, forest, threshold))
+    return lookup_join(leaves, members.drop("copies"), ["doc_id"], "left"), [clique_links(members)]
 
 
-def _new_nodes(leaves: DataFrame, depth: int, visited: DataFrame | None, docs_per_block: int) -> DataFrame:
-    """The nodes at this depth that can hold a new pair: no earlier tree or deeper level has the same leaves."""
-    nodes = _below_nodes(leaves, depth).groupBy("node")
-    nodes = nodes.agg(
+def _new_nodes(below: DataFrame, visited: Sequence[DataFrame], docs_per_block: int) -> DataFrame:
+    """The nodes that can hold a new pair: no earlier tree or deeper level has the same leaves.
+
+    A node's ``core`` is its largest clique. Its blocks come after the ``n_open`` blocks of all other leaves.
+    """
+    load = F.least(F.count("*"), F.greatest(F.count("*") / docs_per_block, F.sum("size") / SHINGLES_PER_BLOCK))
+    parts = below.groupBy("node", "clique").agg(
         F.count("*").alias("n_docs"),
         F.min("doc_id").alias("lowest_id"),
         F.bit_xor(F.xxhash64("doc_id")).alias("membership"),
-        F.sum("size").alias("size"),
+        load.alias("load"),
+    )
+    nodes = parts.groupBy("node").agg(
+        F.sum("n_docs").alias("n_docs"),
+        F.min("lowest_id").alias("lowest_id"),
+        F.bit_xor("membership").alias("membership"),
+        F.sum("load").alias("load"),
+        F.expr("max(load) FILTER (WHERE clique IS NOT NULL) AS core_load"),
+        F.expr("max_by(clique, load) FILTER (WHERE clique IS NOT NULL) AS core"),
+    )
+    layout = """struct(node, core, ceil(load - coalesce(core_load, 0)) AS n_open,
+        coalesce(ceil(core_load), 0) AS n_core)"""
+    distinct = nodes.where("n_docs > 1").groupBy(_NODE_MEMBERS).agg(F.expr(f"min({layout}) AS first"))
+    for earlier in visited:
+        distinct = distinct.join(earlier.select(_NODE_MEMBERS), _NODE_MEMBERS, "left_anti")
+    return distinct.select(*_NODE_MEMBERS, "first.*").where("n_open > 0")
+
+
+def _tiles(texts: DataFrame, below: DataFrame, nodes: DataFrame, forest: Forest) -> GroupedData:
+    """The shingles of the documents below each node, grouped by node and pair of blocks, of which one is open."""
+    placed = lookup_join(below, nodes.drop(*_NODE_MEMBERS), ["node"]).selectExpr(
+        "*",
+        "if(clique = core, n_open + pmod(xxhash64(doc_id), n_core), pmod(xxhash64(doc_id), n_open)) AS block",
+        "if(clique = core, n_open, n_open + n_core) AS n_met",
+    )
+    places = F.collect_list(F.struct("node", "block", "n_met")).alias("places")
+    wanted = placed.groupBy("doc_id", "copies", "clique").agg(places)
+    columns = ["doc_id", "copies", "clique", "digest", "labels", "shingles"]
+    dealt = (
+        forest.with_sketch(lookup_join(texts, wanted, ["doc_id"]))
+        .select(*columns, F.inline("places"))
+        .selectExpr("*", "explode(sequence(0L, n_met - 1)) AS other")
+        .selectExpr(*columns, "node", "block", "least(block, other) AS low", "greatest(block, other) AS high")
     )
-    wanted = F.ceil(F.greatest(F.col("n_docs") / docs_per_block, F.max("size") / SHINGLES_PER_BLOCK))
-    distinct = nodes.where("n_docs > 1").groupBy(_NODE_MEMBERS)
-    distinct = distinct.agg(F.min("node").alias("node"), F.least(wanted, "n_docs").alias("n_blocks"))
-    return distinct if visited is None else distinct.join(visited.select(_NODE_MEMBERS), _NODE_MEMBERS, "left_anti")
-
-
-def _tiles(texts: DataFrame, leaves: DataFrame, nodes: DataFrame, forest: Forest) -> GroupedData:
-    """The shingles of the documents below each node, grouped by node and pair of blocks."""
-    members = lookup_join(leaves, nodes.select("node", "n_blocks"), ["node"])
-    wanted = members.groupBy("doc_id", "copies").agg(F.collect_list(F.struct("node", "n_blocks")).alias("nodes"))
-    columns = ["doc_id", "copies", "digest", "labels", "shingles"]
-    placed = _with_sketch(lookup_join(texts, wanted, ["doc_id"]), forest).select(*columns, F.inline("nodes"))
-    dealt = placed.selectExpr(
-        *columns, "node", "pmod(xxhash64(doc_id), n_blocks) AS block", "explode(sequence(0L, n_blocks - 1)) AS other"
-    ).selectExpr(*columns, "node", "block", "least(block, other) AS low", "greatest(block, other) AS high")
     return spread(dealt, "node", "low", "high").groupBy("node", "low", "high")
 
 

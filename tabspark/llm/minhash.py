@@ -7,14 +7,26 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabspark.llm.texts import Words, binary_array, offsets_of, places_within, span_hashes, struct_array
+from tabspark.llm.texts import (
+    Words,
+    binary_array,
+    map_values,
+    offsets_of,
+    places_within,
+    span_hashes,
+    struct_array,
+    with_fields,
+)
 from tabspark.plans.batches import scrambled
 
-SKETCH_TYPE = "struct<digest: binary, size: long, labels: binary, shingles: binary>"
+SKETCH = "digest binary, size long, labels binary, shingles binary"
 # A label is its tree's number followed by 16 bits of one MinHash value per level, in sort order.
 LEVEL_TYPE = ">u2"
 LEVEL_BYTES = 2
+_BYTES_PER_STEP = 2**19
 
 
 @dataclass(frozen=True)
@@ -25,6 +37,10 @@ class Forest:
     n_trees: int
     depth: int
 
+    def with_sketch(self, texts: DataFrame) -> DataFrame:
+        """Add the fields of ``sketch`` for the non-null column ``text``."""
+        return with_fields(texts, map_values(self.sketch, F.col("text"), SKETCH, _BYTES_PER_STEP), SKETCH)
+
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """Each text's sorted 64-bit ``shingles``, their number and 128-bit ``digest``, and its label in every tree.
 

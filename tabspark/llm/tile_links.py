@@ -21,7 +21,8 @@ def verified_links(tiles: GroupedData, forest: Forest, threshold: float, depth:
 
     A row gives the document's new partners, its links counting their copies, the ``weakest`` similarity
     among them, and a ``hub`` that it is chained to. A pair belongs to the first tree in which it matches
-    to ``depth``, unless it matched to the ``deeper`` level searched before, so it is counted exactly once.
+    to ``depth``, unless it matched to the ``deeper`` level searched before or lies within a clique, so
+    it is counted exactly once.
     """
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -33,6 +34,8 @@ def verified_links(tiles: GroupedData, forest: Forest, threshold: float, depth:
         tree = int.from_bytes(tile["node"][0].as_py()[:LEVEL_BYTES], "big")
         searched = _searched_prefixes(labels, tree, depth, deeper)
         is_new = (searched[left, None] != searched[None, right]).all(axis=2)
+        cliques, in_clique = to_vector(tile["clique"].fill_null(0)), to_vector(tile["clique"].is_valid())
+        is_new &= ~((cliques[left, None] == cliques[right]) & in_clique[left, None] & in_clique[right])
         a, b = np.nonzero(np.triu(is_new, 1) if low == high else is_new)
         a, b = left[a], right[b]
         similarity = similarities(tile["shingles"], a, b)

@@ -41,6 +41,19 @@ def test_crowded_nodes_and_weak_links_give_what_all_pairs_give(spark, searched_d
     assert len(searched_depths) > 1 and searched_depths == sorted(searched_depths, reverse=True)
 
 
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    tile_rows, verified_links = [], jaccard_join.verified_links
+
+    def counting(tiles, *settings):
+        tile_rows.extend(row["count"] for row in tiles.count().collect())
+        return verified_links(tiles, *settings)
+
+    monkeypatch.setattr(jaccard_join, "verified_links", counting)
+    versions = [(n, f"{prose(200, 'page')} visitor {n % 400}") for n in range(600)]
+    assert_rows(jaccard_classes(documents(spark, versions), docs_per_block=16), [(n, 0, 599) for n in range(600)])
+    assert not tile_rows
+
+
 def test_the_climb_stops_at_once_if_links_are_strong_and_one_row_per_class_stays(spark, searched_depths):
     text = prose(2_000, 0)
     rows = [(1, text), (1, text), (2, edited(text, 1, 0)), (3, "alone"), (3, "alone"), (4, None), (None, text)]
