@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 FURNITURE, UNDECLARED, ARTICLE = range(3)
@@ -41,6 +42,7 @@ LAYOUT_WORDS = frozenset(("category", "has", "layout", "no", "tag", "with", "wit
 ARTICLE_CLASSES = frozenset(
     "article article-body article-content entry-content post-body post-content story-body".split()
 )
+REGION_TAGS = frozenset(("article", "div", "main", "td"))
 HIDDEN_STYLE = r"display\s*:\s*none|visibility\s*:\s*hidden"
 MIN_ARTICLE_SHARE = 0.25
 
@@ -54,8 +56,9 @@ def page_lines(html: str) -> list[Line]:
     """One line per block of the page, in order, with references decoded and white space collapsed.
 
     Outside a declared article, a line of nothing but links is furniture. So is everything outside it, if
-    the article holds the main heading or a fair share of the text. A form that wraps the article, as in
-    some page frameworks, does not hide it. Broken markup is read as far as possible and raises no error.
+    the article holds the main heading or a fair share of the text, and everything outside the smallest
+    element that holds both that heading and most of the text. A form that wraps the article, as in some
+    page frameworks, does not hide it. Broken markup is read as far as possible and raises no error.
     """
     parser = _LineParser()
     # The standard parser gives up on unknown marked sections, which browsers read as comments.
@@ -64,9 +67,26 @@ def page_lines(html: str) -> list[Line]:
     sizes: Counter[int] = Counter()
     for line in parser.lines:
         sizes[line.role] += len(line.text)
-    if parser.article_has_heading or sizes[ARTICLE] > MIN_ARTICLE_SHARE * (sizes[ARTICLE] + sizes[UNDECLARED]):
-        return [Line(text, FURNITURE if role == UNDECLARED else role) for text, role in parser.lines]
-    return parser.lines
+    has_heading = any(parser.lines[heading].role == ARTICLE for heading in parser.headings)
+    trusted = has_heading or sizes[ARTICLE] > MIN_ARTICLE_SHARE * (sizes[ARTICLE] + sizes[UNDECLARED])
+    region = _main_region(parser.lines, parser.headings, parser.spans)
+    return [
+        line if at in region and not (trusted and line.role == UNDECLARED) else Line(line.text, FURNITURE)
+        for at, line in enumerate(parser.lines)
+    ]
+
+
+def _main_region(lines: list[Line], headings: list[int], spans: list[range]) -> range:
+    """The smallest span with the main headings, the longest line and most of the text; else the whole page."""
+    sizes = [len(text) * (role != FURNITURE) for text, role in lines]
+    for heading in headings:
+        sizes[heading] = 0
+    before, whole = [0, *accumulate(sizes)], range(len(lines))
+    if not headings:
+        return whole
+    needed = (headings[0], headings[-1], sizes.index(max(sizes)))
+    large = (span for span in spans if 2 * (before[span.stop] - before[span.start]) > before[-1])
+    return min((span for span in large if all(at in span for at in needed)), key=len, default=whole)
 
 
 class _Element(NamedTuple):
@@ -81,10 +101,14 @@ class _Element(NamedTuple):
 
 
 class _LineParser(HTMLParser):
+    """Gathers ``lines``, the places of main ``headings``, and the ``spans`` of elements that could be the article."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.article_has_heading = False
+        self.headings: list[int] = []
+        self.spans: list[range] = []
+        self._first_lines: list[int] = []
         self._open = [_Element("")]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[tuple[str, _Element]] = []
@@ -101,7 +125,7 @@ class _LineParser(HTMLParser):
         elif tag not in VOID_TAGS:
             self._open.append(_child(self._open[-1], tag, {name: value or "" for name, value in attrs}))
             self._n_open[tag] += 1
-            self.article_has_heading |= tag == "h1" and self._open[-1].role == ARTICLE
+            self._first_lines.append(len(self.lines))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -120,7 +144,10 @@ class _LineParser(HTMLParser):
         """End the innermost open element of this kind, if there is one, and all inside it."""
         remaining = self._n_open[tag] - 1
         while 0 <= remaining < self._n_open[tag]:
-            self._n_open[self._open.pop().tag] -= 1
+            closed, first_line = self._open.pop().tag, self._first_lines.pop()
+            self._n_open[closed] -= 1
+            if closed in REGION_TAGS and self._open[-1].role != ARTICLE and not self._pieces:
+                self.spans.append(range(first_line, len(self.lines)))
 
     def _close_sibling(self, tags: tuple[str, ...]) -> None:
         if any(self._n_open[tag] for tag in tags):
@@ -136,6 +163,8 @@ class _LineParser(HTMLParser):
             # Inline furniture, such as a share link inside a paragraph, leaves the line around it.
             text = "".join(data for data, element in pieces if element.role != FURNITURE or role == FURNITURE)
             only_links = role == UNDECLARED and all(element.in_link for element in elements)
+            if self._n_open["h1"] and role != FURNITURE and not only_links:
+                self.headings.append(len(self.lines))
             self.lines.append(Line(" ".join(text.split()), FURNITURE if only_links else role))
 
 
