@@ -43,6 +43,8 @@ from tabspark.plans.workspace import full_width
 WINDOW_WORDS = 50
 BYTES_PER_BLOCK = 3 * 2**20
 BLOCKS_PER_SHARD = 6
+# Beyond this many shards, a task takes several in turn; its memory stays that of one.
+MAX_TASKS = 100_000
 SKETCH_DEPTH = 3
 COUNTERS_PER_WINDOW = 3
 RESULTS = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, stop: long>>"
@@ -59,13 +61,16 @@ def remove_repeated_passages(
     ``n_removed`` and ``removed_spans`` (word positions, stop excluded). Every row is returned: null
     texts stay null, short ones lose nothing, and an empty table stays empty. Rows with the same
     ``doc_id`` do not remove from each other, and a null id counts as the largest.
+
+    A worker needs about 40 times ``bytes_per_block`` of memory. On terabytes, raise it as far as that
+    allows: the messages are then fewer and longer, which saves most of their per-row overhead.
     """
     n_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(full_width(docs.sparkSession), math.ceil(n_bytes / bytes_per_block / BLOCKS_PER_SHARD))
     n_blocks = n_shards * max(1, math.ceil(n_bytes / bytes_per_block / n_shards))
 
     def by(key: str, df: DataFrame) -> GroupedData:
-        return df.repartitionById(n_shards, key).groupBy(key)
+        return df.repartitionById(min(n_shards, MAX_TASKS), key).groupBy(key)
 
     def sketch(block: pa.Table) -> pa.Table:
         return _Windows.of(block, window, n_shards).sketch()
