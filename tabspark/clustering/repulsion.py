@@ -8,8 +8,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The kernel falls off over a distance of about 1. A growing embedding gets more nodes, never wider gaps.
+# The kernel falls off over a distance of about 1. However wide the embedding, nodes are no further apart than this.
 MAX_SPACING = 0.75
+# Up to this many nodes a side cost little, so a narrow embedding gets this finer spacing.
+CHEAP_NODES, FINE_SPACING = 128, 0.3
 NODES_PER_STEP = 32
 # Room for the embedding to grow until the next exchange.
 GROWTH, MARGIN = 1.2, 4.0
@@ -25,7 +27,8 @@ class Grid(NamedTuple):
     def around(cls, extent: float) -> Grid:
         """A grid with room for coordinates of up to this magnitude to grow."""
         width = 2 * (extent * GROWTH + MARGIN)
-        size = NODES_PER_STEP * math.ceil((width / MAX_SPACING + 1) / NODES_PER_STEP)
+        wanted = max(width / MAX_SPACING + 1, min(width / FINE_SPACING, CHEAP_NODES))
+        size = NODES_PER_STEP * math.ceil(wanted / NODES_PER_STEP)
         return cls(size, width / (size - 1))
 
     def clipped(self, position: np.ndarray) -> np.ndarray:
@@ -49,7 +52,10 @@ class Grid(NamedTuple):
         axis = np.fft.fftfreq(2 * self.size, 1 / (2 * self.size * self.spacing)).astype(np.float32)
         dx, dy = axis[:, None], axis[None, :]
         kernel = 1 / (1 + dx * dx + dy * dy)
-        spectra = np.fft.rfft2(np.stack([dx * kernel**2, dy * kernel**2, kernel]))
+        # Sharing points among nodes, and reading the forces back, both blur; dividing by that blur undoes it.
+        blur = np.outer(np.sinc(np.fft.fftfreq(2 * self.size)), np.sinc(np.fft.rfftfreq(2 * self.size))) ** 4
+        spectra = np.fft.rfft2(np.stack([dx * kernel**2, dy * kernel**2, kernel])) / blur.astype(np.float32)
+        kernel = np.fft.irfft2(spectra[2])
 
         def at(position: np.ndarray) -> np.ndarray:
             nodes, shares, (split_x, split_y) = self._corners(position)
