@@ -228,7 +228,7 @@ def _without_words(block: pa.Table, words: Words, window_starts: np.ndarray, win
     return pa.table(
         {
             "row": block["row"],
-            "text": pc.if_else(block["text"].is_valid(), texts.cast(pa.string()), None),
+            "text": pc.if_else(to_vector(block["text"].is_valid()), texts.cast(pa.string()), None),
             "n_words": words.counts,
             "n_removed": np.diff(offsets_of(stops - starts)[span_offsets]),
             "removed_spans": list_array(spans, span_offsets),

@@ -31,7 +31,7 @@ def test_labels_share_a_prefix_as_often_as_the_similarity_predicts():
     assert shared == pytest.approx(0.8 ** np.arange(9), abs=0.02)
 
 
-def test_crowded_nodes_and_weak_links_give_what_all_pairs_give(spark, searched_depths):
+def test_crowded_nodes_and_weak_links_give_what_all_pairs_give(spark, searched_depths, tiny_batches):
     crowd = [edited(prose(120, "crowd"), seed % 4, seed) for seed in range(70)]
     chain = [" ".join(prose(400, "chain").split()[start:][:94]) for start in range(0, 200, 10)]
     texts = dict(

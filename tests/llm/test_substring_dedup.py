@@ -29,7 +29,7 @@ def test_the_sketch_never_underestimates_and_filters_once_it_is_wide_enough(widt
 
 
 @pytest.mark.parametrize("window", [3, 50])
-def test_many_blocks_remove_what_a_single_dictionary_would(spark, window):
+def test_many_blocks_remove_what_a_single_dictionary_would(spark, window, tiny_batches):
     passage = prose(60, "shared")
     texts = [
         f"{prose(seed, seed)}\n{passage if seed % 3 else prose(49, 'short')} {prose(20, -seed)}" for seed in range(90)
