@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,11 +17,22 @@ from tabspark.functions.sql_text import named
 from tabspark.plans.batches import scrambled, to_vector
 
 WORD = r"[^\x20\x09-\x0D]+"
+BYTES_PER_BATCH = 5 * 2**19
 # NumPy needs tens of bytes of working memory per byte of text, so it gets this much at a time.
 BYTES_PER_STEP = 2**20
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless its owner has chosen a size.
+
+    Spark's default is 64 MB, and both the JVM and the worker hold several copies of a batch outside the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BYTES_PER_BATCH)
+
+
 def text_of(name: str = "text") -> Column:
     """The column as valid UTF-8, with the empty text in place of null."""
     return F.make_valid_utf8(F.coalesce(named(name).cast("string"), F.lit("")))
@@ -38,6 +49,7 @@ def map_values(
             for run in bounded_runs(to_vector(sizes.fill_null(0)), step):
                 yield function(column[run])
 
+    limit_arrow_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(values)
 
 

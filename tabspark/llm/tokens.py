@@ -16,12 +16,21 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tabspark.llm.texts import binary_array, bytes_of, list_array, list_values, map_values, offsets_of, text_of
+from tabspark.llm.texts import (
+    binary_array,
+    bytes_of,
+    limit_arrow_batches,
+    list_array,
+    list_values,
+    map_values,
+    offsets_of,
+    text_of,
+)
 from tabspark.plans.batches import to_vector
 
 END_ID = 2
 BYTES_PER_STEP = 3 * 2**20
-MAX_REMEMBERED_BYTES = 32 * 2**20
+MAX_REMEMBERED_BYTES = 24 * 2**20
 WORDS_PER_CALL = 256
 PLAIN_WORD = r"\A \pL+\z"
 # How byte-level and SentencePiece vocabularies spell the space that starts a word.
@@ -131,12 +140,14 @@ def on_workers(
     The encoder, whose size is that of its vocabulary, is broadcast. A worker thus loads it once and
     keeps its words from task to task, and executors need no access to the vocabulary file.
     """
+    limit_arrow_batches(spark)
     shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(encoder)})
 
     def encode(texts: pa.Array) -> pa.ListArray:
         if "encoder" not in shared.value:
             shared.value["encoder"] = cloudpickle.loads(shared.value["pickled"])
         encoded = shared.value["encoder"].encode(texts)
+        pa.default_memory_pool().release_unused()
         if end_id is None:
             return encoded
         ids, offsets = list_values(encoded)

@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabspark.llm.texts import Words, bounded_runs, span_hashes
+from tabspark.llm.texts import BYTES_PER_BATCH, Words, bounded_runs, limit_arrow_batches, span_hashes
 from tests.llm.corpus import words_of
 
 
@@ -26,3 +26,12 @@ def test_span_hashes_depend_on_content_and_order_but_not_on_place():
 
 def test_a_row_larger_than_a_run_stands_alone():
     assert list(bounded_runs(np.array([2, 3, 9, 0, 5, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
+
+
+def test_arrow_batches_are_limited_unless_the_session_has_its_own_size(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    limit_arrow_batches(session)
+    assert int(session.conf.get(setting)) == BYTES_PER_BATCH
+    session.conf.set(setting, "9m")
+    limit_arrow_batches(session)
+    assert session.conf.get(setting) == "9m"
