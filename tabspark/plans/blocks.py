@@ -31,14 +31,15 @@ class Blocks:
     def __init__(
         self,
         df: DataFrame,
-        id_col: str,
+        id_col: str | None,
         to_block: Callable[[pa.Table], Block],
         n_rows: int,
         min_rows_per_task: int | None,
     ) -> None:
         """Deal the ``n_rows`` rows of ``df`` out by id and turn each run of them into a block.
 
-        Without ``min_rows_per_task`` they stay together, which is for samples of bounded size.
+        Without ``min_rows_per_task`` they stay together, which is for samples of bounded size. Without
+        ``id_col`` they must be evenly spread already, and partitions are merged instead of shuffled.
         """
         self.n_partitions = 1
         if min_rows_per_task:
@@ -49,7 +50,10 @@ class Blocks:
             for table in _regrouped(batches, ROWS_PER_BLOCK):
                 yield pa.record_batch({"block": packed(to_block(table))})
 
-        dealt = df.repartition(self.n_partitions, named(id_col)).sortWithinPartitions(named(id_col))
+        if id_col is None:
+            dealt = df.coalesce(self.n_partitions)
+        else:
+            dealt = df.repartition(self.n_partitions, named(id_col)).sortWithinPartitions(named(id_col))
         self._frame = materialize(dealt.mapInArrow(pack, "block binary")).persist()
 
     def __enter__(self) -> Blocks:
