@@ -31,7 +31,7 @@ Loss = Callable[[np.ndarray, SparseRows, np.ndarray], tuple[float, np.ndarray]]
 
 @dataclass(frozen=True)
 class Examples:
-    """A stored sample as rows of ``key``, ``label`` (a place in ``labels``) and sparse ``x``."""
+    """A stored sample as rows of ``label`` (a place in ``labels``) and sparse ``x``."""
 
     rows: DataFrame
     labels: list[Any]
@@ -49,7 +49,7 @@ class Examples:
         texts = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
         texts = spread(texts.select(F.xxhash64("text", "label").alias("key"), "label", "text"), "key")
         x = map_values(lambda some: featurize(some).to_arrow(), F.col("text"), SPARSE_TYPE)
-        rows = materialize(texts.dropDuplicates(["key"]).select("key", "label", x.alias("x")))
+        rows = materialize(texts.dropDuplicates(["key"]).select("label", x.alias("x")))
         rows = rows.where("size(x.features) > 0")
         counts = collect_mapping(rows.groupBy("label").count(), MAX_LABELS, "labels")
         names = sorted(counts)
@@ -77,7 +77,7 @@ class Examples:
             rows = SparseRows.from_arrow(table["x"].combine_chunks()).within(vocabulary)
             return vars(rows) | {"labels": to_vector(table["label"])}
 
-        return Blocks(self.rows, "key", to_block, int(self.counts.sum()), MIN_ROWS_PER_TASK)
+        return Blocks(self.rows, None, to_block, int(self.counts.sum()), MIN_ROWS_PER_TASK)
 
 
 def sum_over(blocks: Blocks, summarize: Callable[[SparseRows, np.ndarray], Any]) -> Any:
