@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.functions.numbers import finite_or_null, looks_numeric, parse_number, whole_int
 from tabspark.functions.sql_text import named
 from tabspark.functions.text import empty_to_null, tokens
-from tabspark.operators.columns import long_form, stack_results
-from tabspark.plans.bounded import collect_bounded, collect_mapping, local_frame
+from tabspark.operators.columns import long_form
+from tabspark.plans.bounded import collect_bounded, local_frame
 
 # A text column counts as numeric if over 70% of its first 200 values look like numbers.
 PROBE_VALUES = 200
 NUMERIC_SHARE = 0.7
+# These first rows hold enough values of any column that is at least a tenth full.
+PROBE_ROWS = 10 * PROBE_VALUES
 
 
 def present_value(df: DataFrame, name: str) -> Column:
@@ -62,16 +66,18 @@ def explode_list(df: DataFrame, column: str) -> DataFrame:
 
 
 def numeric_shares(df: DataFrame, id_col: str, columns: Sequence[str]) -> dict[str, float | None]:
-    """Per text column, the share of its first values by id that look numeric; None without values."""
-    probes = {
-        name: df.where(named(name) != "").orderBy(named(id_col)).limit(PROBE_VALUES).select(named(name).alias("value"))
-        for name in columns
-    }
-    if not probes:
+    """Per text column, the share of its first values by id that look numeric; None without values.
+
+    One scan serves all columns. Only one that is nearly empty in the first rows is scanned again by itself.
+    """
+    if not columns:
         return {}
-    share = F.avg(looks_numeric(F.col("value")).cast("double")).alias("share")
-    shares = stack_results(probes, "name").groupBy("name").agg(share)
-    return dict.fromkeys(columns) | collect_mapping(shares, len(columns), "columns")
+    shares = {}
+    for name, looks in zip(columns, _first_looks(df, id_col, columns, PROBE_ROWS)):
+        if len(looks) == PROBE_ROWS and len(looks.drop_null()) < PROBE_VALUES:
+            (looks,) = _first_looks(df.where(named(name) != ""), id_col, [name], PROBE_VALUES)
+        shares[name] = pc.mean(looks.drop_null()[:PROBE_VALUES]).as_py()
+    return shares
 
 
 def convert_numeric_text(df: DataFrame, id_col: str) -> tuple[DataFrame, list[str]]:
@@ -102,5 +108,12 @@ def numeric_text_report(df: DataFrame, id_col: str, columns: Sequence[str]) -> D
     )
 
 
+def _first_looks(df: DataFrame, id_col: str, columns: Sequence[str], n_rows: int) -> list[pa.ChunkedArray]:
+    """Per column, whether each of the first rows by id looks numeric; null where it has no value."""
+    looks = [F.when(named(name) != "", looks_numeric(named(name))).alias(f"c{at}") for at, name in enumerate(columns)]
+    first = df.orderBy(named(id_col)).limit(n_rows).select(named(id_col).alias("id"), *looks)
+    return collect_bounded(first, n_rows, "first rows").sort_by("id", null_placement="at_start").columns[1:]
+
+
 def _mostly_numeric(shares: Mapping[str, float | None]) -> list[str]:
     return [name for name, share in shares.items() if share is not None and share > NUMERIC_SHARE]
