@@ -134,7 +134,7 @@ def movie_summary(
     require_columns(catalogue, [ID])
     with Outputs(spark, "movie_summary", output_dir) as out:
         out.report(columns=catalogue.columns, first_rows=head(catalogue, ID))
-    films = coerce_types(catalogue, YEAR_AND_RATING)
+    films = materialize(coerce_types(catalogue, YEAR_AND_RATING).select(ID, "title", "genre", *YEAR_AND_RATING))
     best = top_rows(films, "rating", ID, 5)
     metrics = {
         "top_rated": best.selectExpr("string(place) AS item", ID, "title", "rating AS amount"),
@@ -152,7 +152,7 @@ def movie_cleaning(
 
     Columns are found by alias. One that is absent, even the id, counts as all null, but drops no rows.
     """
-    catalogue = _read_catalogue(spark, csv_path, splittable)
+    catalogue = materialize(_read_catalogue(spark, csv_path, splittable))
     found = resolve_roles(catalogue.columns, CLEANING_ALIASES, exact_first=False)
     absent = [role for role in CLEANING_ALIASES if role not in found]
     title, genre, year, rating = (found.get(role, role) for role in CLEANING_ALIASES)
@@ -179,7 +179,7 @@ def movie_chart_tables(
     A chart whose column the catalogue lacks is skipped and reported.
     """
     path = find_csv_table(spark, root, KEYWORD)
-    catalogue = _read_catalogue(spark, path, splittable)
+    catalogue = materialize(_read_catalogue(spark, path, splittable))
     roles = resolve_roles(catalogue.columns, CHART_ALIASES)
     films = _chart_columns(catalogue, roles)
     possible = [name for name, needs in CHART_ROLES.items() if needs <= set(roles)]
@@ -201,9 +201,9 @@ def movie_chart_tables(
 
 
 def _read_catalogue(spark: SparkSession, path: str, splittable: bool) -> DataFrame:
-    """A CSV catalogue, parsed once. All but an id stays text, because titles may look like numbers."""
+    """A CSV catalogue. All but an id stays text, because titles may look like numbers."""
     catalogue = read_csv(spark, path, splittable=splittable)
-    return materialize(catalogue.withColumn(ID, F.col(ID).try_cast("bigint")) if ID in catalogue.columns else catalogue)
+    return catalogue.withColumn(ID, F.col(ID).try_cast("bigint")) if ID in catalogue.columns else catalogue
 
 
 def _chart_columns(catalogue: DataFrame, roles: Mapping[str, str]) -> DataFrame:

@@ -41,12 +41,15 @@ def labeled_with_test_flag(passengers: DataFrame) -> DataFrame:
     return with_family_and_age_group(with_test_flag(labeled, ID, TEST_SHARE, stratify=LABEL))
 
 
-def passenger_summary(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+def passenger_summary(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, *, splittable: bool = False
+) -> DataFrame:
     """From a CSV passenger list: mean and extreme ages, survivors by sex and survival rate by class."""
-    listed = materialize(read_csv(spark, csv_path, infer_types=True))
+    listed = read_csv(spark, csv_path, infer_types=True, splittable=splittable)
     with Outputs(spark, "passenger_summary", output_dir) as out:
         out.report(columns=dict(listed.dtypes), first_rows=head(listed, ID))
-    passengers = coerce_types(listed, {"age": "double", LABEL: "int", "pclass": "int", "sex": "string"})
+    types = {"age": "double", LABEL: "int", "pclass": "int", "sex": "string"}
+    passengers = materialize(coerce_types(listed, types).select(*types))
     ages = column_stats(passengers, ["age"]).selectExpr(
         "stack(3, 'mean_age', 'all', mean_value, 'min_age', 'all', min_value, 'max_age', 'all', max_value)"
     )

@@ -79,12 +79,14 @@ def test_movie_summary(spark, catalogue):
     assert_rows(movies.movie_summary(spark, str(catalogue)), expected)
 
 
-def test_passenger_summary_with_columns_that_are_all_missing(spark, tmp_path):
+@pytest.mark.parametrize("splittable", [False, True])
+def test_passenger_summary_with_columns_that_are_all_missing(spark, tmp_path, splittable):
     (tmp_path / "list.csv").write_text("passenger_id,survived,pclass,sex,age\n2,,3,male,NaN\n1,,,,\n")
     expected = [
         *[(f"{metric}_age", "all", None) for metric in ("mean", "min", "max")],
         ("survivors_by_sex", "male", 0.0),
         ("survival_rate_by_class", "3", None),
     ]
-    assert_rows(passengers.passenger_summary(spark, str(tmp_path / "list.csv"), str(tmp_path)), expected)
+    summary = passengers.passenger_summary(spark, str(tmp_path / "list.csv"), str(tmp_path), splittable=splittable)
+    assert_rows(summary, expected)
     assert [row["passenger_id"] for row in written_report(tmp_path)["first_rows"]] == [1, 2]
