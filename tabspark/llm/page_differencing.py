@@ -58,11 +58,8 @@ def extract_main_text(pages: DataFrame, pages_per_task: int = PAGES_PER_TASK) ->
     beside = with_neighbors(rows, order, outline, NEIGHBORS, pages_per_task)
     difference = F.arrow_udf(_differenced, "struct<text: string, n_partners: long, n_shared_lines: long>")
     found = beside.select("row", difference("lines.texts", F.array(outline, *NEIGHBORS)).alias("main"))
-    return found.select(
-        "row.*", "main.text", F.length(
-            "main.text"
-        ).cast("long").alias("n_chars"), "main.n_partners", "main.n_shared_lines"
-    )
+    n_chars = F.length("main.text").cast("long").alias("n_chars")
+    return found.select("row.*", "main.text", n_chars, "main.n_partners", "main.n_shared_lines")
 
 
 def aligned_places(own: Sequence[int], other: Sequence[int]) -> list[int]:
