@@ -9,7 +9,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,7 +18,7 @@ from tabspark.llm.texts import map_values, text_of
 from tabspark.plans.batches import to_vector
 from tabspark.plans.blocks import Block, Blocks
 from tabspark.plans.bounded import collect_bounded, collect_mapping
-from tabspark.plans.workspace import materialize, spread
+from tabspark.plans.workspace import materialize
 
 MAX_LABELS = 256
 MIN_ROWS_PER_TASK = 500
@@ -47,9 +47,10 @@ class Examples:
         """
         chosen = _sampled(labels.select("doc_id", "label").dropna(), max_per_label)
         texts = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
-        texts = spread(texts.select(F.xxhash64("text", "label").alias("key"), "label", "text"), "key")
+        # Each task drops its own copies before the shuffle, so a row that is repeated very often is no hot key.
+        texts = texts.select(F.xxhash64("text", "label").alias("key"), "label", "text").dropDuplicates(["key"])
         x = map_values(lambda some: featurize(some).to_arrow(), F.col("text"), SPARSE_TYPE)
-        rows = materialize(texts.dropDuplicates(["key"]).select("label", x.alias("x")))
+        rows = materialize(texts.select("label", x.alias("x")))
         rows = rows.where("size(x.features) > 0")
         counts = collect_mapping(rows.groupBy("label").count(), MAX_LABELS, "labels")
         names = sorted(counts)
@@ -133,14 +134,18 @@ def _inverse_curvature_times(gradient: np.ndarray, history: deque[tuple[np.ndarr
 
 
 def _sampled(labels: DataFrame, max_per_label: int) -> DataFrame:
-    """The rows with the lowest hashes per label. They are thinned first, so no task sorts a whole label."""
-    counts = collect_mapping(labels.groupBy("label").count(), MAX_LABELS, "labels")
+    """The distinct ids with the lowest hashes per label.
+
+    They are first thinned to about twice the number wanted, so no task gathers a whole label. That margin
+    is far wider than the error of the sketch that counts them.
+    """
+    counts = collect_mapping(labels.groupBy("label").agg(F.approx_count_distinct("doc_id")), MAX_LABELS, "labels")
     if not counts:
         return labels
     shares = F.create_map(
-        *[F.lit(item) for label, n in counts.items() for item in (label, (2 * max_per_label + 50) / n)]
+        *[F.lit(item) for label, n in counts.items() for item in (label, (2 * max_per_label + 50) / max(n, 1))]
     )
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     thinned = labels.where(draw <= shares[F.col("label")])
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw))
-    return thinned.withColumn("place", place).where(F.col("place") <= max_per_label).drop("place")
+    lowest = F.slice(F.sort_array(F.collect_set(F.struct(draw, "doc_id"))), 1, max_per_label)
+    return thinned.groupBy("label").agg(lowest.alias("ids")).select(F.explode("ids.doc_id").alias("doc_id"), "label")
