@@ -39,7 +39,7 @@ class AdaBoost(Learner):
     def _fit(self, df: DataFrame) -> AdaBoostModel:
         names = feature_names(df)
         rows, class_sizes = training_rows(df.withColumn(FOLD, F.lit(0)), self.id_col, self.label_col, binary=True)
-        edges = bin_edges(rows, sum(class_sizes.values()), self.n_bins, self.seed)
+        edges = bin_edges(rows, self.n_bins)
         log_factors = np.zeros((len(names), 2, self.n_bins))
         stumps = []
         with binned_blocks(rows, class_sizes, edges, self.seed, MIN_ROWS_PER_TASK) as blocks:

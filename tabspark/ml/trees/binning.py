@@ -2,39 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.functions.hashing import drawn_with_chance, seeded_hash
+from tabspark.functions.hashing import seeded_hash
 from tabspark.functions.vectors import FEATURES, coded_categories
 from tabspark.ml.stage import FOLD
 from tabspark.ml.trees.nodes import Trees
-from tabspark.plans.batches import to_arrays, to_matrix, to_vector
+from tabspark.plans.batches import to_matrix, to_vector
 from tabspark.plans.blocks import Block, Blocks
+from tabspark.plans.value_cells import Cells, value_cells
 
 # The threshold of a leaf while thresholds are bin numbers: no bin exceeds it.
 LEAF_BIN = 255
-# Only the positions of the bin edges come from a sample. Splits and leaves use every row.
-SAMPLED_ROWS_PER_BIN = 200
 
 
-def bin_edges(rows: DataFrame, n_rows: int, n_bins: int, seed: int) -> np.ndarray:
-    """Per feature, the upper edges of bins of similar row counts, padded with infinity."""
+def bin_edges(rows: DataFrame, n_bins: int) -> np.ndarray:
+    """Per feature, the upper edges of bins of similar row counts, padded with infinity.
+
+    All rows count. Ties aside, an edge is within half a bin of its rank, and a feature with no more
+    values than bins gets a bin for each, however rare.
+    """
     if not 2 <= n_bins <= LEAF_BIN:
         raise ValueError(f"n_bins must lie between 2 and {LEAF_BIN}, not {n_bins}")
-
-    def edges_of_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample = to_matrix(pa.Table.from_batches(batches)[FEATURES])
-        yield pa.record_batch({"edges": to_arrays(np.stack([_edges(column, n_bins) for column in sample.T]))})
-
-    # The sample's size is set by the bins, not by the table, so one task can sort it.
-    sampled = rows.where(drawn_with_chance(F.col("id"), SAMPLED_ROWS_PER_BIN * n_bins / n_rows, seed))
-    edges = sampled.select(FEATURES).repartition(1).mapInArrow(edges_of_sample, "edges array<double>")
-    return to_matrix(edges.toArrow()["edges"])
+    return np.stack([_edges(cells, n_bins) for cells in value_cells(rows, 2 * n_bins)])
 
 
 def binned_blocks(
@@ -65,12 +60,11 @@ def with_real_thresholds(trees: Trees, edges: np.ndarray) -> Trees:
     return trees._replace(threshold=edges[trees.feature, np.minimum(trees.threshold, edges.shape[1] - 1)])
 
 
-def _edges(values: np.ndarray, n_bins: int) -> np.ndarray:
-    """Edges halfway between neighbouring values. A constant feature gets its value as its only edge."""
-    distinct, counts = np.unique(values, return_counts=True)
-    gaps = np.arange(len(distinct) - 1)
-    if len(distinct) > n_bins:
-        ranks = np.arange(1, n_bins) * len(values) / n_bins
-        gaps = np.unique(np.searchsorted(np.cumsum(counts), ranks).clip(max=gaps[-1]))
-    edges = distinct[gaps] / 2 + distinct[gaps + 1] / 2 if len(gaps) else distinct
+def _edges(cells: Cells, n_bins: int) -> np.ndarray:
+    """Edges halfway between neighbouring cells. A constant feature gets its value as its only edge."""
+    gaps = np.arange(len(cells.counts) - 1)
+    if len(cells.counts) > n_bins:
+        ranks = np.arange(1, n_bins) * cells.counts.sum() / n_bins
+        gaps = np.unique(np.searchsorted(np.cumsum(cells.counts), ranks).clip(max=gaps[-1]))
+    edges = cells.highs[gaps] / 2 + cells.lows[gaps + 1] / 2 if len(gaps) else cells.highs
     return np.pad(edges, (0, n_bins - len(edges)), constant_values=np.inf)
