@@ -13,7 +13,7 @@ from tabspark.ml.trees.boosting import GradientBoosting, fit_together
 from tabspark.ml.trees.forest import RandomForest
 from tabspark.ml.trees.forest_search import forest_search_scores
 from tabspark.ml.trees.leaf_table import LeafEnsemble, leaf_table
-from tabspark.ml.trees.nodes import leaves_of
+from tabspark.ml.trees.nodes import leaves_of, read_trees, write_trees
 from tabspark.ml.tuning import parameter_grid, search_scores
 from tabspark.operators.metrics import accuracy
 from tabspark.sources.models import load_model
@@ -163,6 +163,18 @@ class TestForest:
         assert to_pandas(ensemble.score(rows, "id")).probability.to_numpy() == expected
         assert to_pandas(load_model(spark, str(tmp_path / "forest")).transform(rows)).probability.to_numpy() == expected
 
+    def test_node_and_leaf_tables_never_pass_whole_through_the_application(self, spark, train, tmp_path, monkeypatch):
+        model, fetched, fetch = self.FOREST.fit(train), [], type(train).toArrow
+        monkeypatch.setattr(type(spark), "createDataFrame", lambda *_: pytest.fail("Built outside the tasks"))
+        n_leaves = leaf_table(spark, model.voting_trees([1]), model.names).distinct().count()
+        assert n_leaves == (model.trees.left == np.arange(len(model.trees.left))).sum()
+
+        monkeypatch.setattr("tabspark.ml.trees.nodes.NODES_PER_PART", 1_000)
+        monkeypatch.setattr(type(train), "toArrow", lambda df: fetched.append(fetch(df)) or fetched[-1])
+        write_trees(spark, model.trees, str(tmp_path / "trees"))
+        assert all(map(np.array_equal, read_trees(spark, str(tmp_path / "trees")), model.trees))
+        assert max(map(len, fetched)) == 1_000 < len(model.trees.left)
+
 
 class TestAdaBoost:
     def test_a_perfect_stump_ends_the_fit(self, spark):
