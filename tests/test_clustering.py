@@ -58,6 +58,23 @@ class TestSilhouette:
                 brute.silhouettes(points, grouping)
             )
 
+    def test_many_small_clusters_leave_few_sums_to_shuffle(self, spark, monkeypatch):
+        points, _ = blobs(9_000, 2)
+        labels = np.maximum(np.arange(9_000) // 3, 2_400)
+        df, made = feature_frame(spark, points, label=labels), []
+        mapped = type(df).mapInArrow
+        monkeypatch.setattr(type(df), "mapInArrow", lambda *args: made.append(mapped(*args)) or made[-1])
+        result = row_silhouettes(df, "id", ["label"])
+        assert made[-1].count() < 8 * len(points)
+
+        found, clusters = to_pandas(result).silhouette, labels - labels.min()
+        for row in range(0, len(points), 37):
+            is_own = np.arange(clusters.max() + 1) == clusters[row]
+            totals = np.bincount(clusters, np.linalg.norm(points - points[row], axis=1))
+            means = totals / (np.bincount(clusters) - is_own)
+            a, b = means[is_own].item(), means[~is_own].min()
+            assert found[row] == pytest.approx((b - a) / max(a, b), abs=1e-9)
+
     def test_estimate_holds_on_heavy_tails(self, spark):
         labels = (np.arange(7_000) % 10 == 0).astype(int)
         points = np.random.default_rng(0).standard_t(1.5, size=(7_000, 3)) + 6 * labels[:, None]
