@@ -9,6 +9,7 @@ from tabspark.ml.encoding import OneHotEncoder
 from tabspark.ml.stacking import Stacking
 from tabspark.ml.stage import NO_FOLD, fit_pipeline
 from tabspark.ml.trees.adaboost import AdaBoost
+from tabspark.ml.trees.binning import bin_edges
 from tabspark.ml.trees.boosting import GradientBoosting, fit_together
 from tabspark.ml.trees.forest import RandomForest
 from tabspark.ml.trees.forest_search import forest_search_scores
@@ -100,6 +101,16 @@ class TestBoosting:
             assert list(raw["gain"].values()) == close_to(gains)
             assert sum(raw["splits"].values()) == (4 * 3 if name == "symmetric" else (len(sums) - 4) / 2)
 
+    def test_histograms_of_many_tasks_are_not_fetched(self, train, monkeypatch):
+        monkeypatch.setattr("tabspark.plans.blocks.MAX_ROWS_PER_TASK", 125)
+        edges, fetched, fetch = bin_edges(train, self.BASE.n_bins), [], type(train).toArrow
+        monkeypatch.setattr("tabspark.ml.trees.boosting.bin_edges", lambda *_: edges)
+        monkeypatch.setattr(type(train), "toArrow", lambda df: fetched.append(fetch(df)) or fetched[-1])
+        settings = replace(self.BASE, n_trees=2)
+        assert settings.fit(train).losses == close_to(boosting_losses(X[TRAIN], Y[TRAIN], settings), 1e-6)
+        one_histogram = 3 * edges.nbytes
+        assert max(table.nbytes for table in fetched) < one_histogram
+
     def test_a_held_out_fold_has_no_influence(self, train):
         (model,) = self.BASE.fit_folds(train, [1])
         assert model.losses == close_to(boosting_losses(X[:500:2], Y[:500:2], self.BASE), 1e-6)
