@@ -31,6 +31,7 @@ CALIBRATION_POINTS = 512
 MIN_POINTS_PER_TASK = 2_048
 MAX_POINTS_PER_TASK = 250_000
 DISTANCES_PER_SLICE = 262_144
+RUNS_PER_NEIGHBOR = 4
 
 
 def approximate_neighbors(df: DataFrame, id_col: str, k: int, recall: float = 0.96) -> DataFrame:
@@ -126,10 +127,11 @@ def _host(residents: pa.Table, k: int) -> Callable[[pa.RecordBatch], Iterator[pa
     """Search a task's cells one by one, keeping each visitor's best so far; only those are measured exactly."""
     residents = residents.sort_by([("cell", "ascending"), ("id", "ascending")])
     ids, points, own_cells = to_vector(residents["id"]), to_matrix(residents["point"]), to_vector(residents["cell"])
+    centre, right = points.mean(axis=0, keepdims=True), distance_factors(points[:0], points)[1]
 
     def answer(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         queries, cells = to_matrix(batch["point"]), to_vector(batch["cells"].flatten())
-        left, right = distance_factors(queries, points)
+        left, _ = distance_factors(queries, centre)
         order = cells.argsort(kind="stable")
         visited, starts = np.unique(cells[order], return_index=True)
         visitors = np.split(to_vector(pc.list_parent_indices(batch["cells"]))[order], starts[1:])
@@ -139,8 +141,7 @@ def _host(residents: pa.Table, k: int) -> Callable[[pa.RecordBatch], Iterator[pa
         for cell, group in zip(visited, visitors):
             first, end = np.searchsorted(own_cells, [cell, cell + 1])
             squares = left[group] @ right[:, first:end]
-            closest[group] = np.partition(np.hstack([closest[group], squares]), k, axis=1)[:, : k + 1]
-            query, row = np.nonzero(squares <= closest[group, k:])
+            closest[group], query, row = _contenders(squares, closest[group])
             found.append((group[query], first + row, squares[query, row]))
 
         query, row, squares = map(np.concatenate, zip(*found))
@@ -150,3 +151,18 @@ def _host(residents: pa.Table, k: int) -> Callable[[pa.RecordBatch], Iterator[pa
         yield pa.record_batch({"id": batch["id"], "neighbors": neighbor_arrays(matches, ids, len(queries))})
 
     return answer
+
+
+def _contenders(squares: np.ndarray, closest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Update each query's few ``closest`` squares, largest last; returns them and every (query, row) within them.
+
+    Only the smallest square of each run of rows competes for a place, which spares ranking them all. The
+    limit can thus be too wide but never too narrow, so no closer row is lost.
+    """
+    n_rows, n_kept = squares.shape[1], closest.shape[1]
+    starts = np.arange(0, n_rows, max(1, n_rows // (RUNS_PER_NEIGHBOR * n_kept)))
+    smallest = np.minimum.reduceat(squares, starts, axis=1)
+    closest = np.partition(np.hstack([closest, smallest]), n_kept - 1, axis=1)[:, :n_kept]
+    reached = np.flatnonzero((smallest <= closest[:, -1:]).any(axis=1))
+    query, row = np.divmod(np.flatnonzero(squares[reached] <= closest[reached, -1:]), n_rows)
+    return closest, reached[query], row

@@ -1,10 +1,12 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tabspark.neighbors.approximate import approximate_neighbors
+from tabspark.neighbors.approximate import _host, approximate_neighbors
 from tabspark.neighbors.exact import k_distance_curve, nearest_neighbors, neighbor_lists, pairs_within
 from tabspark.neighbors.points import as_points
 from tabspark.neighbors.tiling import fit_tiling, with_own_tile
+from tabspark.plans.batches import to_arrays
 from tests import brute_force as brute
 from tests.support import assert_rows, feature_frame, to_pandas
 
@@ -51,3 +53,14 @@ def test_approximate_search_widens_itself_on_data_without_structure(spark):
     points = np.random.default_rng(1).normal(size=(5_000, 30))
     found = to_pandas(approximate_neighbors(feature_frame(spark, points), "id", 5), "id", "place")
     assert (found.distance.to_numpy().reshape(-1, 5)[:, 1:] <= brute.nearest(points, 5)[1][:, -1:] + 1e-9).mean() > 0.93
+
+
+def test_cells_are_searched_in_full_without_ranking_all_their_distances(monkeypatch):
+    points, ids = np.random.default_rng(2).normal(size=(1_200, 8)), np.arange(1_200)
+    expected, rows = brute.nearest(points, 5)[0][:, 1:], {"id": ids, "point": to_arrays(points)}
+    ranked, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda each, k, axis: ranked.append(each.size) or partition(each, k, axis))
+    visitors = pa.record_batch(rows | {"cells": to_arrays(np.tile(np.arange(4), (len(ids), 1)))})
+    (found,) = _host(pa.table(rows | {"cell": ids // 599}), 4)(visitors)
+    assert [[each["neighbor_id"] for each in row] for row in found["neighbors"].to_pylist()] == expected.tolist()
+    assert sum(ranked) < len(points) ** 2 / 10
