@@ -8,6 +8,7 @@ from tabspark.jobs.biopsy_models import BOOSTER, BOOSTING_STYLES
 from tabspark.ml.encoding import OneHotEncoder
 from tabspark.ml.stacking import Stacking
 from tabspark.ml.stage import NO_FOLD, fit_pipeline
+from tabspark.ml.trees import boosting
 from tabspark.ml.trees.adaboost import AdaBoost
 from tabspark.ml.trees.binning import bin_edges
 from tabspark.ml.trees.boosting import GradientBoosting, fit_together
@@ -111,6 +112,16 @@ class TestBoosting:
         one_histogram = 3 * edges.nbytes
         assert max(table.nbytes for table in fetched) < one_histogram
 
+    def test_many_rows_are_routed_by_whole_columns(self, monkeypatch):
+        x, y = np.tile(X, (10, 1)), np.tile(Y, 10)
+        block = {"bins": np.asfortranarray(x, np.uint8), "label": y.astype(np.uint8), "fold": np.zeros(len(y), int)}
+        followed = [0]
+        monkeypatch.setattr(boosting, "leaves_of", lambda *args: followed.append(len(args[1])) or leaves_of(*args))
+        for settings in self.STYLES.values():
+            losses, _ = boosting._train_on(block, boosting._Booster("margin", settings, NO_FOLD, settings.n_bins))
+            assert losses == close_to(boosting_losses(x, y, settings), 1e-6)
+        assert max(followed) < len(y) / 4
+
     def test_a_held_out_fold_has_no_influence(self, train):
         (model,) = self.BASE.fit_folds(train, [1])
         assert model.losses == close_to(boosting_losses(X[:500:2], Y[:500:2], self.BASE), 1e-6)
