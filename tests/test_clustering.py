@@ -1,4 +1,7 @@
+import sys
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabspark.clustering.coarse_ward import coarse_ward_cuts
@@ -8,7 +11,10 @@ from tabspark.clustering.repulsion import MAX_SPACING, Grid
 from tabspark.clustering.silhouette import mean_silhouettes, row_silhouettes, silhouette_summary
 from tabspark.clustering.silhouette_estimate import estimate_silhouettes
 from tabspark.clustering.tsne import TSNE
-from tabspark.clustering.ward import cut_tree, ward_tree
+from tabspark.clustering.ward import _merge_within_tile, cut_tree, ward_tree
+from tabspark.neighbors.tile_index import ward_factor
+from tabspark.neighbors.tiling import _median_cuts
+from tabspark.plans.batches import to_arrays
 from tests import brute_force as brute
 from tests.support import assert_rows, close_to, feature_frame, rows_of, to_pandas
 
@@ -130,6 +136,23 @@ class TestWard:
         expected = brute.ward_labels(brute.ward_merges(points), min(k, len(points)))
         assert_rows(cut_tree(df, "id", ward_tree(df, "id"), k), enumerate(expected))
 
+    def test_one_small_cluster_does_not_widen_the_search_of_all_large_ones(self, monkeypatch):
+        ids, means = np.arange(3_000), np.random.default_rng(0).normal(size=(3_000, 2))
+        tile = {"id": ids, "size": np.where(ids, 10_000, 1), "point": to_arrays(means)}
+        tile |= dict.fromkeys(["home", "block"], np.zeros_like(ids))
+        n_compared = []
+
+        def counted(*sizes):
+            n_compared.append(np.broadcast(*sizes).size)
+            return ward_factor(*sizes)
+
+        for name, module in list(sys.modules.items()):
+            if name.startswith("tabspark.neighbors.") and hasattr(module, "ward_factor"):
+                monkeypatch.setattr(module, "ward_factor", counted)
+        *merges, survivors = _merge_within_tile([pa.record_batch(tile)], _median_cuts(1, ids, means, None), 0.0, 1)
+        assert sum(map(len, merges)) == len(ids) - 1 and survivors["size"].to_pylist() == [tile["size"].sum()]
+        assert 0 < sum(n_compared) < 300 * len(ids)
+
     def test_coarse_cuts_never_separate_equal_rows(self, spark):
         cuts = to_pandas(coarse_ward_cuts(feature_frame(spark, [[0], [1e-9], [-0.0], [2]]), "id", [2, 5]), "k", "id")
         assert list(cuts.cluster) == [0, 0, 0, 1, 0, 1, 0, 2]
