@@ -4,7 +4,7 @@ import pytest
 
 from tabspark.neighbors.approximate import _host, approximate_neighbors
 from tabspark.neighbors.box_tree import BoxTree
-from tabspark.neighbors.exact import k_distance_curve, nearest_neighbors, neighbor_lists, pairs_within
+from tabspark.neighbors.exact import k_distance_curve, nearest_neighbors, neighbor_lists, pairs_within, search_tiles
 from tabspark.neighbors.points import as_points
 from tabspark.neighbors.tiling import fit_tiling, with_own_tile
 from tabspark.plans.batches import to_arrays
@@ -47,6 +47,15 @@ def test_pairs_on_the_radius_are_included(spark, any_task_size):
     assert_rows(pairs_within(as_points(feature_frame(spark, POINTS), "id"), len(POINTS), 2), zip(a, b, distances[a, b]))
 
 
+def test_a_large_tile_is_searched_one_region_at_a_time(spark, monkeypatch):
+    line = np.random.default_rng(0).permutation(2**15).astype(float)
+    monkeypatch.setattr("tabspark.neighbors.tiling.MIN_POINTS_PER_TILE", len(line))
+    lists = search_tiles(as_points(feature_frame(spark, line[:, None]), "id"), len(line), 1)
+    found = lists.selectExpr("id", "inline(neighbors)").toArrow().to_pandas()
+    assert found.id.nunique() == len(line) and (np.abs(line[found.id] - line[found.neighbor_id]) == 1).all()
+    assert np.ptp(line[found.id].reshape(4, -1), axis=1).max() < len(line) / 4
+
+
 def test_copies_of_one_point_are_spread_over_tiles(spark, tiny_tasks):
     points = as_points(feature_frame(spark, POINTS), "id")
     assert to_pandas(with_own_tile(points, fit_tiling(points, len(POINTS)))).block.value_counts().max() <= 40
