@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabspark.clustering.attraction import attraction
 from tabspark.clustering.repulsion import Grid
 from tabspark.functions.sql_text import quoted
 from tabspark.functions.vectors import FEATURES
@@ -197,7 +198,7 @@ def _build_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     border_sources, border_tiles = sources[foreign], target_tiles[foreign]
     graph = {
         "degrees": np.bincount(edges >> POSITION_BITS),
-        "targets": edges.astype(np.int32),
+        "targets": edges.astype(np.min_scalar_type(local.max())),
         "weights": np.bincount(edge, weights).astype(np.float32),
         "borders": {int(other): np.unique(border_sources[border_tiles == other]) for other in np.unique(border_tiles)},
     }
@@ -226,16 +227,14 @@ def _move_tile(batches: Iterable[pa.RecordBatch], stint: _Stint) -> Iterator[pa.
     """Gradient steps on one tile's points, held as complex numbers, while all other points stand still."""
     tile, inbox = _inbox(batches)
     (graph,), ((position, mass, velocity, gains),) = inbox["graph"], inbox["state"]
-    degrees, targets = graph["degrees"], graph["targets"].astype(np.intp)
-    first_edges, weights = np.cumsum(degrees) - degrees, graph["weights"] / np.repeat(mass * stint.n_rows, degrees)
+    degrees = graph["degrees"]
+    pull_at = attraction(degrees, graph["targets"], graph["weights"] / np.repeat(mass * stint.n_rows, degrees))
     others = stint.grid.resampled(stint.density - stint.density_grid.density(position, mass), stint.density_grid)
     repulsion = stint.grid.repulsion(others, mass, stint.n_rows)
 
     for exaggeration, momentum in stint.steps:
-        offsets = np.repeat(position, degrees)
-        offsets -= np.concatenate([position, *inbox.get("border", [])]).take(targets)
-        offsets *= weights / (1 + np.square(offsets.real) + np.square(offsets.imag))
-        gradient = (4 * (exaggeration * np.add.reduceat(offsets, first_edges) - repulsion(position))).view(np.float32)
+        pull = pull_at(np.concatenate([position, *inbox.get("border", [])]))
+        gradient = (4 * (exaggeration * pull - repulsion(position))).view(np.float32)
         gains = np.where(gradient * velocity.view(np.float32) < 0, gains + 0.2, gains * 0.8).clip(min=0.01)
         velocity = momentum * velocity - (stint.learning_rate * gains * gradient).view(np.complex64)
         position = stint.grid.clipped(position + velocity)
