@@ -203,6 +203,17 @@ class TestAdaBoost:
         model = AdaBoost("id", "y").fit(feature_frame(spark, [[0, 1], [0, 2], [0, 4]], y=[1, 1, 0]))
         assert [list(stump.values()) for stump in model.stumps] == [["x1", 3.0, 1, 0, 0.0, 1.0]]
 
+    def test_weights_of_many_tasks_are_fetched_as_one_table(self, train, monkeypatch):
+        settings = AdaBoost("id", "y", n_stumps=3)
+        expected = settings.fit(train).scorer()(X)
+        monkeypatch.setattr("tabspark.plans.blocks.MAX_ROWS_PER_TASK", 50)
+        edges, fetched, fetch = bin_edges(train, settings.n_bins), [], type(train).toArrow
+        monkeypatch.setattr("tabspark.ml.trees.adaboost.bin_edges", lambda *_: edges)
+        monkeypatch.setattr(type(train), "toArrow", lambda df: fetched.append(fetch(df)) or fetched[-1])
+        assert settings.fit(train).scorer()(X) == close_to(expected)
+        one_table = 2 * edges.nbytes
+        assert max(table.nbytes for table in fetched) < 2 * one_table
+
     def test_nothing_is_fitted_when_no_stump_beats_chance(self, spark):
         assert not AdaBoost("id", "y").fit(
             feature_frame(spark, [[0, 0], [0, 1], [1, 0], [1, 1]], y=[0, 1, 1, 0])
