film_list_chart_tables: sum up records where they are read

Symptom: film_list_chart_tables shuffled 84 MB for 6 MB of input, and one task had to take all records of a list to correlate them.
Evidence: 25 MB were all cells, sorted to find each column's first 200 values; 17 MB were all records, joined to their list's numeric columns; 12 MB dealt every list over all tasks, which also kept counts per list from collapsing before their shuffles.
Fix: Records are aggregated before they move. Only files over 1 MiB are dealt out, a list's first 200 records are counted instead of ranked, and column pairs are summed up first and chosen afterwards. The tables are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 623 -> 475 s, shuffle 1.07 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 215 -> 135 MB; at 6 GB of input CPU 1461 -> 1232 s, shuffle 6.03 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.18 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 359 -> 277 MB; with hot keys, at 1 GB of input CPU 605 -> 469 s, shuffle 1.07 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 215 -> 135 MB.

@@ -142,22 +142,54 @@ def _genre_boxes(genres: DataFrame) -> DataFrame:
     return boxes.select("box.*", "*").drop("box")
 
 
-def _correlations(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Per list, the correlation of each pair of columns whose first values mostly look like numbers."""
+def _numeric_columns(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Per list, the ``columns`` whose first values mostly look like numbers.
+
+    A list's first records cannot hold more than a column's first values, so theirs are only counted, into one
+    row that sorts first. Only the values of later records are ranked, to fill what is left of the probe.
+    """
+    lists_per_id = files.groupBy(ID).count().agg(F.max("count")).first()[0] or 1
+    is_early = F.col("record_no") <= PROBE_VALUES // lists_per_id
+    is_number = looks_numeric(F.col("field")).cast("bigint")
     cells = records.select(ID, "record_no", F.posexplode("fields").alias("column_no", "field")).where("field != ''")
-    place = F.row_number().over(Window.partitionBy(ID, "column_no").orderBy("record_no"))
-    probes = cells.withColumn("place", place).where(F.col("place") <= PROBE_VALUES).groupBy(ID, "column_no")
-    shares = probes.agg(F.avg(looks_numeric(F.col("field")).cast("double")).alias("share"))
-    numeric = shares.where(F.col("share") > NUMERIC_SHARE).groupBy(ID).agg(F.collect_list("column_no").alias("columns"))
-
-    def number(column_no: Column) -> Column:
-        value = parse_number(F.col("fields")[column_no], drop_commas=True)
-        return F.struct(column_no.alias("column_no"), value.alias("value"))
-
-    numbers = records.join(numeric, ID).select(ID, F.transform("columns", number).alias("numbers"))
-    pairs = numbers.selectExpr("*", "inline(numbers) AS (a, x)").selectExpr(ID, "a", "x", "inline(numbers) AS (b, y)")
-    pearson = F.expr("try_divide(regr_sxy(y, x), sqrt(regr_sxx(y, x)) * sqrt(regr_syy(y, x))) AS correlation")
-    measured = pairs.where("a < b").groupBy(ID, "a", "b").agg(F.regr_count("y", "x").alias("n_rows"), pearson)
-    return measured.join(files, ID).selectExpr(
-        ID, "header[a] AS column_a", "header[b] AS column_b", "n_rows", "correlation"
+    early = cells.where(is_early).groupBy(ID, "column_no")
+    early = early.agg(F.count("*").alias("n_values"), F.sum(is_number).alias("n_numbers"))
+    parts = early.unionByName(cells.where(~is_early).withColumn("n_values", F.lit(1)), allowMissingColumns=True)
+
+    in_order = Window.partitionBy(ID, "column_no").orderBy(F.asc_nulls_first("record_no"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = parts.withColumns({"place": F.row_number().over(so_far), "n_seen": F.sum("n_values").over(so_far)})
+    # The limit on the place lets each task drop its surplus values before the shuffle.
+    probes = ranked.where(f"place <= {PROBE_VALUES} AND n_seen <= {PROBE_VALUES}").groupBy(ID, "column_no")
+    shares = probes.agg((F.sum(F.coalesce("n_numbers", is_number)) / F.sum("n_values")).alias("share"))
+    return shares.where(F.col("share") > NUMERIC_SHARE).groupBy(ID).agg(F.collect_list("column_no").alias("columns"))
+
+
+def _pair_correlations(records: DataFrame) -> DataFrame:
+    """Per list and pair of columns ``a < b``, the correlation over the records that have a number in both."""
+
+    def number(field: Column, column_no: Column) -> Column:
+        return F.struct(column_no.alias("column_no"), parse_number(field, drop_commas=True).alias("value"))
+
+    numbers = F.filter(F.transform("fields", number), lambda cell: cell["value"].isNotNull())
+    firsts = records.select(ID, numbers.alias("numbers")).selectExpr("*", "inline_outer(numbers) AS (a, x)")
+    pairs = firsts.selectExpr(ID, "a", "x", "inline_outer(numbers) AS (b, y)").where("a < b")
+    # Merging several tasks' sums can leave a constant column a rounding error instead of no spread.
+    both_vary = "min(x) < max(x) AND min(y) < max(y)"
+    pearson = "try_divide(regr_sxy(y, x), sqrt(regr_sxx(y, x)) * sqrt(regr_syy(y, x)))"
+    return pairs.groupBy(ID, "a", "b").agg(
+        F.count("*").alias("n_rows"), F.expr(f"if({both_vary}, {pearson}, NULL) AS correlation")
+    )
+
+
+def _correlations(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Per list, the correlation of each pair of columns whose first values mostly look like numbers.
+
+    The pairs are chosen after they are summed up, so that no record has to be shuffled.
+    """
+    numeric = _numeric_columns(files, records).join(files, ID)
+    pairs = numeric.withColumn("a", F.explode("columns")).withColumn("b", F.explode("columns")).where("a < b")
+    named_pairs = pairs.selectExpr(ID, "a", "b", "header[a] AS column_a", "header[b] AS column_b")
+    return named_pairs.join(_pair_correlations(records), [ID, "a", "b"], "left").selectExpr(
+        ID, "column_a", "column_b", "coalesce(n_rows, 0L) AS n_rows", "correlation"
     )

@@ -22,6 +22,8 @@ RECORD = rf"(?=[^\r\n])(?:{QUOTED_FIELD})?+[^,\r\n]*+(?:,(?:{QUOTED_FIELD})?+[^,
 FIELD_AND_COMMA = rf"((?:{QUOTED_FIELD})?+[^,]*+),"
 PLAIN_DECIMAL = r" *+-?[0-9]++(?:\.[0-9]++)?+ *+"
 BYTE_ORDER_MARK = "\ufeff"
+# A file up to this size is a small part of what one task reads anyway.
+MAX_SMALL_FILE_BYTES = 2**20
 
 
 def header_fields(file_text: Column) -> Column:
@@ -33,12 +35,18 @@ def header_fields(file_text: Column) -> Column:
 def csv_records(files: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per record: the file's other columns, ``record_no`` and the record's ``fields``.
 
-    The header is record 0. A byte-order mark and empty lines are ignored. Records are dealt out
-    before they are split, so a very large file does not hold up one task.
+    The header is record 0. A byte-order mark and empty lines are ignored. A large file's records are
+    dealt out before they are split, so that it does not hold up one task. A small file is split where it
+    is read, and its records stay together, so aggregates per file collapse before their shuffle.
     """
     records = F.regexp_extract_all(_without_mark(named(text_col)), F.lit(RECORD), 0)
-    numbered = files.select("*", F.posexplode(records).alias("record_no", "_record")).drop(text_col)
-    return spread(numbered, named(id_col), "record_no").withColumn("fields", _fields(F.col("_record"))).drop("_record")
+    is_small = F.octet_length(named(text_col)) <= MAX_SMALL_FILE_BYTES
+    small, large = (
+        files.where(chosen).select("*", F.posexplode(records).alias("record_no", "_record")).drop(text_col)
+        for chosen in (is_small, ~is_small)
+    )
+    numbered = small.union(spread(large, named(id_col), "record_no"))
+    return numbered.withColumn("fields", _fields(F.col("_record"))).drop("_record")
 
 
 def folded_position(header: Column, aliases: Sequence[str]) -> Column:

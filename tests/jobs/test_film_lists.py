@@ -10,8 +10,9 @@ import pytest
 
 from tabspark.jobs import film_lists as jobs
 from tabspark.jobs.movies import CHART_ALIASES, CLEANING_ALIASES
+from tabspark.plans.workspace import materialize
 from tests.jobs.test_movie_files import number, parsed_files
-from tests.support import assert_rows, written_csv, written_text
+from tests.support import assert_rows, shuffled_rows, written_csv, written_text
 
 
 def means(pairs):
@@ -132,3 +133,47 @@ def test_each_cleaned_list_is_one_file_and_a_rerun_replaces_them(spark, tmp_path
     }
     assert (output / "cleaned_lists" / "_SUCCESS").exists()
     assert [len(list(folder.iterdir())) for folder in folders] == [1] * len(folders)
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_only_a_columns_first_values_decide_whether_it_is_correlated(spark, tmp_path, copies):
+    # Made up for the test. Of its first 200 values, "just" has over 70% numbers and "short" exactly 70%.
+    def column(n_empty, n_words):
+        n_probed = 200 // copies
+        return ([""] * n_empty + ["x"] * n_words + list(map(str, range(n_probed - n_words))) + ["x"] * 600)[:600]
+
+    columns = {
+        "n": list(map(str, range(600))),
+        "just": column(90, 60 // copies - 1),
+        "short": column(90, 60 // copies),
+        "late": column(350, 0),
+        "price": ["$5"] * 600,
+        "blank": [""] * 600,
+    }
+    text = "\n".join(map(",".join, [columns, *zip(*columns.values())]))
+    lists = [*[(1, text)] * copies, (None, "a,b\n1,2\n2,1\n"), (2, None), (3, ""), (4, "a,b\n1,7.1\n2,7.1\n3\n")]
+    jobs.film_list_chart_tables(spark, write_lists(tmp_path, lists), str(tmp_path / "charts"))
+
+    written = written_csv(tmp_path / "charts" / "correlations").fillna("none").to_numpy().tolist()
+    assert {(file_id, *sorted(pair)): (n_rows, correlation) for file_id, *pair, n_rows, correlation in written} == {
+        (1, "just", "n"): (140 + copies, pytest.approx(1)),
+        (1, "late", "n"): (200, pytest.approx(1)),
+        (1, "just", "late"): (0, "none"),
+        (1, "n", "price"): (0, "none"),
+        (1, "just", "price"): (0, "none"),
+        (1, "late", "price"): (0, "none"),
+        (4, "a", "b"): (2, "none"),
+    }
+
+
+def test_correlations_of_a_long_list_are_summed_up_before_any_shuffle(spark):
+    files = spark.createDataFrame([(1, ["up", "down", "flat"])], "file_id bigint, header array<string>")
+    records = spark.range(1, 20_001, numPartitions=3).selectExpr(
+        "1L AS file_id", "int(id) AS record_no", "array(string(id), string(-id), '7.1') AS fields"
+    )
+    correlations = jobs._correlations(files, materialize(records))
+    assert_rows(
+        correlations,
+        [(1, "up", "down", 20_000, -1.0), (1, "up", "flat", 20_000, None), (1, "down", "flat", 20_000, None)],
+    )
+    assert sum(shuffled_rows(correlations)) < 2_000

@@ -83,6 +83,23 @@ def written_report(output_dir):
     return json.loads(written_text(Path(output_dir) / "report"))
 
 
+def shuffled_rows(df):
+    """Run a query and list how many rows each shuffle of its final plan wrote."""
+    df.collect()
+    shuffles, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            shuffles.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes.extend(node.children().apply(at) for at in range(node.children().size()))
+    return shuffles
+
+
 def _agree(a, b, tolerance):
     if isinstance(a, float) and b is not None:
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))

@@ -10,7 +10,7 @@ from tabspark.sources.csv_text import csv_records
 from tabspark.sources.file_tree import find_csv_table, list_files, original_path, write_file_tree
 from tabspark.sources.outputs import Outputs
 from tabspark.sources.tables import labeled_table
-from tests.support import assert_rows, rows_of, written_csv, written_report
+from tests.support import assert_rows, rows_of, shuffled_rows, written_csv, written_report
 
 AWKWARD_TEXT = st.text('a ,"\\\n\r\t#\u00e9', max_size=5)
 
@@ -35,6 +35,15 @@ def test_records_in_a_cell_are_parsed_as_written(spark, records):
     assert_rows(parsed, [(1, *numbered) for numbered in enumerate(records)])
 
 
+def test_only_the_records_of_large_files_are_dealt_out(spark):
+    n_records = 1_100
+    files = [(1, "a,b\n1,2"), (None, "c"), (2, None), (3, ""), (4, ("x" * 1_000 + ",y\n") * n_records)]
+    parsed = csv_records(local_frame(spark, files, "id int, text string"), "id", "text")
+    large = [(4, record_no, ["x" * 1_000, "y"]) for record_no in range(n_records)]
+    assert_rows(parsed, [(1, 0, ["a", "b"]), (1, 1, ["1", "2"]), (None, 0, ["c"]), *large])
+    assert shuffled_rows(parsed) == [n_records]
+
+
 def test_headerless_csv_takes_supplied_names_and_infers_types(spark, tmp_path):
     (tmp_path / "data.csv").write_text("1,2.5,x\n2,,y\n")
     df = read_headerless_csv(spark, str(tmp_path), ["n", "size (cm)", "name"], infer_types=True)
